@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from deedflow.operators import dashboard, normalize, recent, rollups
 from deedflow.operators.dashboard import FilterSet
-from deedflow.sources import tables
+from deedflow.plans import ingest, refresh
+from deedflow.session import new_work_dir
+from deedflow.sources import archives, tables
+from deedflow.sources.store import RawTable, TableStore
 
 
 def latest_load_date(raw: DataFrame) -> dt.date:
@@ -178,3 +181,74 @@ def suburb_stats_job(spark: SparkSession, tables_dir: str, as_of=None, filters:
 def suburb_series_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
     sales, day = _sales(spark, tables_dir, as_of)
     return dashboard.suburb_series(rollups.suburb_agg(sales), filters, day)
+
+
+# --- archives and loading -------------------------------------------------
+
+
+def list_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.list_members(tables.read_archive_files(spark, tables_dir))
+
+
+def extract_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.extract_members(tables.read_archive_files(spark, tables_dir))
+
+
+def number_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.number_lines(archives.extract_members(tables.read_archive_files(spark, tables_dir)))
+
+
+def archive_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.archive_summary(tables.read_archive_files(spark, tables_dir))
+
+
+def ingest_archives_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load every archive into a fresh raw table; returns the appended lines."""
+    root = work_dir or new_work_dir(spark, "ingest")
+    raw, quarantine, summary = ingest.load_tables(spark, root)
+    result = ingest.ingest_archives(tables.read_archive_files(spark, tables_dir), raw, quarantine, summary)
+    return result.lines
+
+
+def append_raw_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Attach the given raw table as the table before, append the archives' lines as one load."""
+    root = work_dir or new_work_dir(spark, "append")
+    raw = RawTable(spark, f"{root}/raw")
+    raw.attach(tables.table_path(tables_dir, "raw_lines"), load_id="initial")
+    batch = archives.number_lines(archives.extract_members(tables.read_archive_files(spark, tables_dir)))
+    ingest.append_raw(raw, batch)
+    return raw.read()
+
+
+# --- stored tables --------------------------------------------------------
+
+
+def write_snapshot_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
+    """Store the sales snapshot and return it read back (with area_text, price_text)."""
+    sales, _ = _sales(spark, tables_dir, as_of, with_source_text=True)
+    store = TableStore(spark, work_dir or new_work_dir(spark, "snapshot"))
+    return refresh.write_snapshot(store, sales)
+
+
+def refresh_marts_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
+    """Rebuild every stored table from the raw table; returns the written row counts."""
+    raw = _raw(spark, tables_dir)
+    store = TableStore(spark, work_dir or new_work_dir(spark, "marts"))
+    return refresh.refresh_marts(spark, raw, store, resolve_as_of(raw, as_of))
+
+
+def incremental_refresh_job(
+    spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None
+) -> DataFrame:
+    """Build the marts from the raw table, load the archives, then upsert the touched cells."""
+    root = work_dir or new_work_dir(spark, "incremental")
+    raw_given = _raw(spark, tables_dir)
+    day = resolve_as_of(raw_given, as_of)
+    store = TableStore(spark, f"{root}/marts")
+    raw = RawTable(spark, f"{root}/raw")
+    raw.attach(tables.table_path(tables_dir, "raw_lines"), load_id="initial")
+    refresh.refresh_marts(spark, raw.read(), store, day)
+    _, quarantine, summary = ingest.load_tables(spark, root)
+    loaded = ingest.ingest_archives(tables.read_archive_files(spark, tables_dir), raw, quarantine, summary)
+    new_raw = raw.read().where(F.col("ingested_at") == F.lit(loaded.load_time).cast("timestamp_ntz"))
+    return refresh.incremental_refresh(store, new_raw, raw_given, day)["stats_agg"]

@@ -108,44 +108,91 @@ class TableStore:
         return self.spark.read.parquet(self.current_path(name))
 
 
-class RawTable:
-    """The append-only table of raw sale lines.
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath = _fs(spark, path)
+    stream = fs.create(jpath, True)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    length = fs.getFileStatus(jpath).getLen()
+    if length == 0:
+        return ""
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+class AppendTable:
+    """An append-only table made of committed loads.
 
     Each load writes its rows to a new folder ``load=<load id>__<attempt>``
-    and then commits by creating ``_loads/<load id>__<attempt>``. Readers see
-    committed loads only. A load id that is already committed is skipped, so
-    replaying a load (a retried stream batch, a re-sent file) adds nothing,
-    and nothing is ever deleted.
+    and then commits by creating the marker ``_loads/<load id>__<attempt>``.
+    Readers see committed loads only. A load id that is already committed
+    is skipped, so replaying a load (a retried stream batch, a re-sent
+    file) adds nothing, and nothing is ever deleted. An existing Parquet
+    table can be attached as a load without copying it; its marker then
+    holds that table's path.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.columns = tuple(part.strip().split(" ", 1)[0] for part in schema.split(",")) if schema else ()
 
     def committed(self) -> dict[str, str]:
         """Committed load ids mapped to the folder that holds their rows."""
-        loads: dict[str, str] = {}
+        chosen: dict[str, str] = {}
         for marker in list_names(self.spark, f"{self.root}/_loads"):
-            load_id, _, attempt = marker.rpartition("__")
-            if load_id and (load_id not in loads or marker < f"{load_id}__{loads[load_id]}"):
-                loads[load_id] = attempt
-        return {load_id: f"{self.root}/load={load_id}__{attempt}" for load_id, attempt in loads.items()}
+            load_id, _, _attempt = marker.rpartition("__")
+            if load_id and (load_id not in chosen or marker < chosen[load_id]):
+                chosen[load_id] = marker
+        loads = {}
+        for load_id, marker in chosen.items():
+            target = read_text(self.spark, f"{self.root}/_loads/{marker}").strip()
+            loads[load_id] = target or f"{self.root}/load={marker}"
+        return loads
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:
-        """Append ``rows`` (the four raw columns) as one load and return its id."""
+        """Append ``rows`` as one load and return its id (no-op if already committed)."""
         load_id = load_id or new_version_id()
         if load_id in self.committed():
             return load_id
-        attempt = uuid.uuid4().hex[:8]
-        rows.select(*RAW_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/load={load_id}__{attempt}")
-        touch(self.spark, f"{self.root}/_loads/{load_id}__{attempt}")
+        marker = f"{load_id}__{uuid.uuid4().hex[:8]}"
+        (rows.select(*self.columns) if self.columns else rows).write.mode("errorifexists").parquet(f"{self.root}/load={marker}")
+        touch(self.spark, f"{self.root}/_loads/{marker}")
+        return load_id
+
+    def attach(self, path: str, load_id: str | None = None) -> str:
+        """Commit an existing Parquet table at ``path`` as one load, without copying it."""
+        load_id = load_id or new_version_id()
+        if load_id not in self.committed():
+            write_text(self.spark, f"{self.root}/_loads/{load_id}__attached", path)
         return load_id
 
     def read(self) -> DataFrame:
         paths = sorted(self.committed().values())
         if not paths:
-            return self.spark.createDataFrame([], RAW_SCHEMA)
-        return self.spark.read.schema(RAW_SCHEMA).parquet(*paths).select(*RAW_COLUMNS)
+            if self.schema is None:
+                raise FileNotFoundError(f"no committed load under {self.root}")
+            return self.spark.createDataFrame([], self.schema)
+        frame = self.spark.read.parquet(*paths)
+        if self.schema is None:
+            return frame
+        fields = [p.strip().split(" ", 1) for p in self.schema.split(",")]
+        return frame.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+
+
+class RawTable(AppendTable):
+    """The append-only table of raw sale lines."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, RAW_SCHEMA)
 
     def latest_ingested_at(self) -> dt.datetime | None:
         return self.read().agg(F.max("ingested_at")).first()[0]
