@@ -26,14 +26,18 @@ SUBURB_KEYS = ("suburb", "contract_year", "post_code", "property_type")
 MEASURES = ("sales_count", "price_sum", "median_price")
 
 
-def exact_cell_measures(sales: DataFrame, keys: Sequence[str], value: str = "purchase_price") -> DataFrame:
+def exact_cell_measures(
+    sales: DataFrame, keys: Sequence[str], value: str = "purchase_price", weight: str | None = None
+) -> DataFrame:
     """sales_count (all rows), price_sum and the exact median of ``value`` per cell.
 
     price_sum and median_price skip NULL values and are NULL when a cell has
     none; the median of an even count is the mean of the two middle values.
+    ``weight`` names a column of row multiplicities, for pre-counted input.
     """
     keys = list(keys)
-    counted = sales.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    multiplicity = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = sales.groupBy(*keys, value).agg(multiplicity.alias("_n"))
     cell = Window.partitionBy(*keys)
     running = cell.orderBy(F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     priced = F.when(F.col(value).isNotNull(), F.col("_n")).otherwise(F.lit(0))

@@ -20,11 +20,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.operators import dashboard, normalize, recent, rollups
+from deedflow.operators import audit, dashboard, history, monitoring, normalize, recent, requests, rollups
 from deedflow.operators.dashboard import FilterSet
 from deedflow.plans import ingest, refresh
 from deedflow.session import new_work_dir
-from deedflow.sources import archives, tables
+from deedflow.sources import archives, manifest, tables
 from deedflow.sources.store import RawTable, TableStore
 
 
@@ -252,3 +252,88 @@ def incremental_refresh_job(
     loaded = ingest.ingest_archives(tables.read_archive_files(spark, tables_dir), raw, quarantine, summary)
     new_raw = raw.read().where(F.col("ingested_at") == F.lit(loaded.load_time).cast("timestamp_ntz"))
     return refresh.incremental_refresh(store, new_raw, raw_given, day)["stats_agg"]
+
+
+# --- every recorded request -----------------------------------------------
+
+
+def _rollups_and_requests(spark: SparkSession, tables_dir: str, as_of):
+    sales, day = _sales(spark, tables_dir, as_of)
+    return sales, tables.read_filter_sets(spark, tables_dir), day
+
+
+def apply_filters_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    day = resolve_as_of(_raw(spark, tables_dir), as_of)
+    return requests.apply_filters(tables.read_filter_sets(spark, tables_dir), day)
+
+
+def filter_set_cell_counts_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
+    return requests.filter_set_cell_counts(
+        filter_sets, rollups.stats_agg(sales), rollups.quarterly_agg(sales), rollups.suburb_agg(sales), day
+    )
+
+
+def filter_set_headlines_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
+    return requests.filter_set_headlines(filter_sets, rollups.stats_agg(sales), day)
+
+
+def filter_set_trends_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
+    return requests.filter_set_trends(filter_sets, rollups.quarterly_agg(sales), day)
+
+
+def filter_set_top_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
+    return requests.filter_set_top_suburbs(filter_sets, rollups.suburb_agg(sales), day)
+
+
+def filter_set_suburb_series_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
+    return requests.filter_set_suburb_series(filter_sets, rollups.suburb_agg(sales), day)
+
+
+# --- load audits and monitoring --------------------------------------------
+
+
+def raw_load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.raw_load_audit(_raw(spark, tables_dir))
+
+
+def cross_file_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.cross_file_duplicates(_raw(spark, tables_dir))
+
+
+def file_quality_report_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return audit.file_quality_report(raw, resolve_as_of(raw, as_of))
+
+
+def stage_metrics_job(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Stage metrics over [start, end); the whole log when no bounds are given."""
+    return monitoring.stage_metrics(tables.read_stage_events(spark, tables_dir), start, end)
+
+
+def dead_letter_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.dead_letter_items(tables.read_stage_events(spark, tables_dir))
+
+
+def archive_manifest_job(spark: SparkSession, tables_dir: str, base_url: str | None = None) -> DataFrame:
+    runs = tables.read_selector_runs(spark, tables_dir)
+    return manifest.archive_manifest(runs, base_url) if base_url else manifest.archive_manifest(runs)
+
+
+def weekly_headline_history_job(spark: SparkSession, tables_dir: str, from_date=None, to_date=None) -> DataFrame:
+    """Headline figures per Monday; the range defaults to the raw table's load period."""
+    raw = _raw(spark, tables_dir)
+    if from_date is None or to_date is None:
+        first, last = raw.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        today = dt.date.today()
+        from_date = from_date or (first.date() if first else today)
+        to_date = to_date or (last.date() if last else today)
+    return history.weekly_headline_history(raw, _as_date(from_date), _as_date(to_date))
+
+
+def _as_date(value) -> dt.date:
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
