@@ -41,6 +41,16 @@ SALES_COLUMNS = (
     "sale_code", "percent_interest_of_sale", "dealing_number",
 )
 
+SALES_SCHEMA = (
+    "row_number int, source_file string, file_format string, district_code string, property_id string, "
+    "sale_counter string, property_name string, unit_number string, house_number string, street_name string, "
+    "suburb string, post_code string, full_address string, contract_date date, contract_year int, "
+    "settlement_date date, settlement_year int, purchase_price decimal(18,2), land_description string, "
+    "area decimal(18,4), area_type string, dimensions string, zone_code string, nature_of_property string, "
+    "primary_purpose string, strata_lot_number string, property_type string, sale_code string, "
+    "percent_interest_of_sale int, dealing_number string"
+)
+
 SALE, QUARANTINE, HELD_BACK = "sale", "quarantine", "held_back"
 QUARANTINE_STAGE = "normalize"
 
@@ -147,7 +157,12 @@ def error_text() -> Column:
 
 def classify_lines(raw: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Every distinct line with all derived columns, a status and an error text."""
-    lines = map_fields(dedupe_raw(raw))
+    return classify_distinct(dedupe_raw(raw), as_of)
+
+
+def classify_distinct(lines: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """As classify_lines, for lines already de-duplicated (e.g. by a stream's state)."""
+    lines = map_fields(lines.select(*LINE_KEY))
     typed = with_property_type(with_full_address(parse_dates(cast_measures(lines))))
     bad = F.col("cast_error") | F.col("date_error")
     status = (

@@ -25,7 +25,9 @@ from deedflow.operators.dashboard import FilterSet
 from deedflow.plans import ingest, refresh
 from deedflow.session import new_work_dir
 from deedflow.sources import archives, manifest, tables
-from deedflow.sources.store import RawTable, TableStore
+from deedflow.sources.store import AppendTable, RawTable, TableStore
+from deedflow.streaming import sales as stream_sales
+from deedflow.streaming import stages as stream_stages
 
 
 def latest_load_date(raw: DataFrame) -> dt.date:
@@ -337,3 +339,40 @@ def weekly_headline_history_job(spark: SparkSession, tables_dir: str, from_date=
 
 def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
+# --- streams ----------------------------------------------------------------
+
+
+def stream_normalize_sales_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
+    """Normalise the raw table read as a stream; returns the sales sink once all input is consumed."""
+    day = resolve_as_of(_raw(spark, tables_dir), as_of)
+    root = work_dir or new_work_dir(spark, "stream-sales")
+    sales_sink = AppendTable(spark, f"{root}/sales", normalize.SALES_SCHEMA)
+    quarantine_sink = AppendTable(spark, f"{root}/quarantine", stream_sales.STREAM_QUARANTINE_SCHEMA)
+    source = stream_sales.read_raw_stream(spark, tables_dir, glob="raw_lines.parquet")
+    stream_sales.stream_normalize_sales(source, sales_sink, quarantine_sink, f"{root}/checkpoint", day).awaitTermination()
+    return sales_sink.read()
+
+
+def stream_stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
+    """Maintain the stats roll-up over the raw table read as a stream; returns the stored roll-up."""
+    day = resolve_as_of(_raw(spark, tables_dir), as_of)
+    store = TableStore(spark, work_dir or new_work_dir(spark, "stream-stats"))
+    source = stream_sales.read_raw_stream(spark, tables_dir, glob="raw_lines.parquet")
+    stream_sales.stream_stats_agg(source, store, f"{store.root}/checkpoint", day).awaitTermination()
+    if not store.exists("stats_agg"):
+        return rollups.stats_agg(spark.createDataFrame([], normalize.SALES_SCHEMA))
+    return store.read("stats_agg")
+
+
+def stream_stage_metrics_job(
+    spark: SparkSession, tables_dir: str, start=None, end=None, work_dir: str | None = None
+) -> DataFrame:
+    """Stage metrics over the run log read as a stream; returns the stored per-stage counts."""
+    store = TableStore(spark, work_dir or new_work_dir(spark, "stream-stages"))
+    source = stream_stages.read_event_stream(spark, tables_dir, glob="stage_events.parquet")
+    stream_stages.stream_stage_metrics(source, store, f"{store.root}/checkpoint", start, end).awaitTermination()
+    if not store.exists("stage_metrics"):
+        return monitoring.stage_metrics(spark.createDataFrame([], tables.STAGE_EVENT_SCHEMA))
+    return store.read("stage_metrics")

@@ -23,6 +23,24 @@ RAW_COLUMNS = ("row_number", "raw_line", "source_file", "ingested_at")
 RAW_SCHEMA = "row_number int, raw_line string, source_file string, ingested_at timestamp_ntz"
 
 
+def schema_fields(schema: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a DDL schema string; commas inside brackets are kept."""
+    fields, depth, current = [], 0, ""
+    for ch in schema + ",":
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        if ch == "," and depth == 0:
+            if current.strip():
+                name, kind = current.strip().split(" ", 1)
+                fields.append((name, kind.strip()))
+            current = ""
+        else:
+            current += ch
+    return fields
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -143,7 +161,7 @@ class AppendTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.columns = tuple(part.strip().split(" ", 1)[0] for part in schema.split(",")) if schema else ()
+        self.columns = tuple(name for name, _ in schema_fields(schema)) if schema else ()
 
     def committed(self) -> dict[str, str]:
         """Committed load ids mapped to the folder that holds their rows."""
@@ -184,8 +202,7 @@ class AppendTable:
         frame = self.spark.read.parquet(*paths)
         if self.schema is None:
             return frame
-        fields = [p.strip().split(" ", 1) for p in self.schema.split(",")]
-        return frame.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+        return frame.select(*[F.col(c).cast(t).alias(c) for c, t in schema_fields(self.schema)])
 
 
 class RawTable(AppendTable):

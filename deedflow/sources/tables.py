@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.sources.store import RAW_SCHEMA
+from deedflow.sources.store import RAW_SCHEMA, schema_fields
 
 ARCHIVE_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, content binary"
 STAGE_EVENT_SCHEMA = (
@@ -24,26 +24,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
-    fields = [f.strip().split(" ", 1) for f in _split_schema(schema)]
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
-
-
-def _split_schema(schema: str) -> list[str]:
-    parts, depth, current = [], 0, ""
-    for ch in schema:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(current)
-            current = ""
-        else:
-            current += ch
-    if current.strip():
-        parts.append(current)
-    return parts
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in schema_fields(schema)])
 
 
 def read_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
