@@ -22,8 +22,8 @@ ARCHIVED_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def separator_count(line: Column) -> Column:
-    """Number of ';' characters in the line."""
-    return (F.length(line) - F.length(F.replace(line, F.lit(";"), F.lit("")))).cast("int")
+    """Number of ';' characters in the line (pieces of the split, less one)."""
+    return (F.size(split_fields(line)) - F.lit(1)).cast("int")
 
 
 def split_fields(line: Column) -> Column:
@@ -56,10 +56,15 @@ def mapped_field(
     name: str,
     positions: dict[str, tuple[int | None, int | None]] = config.FIELD_POSITIONS,
 ) -> Column:
-    """The text of field ``name`` for either layout."""
+    """The text of field ``name`` for either layout.
+
+    One look-up whose position depends on the layout, so the split array is
+    read unconditionally and Spark evaluates it once per row.
+    """
     cur_pos, arch_pos = positions[name]
-    keep = name in config.KEEP_EMPTY_FIELDS
-    return F.when(current, field_at(fields, cur_pos, keep)).otherwise(field_at(fields, arch_pos, keep))
+    position = F.when(current, F.lit(cur_pos)).otherwise(F.lit(arch_pos)).cast("int")
+    piece = F.try_element_at(fields, position)
+    return piece if name in config.KEEP_EMPTY_FIELDS else F.nullif(piece, F.lit(""))
 
 
 def decimal_or_null(text: Column, precision: int, scale: int) -> Column:

@@ -75,7 +75,11 @@ def detect_layout(lines: DataFrame) -> DataFrame:
 
 
 def map_fields(lines: DataFrame) -> DataFrame:
-    """Named text fields per layout; empty pieces NULL except district_code."""
+    """Named text fields per layout; empty pieces NULL except district_code.
+
+    Every field reads the same split of the line, which Spark computes once
+    per row.
+    """
     with_layout = detect_layout(lines) if "file_format" not in lines.columns else lines
     pieces = record.split_fields(F.col("raw_line"))
     current = F.col("file_format") == F.lit(config.CURRENT_LAYOUT)

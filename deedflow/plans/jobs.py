@@ -16,6 +16,8 @@ checkpoint root (``spark.checkpoint.dir``) unless a folder is given.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +25,24 @@ from pyspark.sql import functions as F
 from deedflow.operators import audit, dashboard, history, monitoring, normalize, recent, requests, rollups
 from deedflow.operators.dashboard import FilterSet
 from deedflow.plans import ingest, refresh
-from deedflow.session import new_work_dir
+from deedflow.session import new_work_dir, tune_session
 from deedflow.sources import archives, manifest, tables
 from deedflow.sources.store import AppendTable, RawTable, TableStore
 from deedflow.streaming import sales as stream_sales
 from deedflow.streaming import stages as stream_stages
 
 
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job: applies the session tuning every job relies on, then runs it."""
+
+    @functools.wraps(function)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs) -> DataFrame:
+        tune_session(spark)
+        return function(spark, tables_dir, *args, **kwargs)
+
+    return run
+
+
 def latest_load_date(raw: DataFrame) -> dt.date:
     """Date of the latest ingested_at in ``raw`` (today when it is empty)."""
     latest = raw.agg(F.max("ingested_at")).first()[0]
@@ -55,18 +68,22 @@ def _sales(spark: SparkSession, tables_dir: str, as_of, with_source_text: bool =
 # --- normalisation steps -------------------------------------------------
 
 
+@job
 def dedupe_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.dedupe_raw(_raw(spark, tables_dir))
 
 
+@job
 def detect_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.detect_layout(normalize.dedupe_raw(_raw(spark, tables_dir)))
 
 
+@job
 def map_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.map_fields(normalize.dedupe_raw(_raw(spark, tables_dir)))
 
 
+@job
 def cast_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     mapped = normalize.map_fields(normalize.dedupe_raw(_raw(spark, tables_dir)))
     return normalize.cast_measures(mapped).select(
@@ -74,6 +91,7 @@ def cast_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def parse_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     mapped = normalize.map_fields(normalize.dedupe_raw(_raw(spark, tables_dir)))
     return normalize.parse_dates(mapped).select(
@@ -82,16 +100,19 @@ def parse_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def full_address_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     mapped = normalize.map_fields(normalize.dedupe_raw(_raw(spark, tables_dir)))
     return normalize.with_full_address(mapped).select(*normalize.LINE_KEY, "full_address")
 
 
+@job
 def property_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     mapped = normalize.map_fields(normalize.dedupe_raw(_raw(spark, tables_dir)))
     return normalize.with_property_type(mapped).select(*normalize.LINE_KEY, "property_type")
 
 
+@job
 def drop_future_contracts_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     raw = _raw(spark, tables_dir)
     day = resolve_as_of(raw, as_of)
@@ -99,15 +120,18 @@ def drop_future_contracts_job(spark: SparkSession, tables_dir: str, as_of=None)
     return normalize.drop_future_contracts(parsed, day).select(*normalize.LINE_KEY, "contract_date")
 
 
+@job
 def normalize_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return _sales(spark, tables_dir, as_of)[0]
 
 
+@job
 def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return normalize.quarantine_bad_lines(raw, resolve_as_of(raw, as_of))
 
 
+@job
 def display_fields_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     sales, _ = _sales(spark, tables_dir, as_of, with_source_text=True)
     return normalize.display_fields(sales)
@@ -116,30 +140,37 @@ def display_fields_job(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 # --- roll-ups --------------------------------------------------------------
 
 
+@job
 def stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return rollups.stats_agg(_sales(spark, tables_dir, as_of)[0])
 
 
+@job
 def quarterly_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return rollups.quarterly_agg(_sales(spark, tables_dir, as_of)[0])
 
 
+@job
 def suburb_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return rollups.suburb_agg(_sales(spark, tables_dir, as_of)[0])
 
 
+@job
 def approx_stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return rollups.approx_stats_agg(_sales(spark, tables_dir, as_of)[0])
 
 
+@job
 def approx_quarterly_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return rollups.approx_quarterly_agg(_sales(spark, tables_dir, as_of)[0])
 
 
+@job
 def approx_suburb_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return rollups.approx_suburb_agg(_sales(spark, tables_dir, as_of)[0])
 
 
+@job
 def recent_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     sales, day = _sales(spark, tables_dir, as_of, with_source_text=True)
     return recent.recent_sales(sales, day).select(*recent.RECENT_COLUMNS)
@@ -148,26 +179,31 @@ def recent_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 # --- dashboard ------------------------------------------------------------
 
 
+@job
 def sales_stats_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
     sales, day = _sales(spark, tables_dir, as_of)
     return dashboard.sales_stats(rollups.stats_agg(sales), filters, day)
 
 
+@job
 def format_headline_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
     sales, day = _sales(spark, tables_dir, as_of)
     return dashboard.format_headline(rollups.stats_agg(sales), filters, day)
 
 
+@job
 def price_trends_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
     sales, day = _sales(spark, tables_dir, as_of)
     return dashboard.price_trends(rollups.quarterly_agg(sales), filters, day)
 
 
+@job
 def top_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
     sales, day = _sales(spark, tables_dir, as_of)
     return dashboard.top_suburbs(rollups.suburb_agg(sales), filters, day)
 
 
+@job
 def approx_top_suburbs_job(
     spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()
 ) -> DataFrame:
@@ -175,11 +211,13 @@ def approx_top_suburbs_job(
     return dashboard.approx_top_suburbs(rollups.suburb_agg(sales), filters, day)
 
 
+@job
 def suburb_stats_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
     sales, day = _sales(spark, tables_dir, as_of)
     return dashboard.suburb_stats(rollups.suburb_agg(sales), filters, day)
 
 
+@job
 def suburb_series_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
     sales, day = _sales(spark, tables_dir, as_of)
     return dashboard.suburb_series(rollups.suburb_agg(sales), filters, day)
@@ -188,22 +226,27 @@ def suburb_series_job(spark: SparkSession, tables_dir: str, as_of=None, filters:
 # --- archives and loading -------------------------------------------------
 
 
+@job
 def list_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.list_members(tables.read_archive_files(spark, tables_dir))
 
 
+@job
 def extract_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.extract_members(tables.read_archive_files(spark, tables_dir))
 
 
+@job
 def number_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.number_lines(archives.extract_members(tables.read_archive_files(spark, tables_dir)))
 
 
+@job
 def archive_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.archive_summary(tables.read_archive_files(spark, tables_dir))
 
 
+@job
 def ingest_archives_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load every archive into a fresh raw table; returns the appended lines."""
     root = work_dir or new_work_dir(spark, "ingest")
@@ -212,6 +255,7 @@ def ingest_archives_job(spark: SparkSession, tables_dir: str, work_dir: str | No
     return result.lines
 
 
+@job
 def append_raw_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Attach the given raw table as the table before, append the archives' lines as one load."""
     root = work_dir or new_work_dir(spark, "append")
@@ -225,6 +269,7 @@ def append_raw_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
 # --- stored tables --------------------------------------------------------
 
 
+@job
 def write_snapshot_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
     """Store the sales snapshot and return it read back (with area_text, price_text)."""
     sales, _ = _sales(spark, tables_dir, as_of, with_source_text=True)
@@ -232,6 +277,7 @@ def write_snapshot_job(spark: SparkSession, tables_dir: str, as_of=None, work_di
     return refresh.write_snapshot(store, sales)
 
 
+@job
 def refresh_marts_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
     """Rebuild every stored table from the raw table; returns the written row counts."""
     raw = _raw(spark, tables_dir)
@@ -239,6 +285,7 @@ def refresh_marts_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir
     return refresh.refresh_marts(spark, raw, store, resolve_as_of(raw, as_of))
 
 
+@job
 def incremental_refresh_job(
     spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None
 ) -> DataFrame:
@@ -264,11 +311,13 @@ def _rollups_and_requests(spark: SparkSession, tables_dir: str, as_of):
     return sales, tables.read_filter_sets(spark, tables_dir), day
 
 
+@job
 def apply_filters_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     day = resolve_as_of(_raw(spark, tables_dir), as_of)
     return requests.apply_filters(tables.read_filter_sets(spark, tables_dir), day)
 
 
+@job
 def filter_set_cell_counts_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
     return requests.filter_set_cell_counts(
@@ -276,21 +325,25 @@ def filter_set_cell_counts_job(spark: SparkSession, tables_dir: str, as_of=None)
     )
 
 
+@job
 def filter_set_headlines_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
     return requests.filter_set_headlines(filter_sets, rollups.stats_agg(sales), day)
 
 
+@job
 def filter_set_trends_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
     return requests.filter_set_trends(filter_sets, rollups.quarterly_agg(sales), day)
 
 
+@job
 def filter_set_top_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
     return requests.filter_set_top_suburbs(filter_sets, rollups.suburb_agg(sales), day)
 
 
+@job
 def filter_set_suburb_series_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
     return requests.filter_set_suburb_series(filter_sets, rollups.suburb_agg(sales), day)
@@ -299,33 +352,40 @@ def filter_set_suburb_series_job(spark: SparkSession, tables_dir: str, as_of=Non
 # --- load audits and monitoring --------------------------------------------
 
 
+@job
 def raw_load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.raw_load_audit(_raw(spark, tables_dir))
 
 
+@job
 def cross_file_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.cross_file_duplicates(_raw(spark, tables_dir))
 
 
+@job
 def file_quality_report_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return audit.file_quality_report(raw, resolve_as_of(raw, as_of))
 
 
+@job
 def stage_metrics_job(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Stage metrics over [start, end); the whole log when no bounds are given."""
     return monitoring.stage_metrics(tables.read_stage_events(spark, tables_dir), start, end)
 
 
+@job
 def dead_letter_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.dead_letter_items(tables.read_stage_events(spark, tables_dir))
 
 
+@job
 def archive_manifest_job(spark: SparkSession, tables_dir: str, base_url: str | None = None) -> DataFrame:
     runs = tables.read_selector_runs(spark, tables_dir)
     return manifest.archive_manifest(runs, base_url) if base_url else manifest.archive_manifest(runs)
 
 
+@job
 def weekly_headline_history_job(spark: SparkSession, tables_dir: str, from_date=None, to_date=None) -> DataFrame:
     """Headline figures per Monday; the range defaults to the raw table's load period."""
     raw = _raw(spark, tables_dir)
@@ -344,6 +404,7 @@ def _as_date(value) -> dt.date:
 # --- streams ----------------------------------------------------------------
 
 
+@job
 def stream_normalize_sales_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
     """Normalise the raw table read as a stream; returns the sales sink once all input is consumed."""
     day = resolve_as_of(_raw(spark, tables_dir), as_of)
@@ -355,6 +416,7 @@ def stream_normalize_sales_job(spark: SparkSession, tables_dir: str, as_of=None,
     return sales_sink.read()
 
 
+@job
 def stream_stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
     """Maintain the stats roll-up over the raw table read as a stream; returns the stored roll-up."""
     day = resolve_as_of(_raw(spark, tables_dir), as_of)
@@ -366,6 +428,7 @@ def stream_stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None, work_
     return store.read("stats_agg")
 
 
+@job
 def stream_stage_metrics_job(
     spark: SparkSession, tables_dir: str, start=None, end=None, work_dir: str | None = None
 ) -> DataFrame:

@@ -23,6 +23,14 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Runtime settings the jobs apply unless the session already overrides them.
+# Line parsing fuses into very large generated methods; above 8,000 bytes of
+# bytecode the JVM does not JIT-compile a method, so such a stage runs far
+# faster as non-fused code. Spark's own default limit is 65535.
+JOB_TUNING = {
+    "spark.sql.codegen.hugeMethodLimit": ("65535", "8000"),
+}
+
 
 def build_session(master: str | None = None, app_name: str = "deedflow", **conf: str) -> SparkSession:
     """Create or reuse a session with the job defaults plus ``conf``.
@@ -36,7 +44,16 @@ def build_session(master: str | None = None, app_name: str = "deedflow", **conf:
     settings.update({k.replace("_", "."): v for k, v in conf.items()})
     for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    tune_session(session)
+    return session
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Apply JOB_TUNING where the session still has Spark's default value."""
+    for key, (spark_default, preferred) in JOB_TUNING.items():
+        if spark.conf.get(key, spark_default) == spark_default:
+            spark.conf.set(key, preferred)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

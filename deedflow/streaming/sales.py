@@ -30,7 +30,7 @@ STREAM_QUARANTINE_SCHEMA = "stage string, row_number int, source_file string, ra
 def read_raw_stream(
     spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -23,7 +23,7 @@ from deedflow.sources.tables import STAGE_EVENT_SCHEMA
 def read_event_stream(
     spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(STAGE_EVENT_SCHEMA)
+    reader = spark.readStream.schema(STAGE_EVENT_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
