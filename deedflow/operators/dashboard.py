@@ -196,6 +196,30 @@ def series(stats: DataFrame, group: Iterable[str] = (), cap: float = config.PRIC
     )
 
 
+def rank_suburbs(stats: DataFrame, group: Iterable[str] = ()) -> DataFrame:
+    """Suburbs of per-type stats ordered by their count over both types (ties by name)."""
+    group = list(group)
+    totals = stats.groupBy(*group, "suburb").agg(F.sum("sales_count").cast("bigint").alias("sales_count"))
+    order = Window.partitionBy(*group).orderBy(F.col("sales_count").desc(), F.col("suburb").asc_nulls_last())
+    return totals.select(*group, F.row_number().over(order).cast("int").alias("suburb_rank"), "suburb", "sales_count")
+
+
+def cap_prices(series_rows: DataFrame, cap: float = config.PRICE_CAP) -> DataFrame:
+    """Median, the median capped at ``cap``, and whether it was strictly above the cap."""
+    return series_rows.select(
+        "suburb", "property_type", "median_price",
+        F.least(F.col("median_price"), F.lit(float(cap))).alias("capped_price"),
+        (F.col("median_price") > F.lit(float(cap))).alias("is_capped"),
+    )
+
+
+def quarter_labels(trend_rows: DataFrame) -> DataFrame:
+    """The distinct (year, quarter, label) of trend rows, in time order."""
+    return trend_rows.select("contract_year", "contract_quarter", "label").distinct().orderBy(
+        "contract_year", "contract_quarter"
+    )
+
+
 def suburb_series(suburbs: DataFrame, filters: FilterSet, as_of: dt.date) -> DataFrame:
     """Chart series of the top suburbs of a filter."""
     return series(suburb_stats(suburbs, filters, as_of))

@@ -439,3 +439,55 @@ def stream_stage_metrics_job(
     if not store.exists("stage_metrics"):
         return monitoring.stage_metrics(spark.createDataFrame([], tables.STAGE_EVENT_SCHEMA))
     return store.read("stage_metrics")
+
+
+# --- individual steps of the pipeline ---------------------------------------
+
+
+@job
+def scan_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archives as whole binary rows."""
+    return tables.read_archive_files(spark, tables_dir)
+
+
+@job
+def select_data_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.select_data_members(archives.list_members(tables.read_archive_files(spark, tables_dir)))
+
+
+@job
+def select_sale_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    members = archives.extract_members(tables.read_archive_files(spark, tables_dir))
+    return archives.select_sale_lines(archives.member_lines(members))
+
+
+@job
+def calendar_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mapped = normalize.map_fields(normalize.dedupe_raw(_raw(spark, tables_dir)))
+    return normalize.parse_dates(mapped).select(
+        *normalize.LINE_KEY, "contract_year", "settlement_year", "contract_quarter"
+    )
+
+
+@job
+def recent_sales_listing_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    sales, day = _sales(spark, tables_dir, as_of, with_source_text=True)
+    return recent.recent_sales_listing(recent.recent_sales(sales, day))
+
+
+@job
+def quarter_labels_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
+    sales, day = _sales(spark, tables_dir, as_of)
+    return dashboard.quarter_labels(dashboard.price_trends(rollups.quarterly_agg(sales), filters, day))
+
+
+@job
+def cap_prices_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
+    sales, day = _sales(spark, tables_dir, as_of)
+    return dashboard.cap_prices(dashboard.suburb_series(rollups.suburb_agg(sales), filters, day))
+
+
+@job
+def rank_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
+    sales, day = _sales(spark, tables_dir, as_of)
+    return dashboard.rank_suburbs(dashboard.suburb_stats(rollups.suburb_agg(sales), filters, day))
