@@ -83,15 +83,27 @@ def write_rollups(store: TableStore, sales: DataFrame, names=ROLLUP_TABLES) -> N
         store.write(name, build(sales))
 
 
-def refresh_marts(spark: SparkSession, raw: DataFrame, store: TableStore, as_of: dt.date) -> DataFrame:
+class UnreadableLinesError(ValueError):
+    """Raised by a refresh with on_error='fail' when some lines cannot be read."""
+
+
+def refresh_marts(
+    spark: SparkSession, raw: DataFrame, store: TableStore, as_of: dt.date, on_error: str = "quarantine"
+) -> DataFrame:
     """Rebuild sales, the three roll-ups, recent_sales and quarantine at ``as_of``.
 
+    ``on_error='quarantine'`` sends unreadable lines to the quarantine and
+    goes on; ``'fail'`` stops before any mart is written if there are any.
     Returns (table_name, row_count) for each written table.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     classified = normalize.classify_lines(raw, as_of).persist(StorageLevel.DISK_ONLY)
     try:
-        write_snapshot(store, normalize.sales_from_classified(classified, with_source_text=True))
         store.write(QUARANTINE, normalize.quarantine_from_classified(classified))
+        if on_error == "fail" and not store.read(QUARANTINE).isEmpty():
+            raise UnreadableLinesError(f"unreadable lines found; see {store.current_path(QUARANTINE)}")
+        write_snapshot(store, normalize.sales_from_classified(classified, with_source_text=True))
     finally:
         classified.unpersist()
     sales = read_snapshot(store)

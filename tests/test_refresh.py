@@ -54,3 +54,13 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch):
     again = refresh.incremental_refresh(store, new, raw, as_of)
     for name in rollups.ROLLUPS:
         assert _rows(again[name]) == _rows(updated[name])
+
+
+def test_refresh_can_stop_on_unreadable_lines(spark, scratch):
+    import pytest
+
+    raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
+    store = TableStore(spark, f"file:{scratch}/marts")
+    with pytest.raises(refresh.UnreadableLinesError):
+        refresh.refresh_marts(spark, raw, store, dt.date(2026, 6, 1), on_error="fail")
+    assert not store.exists("sales")
