@@ -143,43 +143,64 @@ def top_suburbs(suburbs: DataFrame, filters: FilterSet, as_of: dt.date, k: int =
     return top_suburb_counts(apply_filter(suburbs, filters, as_of), k)
 
 
-def suburb_type_stats(cells: DataFrame, top: DataFrame, group: Iterable[str] = ()) -> DataFrame:
-    """Per suburb and type: count and median of cell medians, for the ``top`` suburbs.
-
-    An equi-join on suburb, so a NULL suburb in ``top`` matches nothing.
-    ``top`` holds at most k rows per group.
+def top_suburb_type_stats(cells: DataFrame, k: int = config.TOP_SUBURBS, group: Iterable[str] = ()) -> DataFrame:
+    """Per suburb and type: count and median of cell medians, for the ``k`` busiest suburbs.
+
+    Suburbs rank by their count over all types (ties by name, NULL last); a
+    NULL suburb can take a place and is then dropped, leaving fewer rows.
+    One pass over the cells, no self-join: the suburb total is a window
+    over the per-type rows, and without a group the ranking keeps only the
+    first 2k rows in (total, name) order, which hold every row of the k
+    busiest suburbs because a suburb has at most two types.
     """
     group = list(group)
-    chosen = top.select(*group, "suburb")
-    if not group:
-        chosen = F.broadcast(chosen)
-    return (
-        cells.join(chosen, [*group, "suburb"], "left_semi")
-        .groupBy(*group, "suburb", "property_type")
-        .agg(
-            F.sum("sales_count").cast("bigint").alias("sales_count"),
-            median_of("median_price").alias("median_price"),
-        )
+    by_type = cells.groupBy(*group, "suburb", "property_type").agg(
+        F.sum("sales_count").cast("bigint").alias("sales_count"),
+        median_of("median_price").alias("median_price"),
+    )
+    with_total = by_type.withColumn("_total", F.sum("sales_count").over(Window.partitionBy(*group, "suburb")))
+    order = [F.col("_total").desc(), F.col("suburb").asc_nulls_last()]
+    if group:
+        ranked = with_total.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*group).orderBy(*order)))
+    else:
+        head = with_total.orderBy(*order, F.col("property_type").asc()).limit(len(config.PROPERTY_TYPES) * k)
+        ranked = head.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))
+    return ranked.where((F.col("_rank") <= k) & F.col("suburb").isNotNull()).select(
+        *group, "suburb", "property_type", "sales_count", "median_price"
     )
 
 
 def suburb_stats(suburbs: DataFrame, filters: FilterSet, as_of: dt.date, k: int = config.TOP_SUBURBS) -> DataFrame:
     """Count and median of cell medians per type for the top suburbs of a filter."""
-    cells = apply_filter(suburbs, filters, as_of)
-    return suburb_type_stats(cells, top_suburb_counts(cells, k))
+    return top_suburb_type_stats(apply_filter(suburbs, filters, as_of), k)
 
 
 def series(stats: DataFrame, group: Iterable[str] = (), cap: float = config.PRICE_CAP) -> DataFrame:
-    """Both types per suburb, zero-filled, ranked by volume, medians capped."""
+    """Both types per suburb, zero-filled, ranked by volume, medians capped.
+
+    The types are pivoted into columns and stacked back, so a missing type
+    becomes a zero row without joining ``stats`` to itself.
+    """
     group = list(group)
-    suburbs = stats.select(*group, "suburb").distinct()
-    both = suburbs.select(*group, "suburb", F.explode(F.array(*[F.lit(t) for t in config.PROPERTY_TYPES])).alias("property_type"))
-    filled = both.join(stats, [*group, "suburb", "property_type"], "left").select(
+    types = list(config.PROPERTY_TYPES)
+    wide = stats.groupBy(*group, "suburb").pivot("property_type", types).agg(
+        F.first("sales_count").alias("n"), F.first("median_price").alias("m")
+    )
+    stacked = wide.select(
         *group,
         "suburb",
-        "property_type",
-        F.coalesce(F.col("sales_count"), F.lit(0)).cast("bigint").alias("sales_count"),
-        F.coalesce(F.col("median_price"), F.lit(0.0)).cast("double").alias("median_price"),
+        F.explode(F.array(*[
+            F.struct(F.lit(t).alias("property_type"), F.col(f"{t}_n").alias("sales_count"),
+                     F.col(f"{t}_m").alias("median_price"))
+            for t in types
+        ])).alias("_t"),
+    )
+    filled = stacked.select(
+        *group,
+        "suburb",
+        F.col("_t.property_type").alias("property_type"),
+        F.coalesce(F.col("_t.sales_count"), F.lit(0)).cast("bigint").alias("sales_count"),
+        F.coalesce(F.col("_t.median_price"), F.lit(0.0)).cast("double").alias("median_price"),
     )
     total = F.sum("sales_count").over(Window.partitionBy(*group, "suburb"))
     ranked = filled.withColumn("_total", total)

@@ -152,9 +152,7 @@ def filter_set_trends(filter_sets: DataFrame, quarterly: DataFrame, as_of: dt.da
 
 def _filter_suburb_stats(requests: DataFrame, suburbs: DataFrame, k: int) -> DataFrame:
     filters = distinct_filters(requests)
-    cells = selected_cells(filters, suburbs)
-    top = dashboard.top_suburb_counts(cells, k, group=["filter_id"])
-    return dashboard.suburb_type_stats(cells, top, group=["filter_id"])
+    return dashboard.top_suburb_type_stats(selected_cells(filters, suburbs), k, group=["filter_id"])
 
 
 def filter_set_top_suburbs(filter_sets: DataFrame, suburbs: DataFrame, as_of: dt.date,
