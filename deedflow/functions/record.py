@@ -42,29 +42,28 @@ def layout_name(separators: Column, threshold: int = config.CURRENT_LAYOUT_MIN_S
     )
 
 
-def field_at(fields: Column, position: int | None, keep_empty: bool = False) -> Column:
-    """The 1-based ``position`` of ``fields``; NULL past the end, '' -> NULL."""
-    if position is None:
-        return F.lit(None).cast("string")
-    piece = F.try_element_at(fields, F.lit(position))
-    return piece if keep_empty else F.nullif(piece, F.lit(""))
-
-
-def mapped_field(
-    fields: Column,
-    current: Column,
+def mapped_field_sql(
     name: str,
+    pieces: str,
+    current: str,
     positions: dict[str, tuple[int | None, int | None]] = config.FIELD_POSITIONS,
-) -> Column:
-    """The text of field ``name`` for either layout.
+) -> str:
+    """SQL for the text of field ``name``: one look-up whose position depends on the layout.
 
-    One look-up whose position depends on the layout, so the split array is
-    read unconditionally and Spark evaluates it once per row.
+    ``pieces`` and ``current`` are SQL for the split line and the current-
+    layout test. A position past the end gives NULL, and so does an empty
+    piece, except for fields that keep ''. Reading the split array
+    unconditionally lets Spark evaluate it once per row.
     """
     cur_pos, arch_pos = positions[name]
-    position = F.when(current, F.lit(cur_pos)).otherwise(F.lit(arch_pos)).cast("int")
-    piece = F.try_element_at(fields, position)
-    return piece if name in config.KEEP_EMPTY_FIELDS else F.nullif(piece, F.lit(""))
+    as_sql = lambda pos: "CAST(NULL AS INT)" if pos is None else str(pos)
+    piece = f"try_element_at({pieces}, CASE WHEN {current} THEN {as_sql(cur_pos)} ELSE {as_sql(arch_pos)} END)"
+    return piece if name in config.KEEP_EMPTY_FIELDS else f"nullif({piece}, '')"
+
+
+def mapped_field(fields_sql: str, current_sql: str, name: str) -> Column:
+    """The text of field ``name`` for either layout, as a column."""
+    return F.expr(mapped_field_sql(name, fields_sql, current_sql))
 
 
 def decimal_or_null(text: Column, precision: int, scale: int) -> Column:

@@ -67,11 +67,10 @@ def dedupe_raw(raw: DataFrame) -> DataFrame:
 def detect_layout(lines: DataFrame) -> DataFrame:
     """Add separators, fields and file_format to distinct lines."""
     separators = record.separator_count(F.col("raw_line"))
-    return (
-        lines.withColumn("separators", separators)
-        .withColumn("fields", F.col("separators") + F.lit(1))
-        .withColumn("file_format", record.layout_name(F.col("separators")))
-    )
+    return lines.withColumn("separators", separators).withColumns({
+        "fields": F.col("separators") + F.lit(1),
+        "file_format": record.layout_name(F.col("separators")),
+    })
 
 
 def map_fields(lines: DataFrame) -> DataFrame:
@@ -81,8 +80,8 @@ def map_fields(lines: DataFrame) -> DataFrame:
     per row.
     """
     with_layout = detect_layout(lines) if "file_format" not in lines.columns else lines
-    pieces = record.split_fields(F.col("raw_line"))
-    current = F.col("file_format") == F.lit(config.CURRENT_LAYOUT)
+    pieces = "split(raw_line, ';', -1)"
+    current = f"file_format = '{config.CURRENT_LAYOUT}'"
     return with_layout.select(
         *LINE_KEY,
         "file_format",
@@ -93,22 +92,26 @@ def map_fields(lines: DataFrame) -> DataFrame:
 def cast_measures(mapped: DataFrame) -> DataFrame:
     """Price, area and percent as numbers, with a flag per unreadable text."""
     current = F.col("file_format") == F.lit(config.CURRENT_LAYOUT)
-    price = record.decimal_or_null(F.col("price_text"), 18, 2)
-    area = record.decimal_or_null(F.col("area_text"), 18, 4)
     percent_value = record.integer_or_null(F.col("percent_text"))
-    percent = F.when(
-        current,
-        F.when(F.col("percent_text").isNull(), F.lit(config.FULL_INTEREST_PERCENT)).otherwise(percent_value),
-    ).cast("int")
-    return (
-        mapped.withColumn("purchase_price", price)
-        .withColumn("area", area)
-        .withColumn("percent_interest_of_sale", percent)
-        .withColumn("price_error", record.bad_number(F.col("price_text"), F.col("purchase_price")))
-        .withColumn("area_error", record.bad_number(F.col("area_text"), F.col("area")))
-        .withColumn("percent_error", current & record.bad_number(F.col("percent_text"), percent_value))
-        .withColumn("cast_error", F.col("price_error") | F.col("area_error") | F.col("percent_error"))
-    )
+    values = mapped.withColumns({
+        "purchase_price": record.decimal_or_null(F.col("price_text"), 18, 2),
+        "area": record.decimal_or_null(F.col("area_text"), 18, 4),
+        "_percent_value": percent_value,
+    })
+    flagged = values.withColumns({
+        "percent_interest_of_sale": F.when(
+            current,
+            F.when(F.col("percent_text").isNull(), F.lit(config.FULL_INTEREST_PERCENT)).otherwise(
+                F.col("_percent_value")
+            ),
+        ).cast("int"),
+        "price_error": record.bad_number(F.col("price_text"), F.col("purchase_price")),
+        "area_error": record.bad_number(F.col("area_text"), F.col("area")),
+        "percent_error": current & record.bad_number(F.col("percent_text"), F.col("_percent_value")),
+    })
+    return flagged.withColumn(
+        "cast_error", F.col("price_error") | F.col("area_error") | F.col("percent_error")
+    ).drop("_percent_value")
 
 
 def parse_dates(mapped: DataFrame) -> DataFrame:
@@ -118,19 +121,17 @@ def parse_dates(mapped: DataFrame) -> DataFrame:
         record.archived_date_value(F.col("contract_date_text"))
     )
     settlement = F.when(current, record.current_date_value(F.col("settlement_date_text")))
-    return (
-        mapped.withColumn("contract_date", contract)
-        .withColumn("settlement_date", settlement)
-        .withColumn("contract_year", F.year("contract_date").cast("int"))
-        .withColumn("settlement_year", F.year("settlement_date").cast("int"))
-        .withColumn("contract_quarter", F.quarter("contract_date").cast("int"))
-        .withColumn("contract_date_error", record.bad_number(F.col("contract_date_text"), F.col("contract_date")))
-        .withColumn(
-            "settlement_date_error",
-            current & record.bad_number(F.col("settlement_date_text"), F.col("settlement_date")),
-        )
-        .withColumn("date_error", F.col("contract_date_error") | F.col("settlement_date_error"))
-    )
+    dated = mapped.withColumns({"contract_date": contract, "settlement_date": settlement})
+    derived = dated.withColumns({
+        "contract_year": F.year("contract_date").cast("int"),
+        "settlement_year": F.year("settlement_date").cast("int"),
+        "contract_quarter": F.quarter("contract_date").cast("int"),
+        "contract_date_error": record.bad_number(F.col("contract_date_text"), F.col("contract_date")),
+        "settlement_date_error": current & record.bad_number(
+            F.col("settlement_date_text"), F.col("settlement_date")
+        ),
+    })
+    return derived.withColumn("date_error", F.col("contract_date_error") | F.col("settlement_date_error"))
 
 
 def with_full_address(mapped: DataFrame) -> DataFrame:
@@ -146,6 +147,15 @@ def with_property_type(mapped: DataFrame) -> DataFrame:
     return mapped.withColumn("property_type", record.property_type(F.col("unit_number"), F.col("strata_lot_number")))
 
 
+def with_address_and_type(mapped: DataFrame) -> DataFrame:
+    return mapped.withColumns({
+        "full_address": record.full_address(
+            F.col("unit_number"), F.col("house_number"), F.col("street_name"), F.col("suburb"), F.col("post_code")
+        ),
+        "property_type": record.property_type(F.col("unit_number"), F.col("strata_lot_number")),
+    })
+
+
 def error_text() -> Column:
     """Names of the failing fields, e.g. 'unreadable price, contract date'."""
     names = F.concat_ws(
@@ -167,14 +177,14 @@ def classify_lines(raw: DataFrame, as_of: dt.date | str) -> DataFrame:
 def classify_distinct(lines: DataFrame, as_of: dt.date | str) -> DataFrame:
     """As classify_lines, for lines already de-duplicated (e.g. by a stream's state)."""
     lines = map_fields(lines.select(*LINE_KEY))
-    typed = with_property_type(with_full_address(parse_dates(cast_measures(lines))))
+    typed = with_address_and_type(parse_dates(cast_measures(lines)))
     bad = F.col("cast_error") | F.col("date_error")
     status = (
         F.when(bad, F.lit(QUARANTINE))
         .when(F.col("contract_date") <= as_date(as_of), F.lit(SALE))
         .otherwise(F.lit(HELD_BACK))
     )
-    return typed.withColumn("status", status).withColumn("error", F.when(bad, error_text()))
+    return typed.withColumns({"status": status, "error": F.when(bad, error_text())})
 
 
 def sales_from_classified(classified: DataFrame, with_source_text: bool = False) -> DataFrame:
