@@ -99,8 +99,33 @@ def selected_cells(filters: DataFrame, cells: DataFrame) -> DataFrame:
     return by_default.select(*columns).unionByName(by_list.select(*columns))
 
 
-def _per_request(requests: DataFrame, per_filter: DataFrame) -> DataFrame:
-    return requests.select("request_id", "filter_id").join(per_filter, "filter_id").drop("filter_id")
+REQUESTS_PER_TASK = 10_000
+
+
+def _per_request(requests: DataFrame, per_filter: DataFrame, requests_per_task: int = REQUESTS_PER_TASK) -> DataFrame:
+    """Tag each filter's result rows with every request that shares the filter.
+
+    One filter may be shared by a large share of all requests (the default
+    view). Its requests are spread over ceil(requests / requests_per_task)
+    salts and only that filter's result rows are copied once per salt, so no
+    single task produces all of its output; filters with few requests keep
+    one salt and are not copied.
+    """
+    keyed = requests.select("request_id", "filter_id")
+    salts = keyed.groupBy("filter_id").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(requests_per_task))).cast("int").alias("_salts")
+    )
+    salted_requests = keyed.join(salts, "filter_id").withColumn(
+        "_salt", F.pmod(F.xxhash64("request_id"), F.col("_salts")).cast("int")
+    )
+    salted_results = per_filter.join(salts, "filter_id").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    )
+    return (
+        salted_requests.drop("_salts")
+        .join(salted_results.drop("_salts"), ["filter_id", "_salt"])
+        .drop("filter_id", "_salt")
+    )
 
 
 def filter_set_cell_counts(filter_sets: DataFrame, stats: DataFrame, quarterly: DataFrame, suburbs: DataFrame,
