@@ -21,6 +21,11 @@ CURRENT_DATE_TEXT = r"^[0-9]{8}\z"
 ARCHIVED_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
+def timestamp_literal(value) -> Column:
+    """A naive (wall-clock) timestamp literal, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def separator_count(line: Column) -> Column:
     """Number of ';' characters in the line (pieces of the split, less one)."""
     return (F.size(split_fields(line)) - F.lit(1)).cast("int")

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions import record
+
 ERROR, NOT_FOUND = "error", "not_found"
 METRIC_COLUMNS = ("invocations", "errors", "not_found", "unrecorded")
 
@@ -23,9 +25,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def in_range(ts: Column, start: dt.datetime | None, end: dt.datetime | None) -> Column:
     condition = F.lit(True)
     if start is not None:
-        condition = condition & (ts >= F.lit(start).cast("timestamp_ntz"))
+        condition = condition & (ts >= record.timestamp_literal(start))
     if end is not None:
-        condition = condition & (ts < F.lit(end).cast("timestamp_ntz"))
+        condition = condition & (ts < record.timestamp_literal(end))
     return condition
 
 

@@ -22,6 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.functions import record
+
 from deedflow.operators import audit, dashboard, history, monitoring, normalize, recent, requests, rollups
 from deedflow.operators.dashboard import FilterSet
 from deedflow.plans import ingest, refresh
@@ -299,7 +301,7 @@ def incremental_refresh_job(
     refresh.refresh_marts(spark, raw.read(), store, day)
     _, quarantine, summary = ingest.load_tables(spark, root)
     loaded = ingest.ingest_archives(tables.read_archive_files(spark, tables_dir), raw, quarantine, summary)
-    new_raw = raw.read().where(F.col("ingested_at") == F.lit(loaded.load_time).cast("timestamp_ntz"))
+    new_raw = raw.read().where(F.col("ingested_at") == record.timestamp_literal(loaded.load_time))
     return refresh.incremental_refresh(store, new_raw, raw_given, day)["stats_agg"]
 
 
