@@ -1,4 +1,4 @@
-"""Plan shape: no Python on the normalisation path, small broadcasts only, pushdown."""
+"""Plan shape: no Python on the normalisation path, bounded top-k, pushdown."""
 
 import datetime as dt
 
@@ -21,11 +21,12 @@ def test_normalisation_runs_no_python(spark):
         assert python_node not in plan
 
 
-def test_top_suburb_join_broadcasts_only_the_top_list(spark):
+def test_top_suburbs_use_a_bounded_top_k_and_no_self_join(spark):
     raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
     suburbs = rollups.suburb_agg(normalize.normalize_sales(raw, AS_OF))
-    optimized = dashboard.suburb_stats(suburbs, FilterSet(), AS_OF)._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftSemi" in optimized and "broadcast" in optimized.lower()
+    plan = _plan(dashboard.suburb_stats(suburbs, FilterSet(), AS_OF))
+    assert "TakeOrderedAndProject" in plan and "Join" not in plan
+    assert "Join" not in _plan(dashboard.suburb_series(suburbs, FilterSet(), AS_OF))
 
 
 def test_filters_reach_the_parquet_scan(spark, scratch):
