@@ -26,7 +26,7 @@ from deedflow.functions import record
 
 from deedflow.operators import audit, dashboard, history, monitoring, normalize, recent, requests, rollups
 from deedflow.operators.dashboard import FilterSet
-from deedflow.plans import ingest, refresh
+from deedflow.plans import ingest, marts, refresh
 from deedflow.session import new_work_dir, tune_session
 from deedflow.sources import archives, manifest, tables
 from deedflow.sources.store import AppendTable, RawTable, TableStore
@@ -61,10 +61,21 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_raw_lines(spark, tables_dir)
 
 
-def _sales(spark: SparkSession, tables_dir: str, as_of, with_source_text: bool = False):
+def _marts(spark: SparkSession, tables_dir: str, as_of) -> marts.SalesMarts:
     raw = _raw(spark, tables_dir)
-    day = resolve_as_of(raw, as_of)
-    return normalize.normalize_sales(raw, day, with_source_text), day
+    return marts.SalesMarts(spark, raw, tables.table_path(tables_dir, "raw_lines"), resolve_as_of(raw, as_of))
+
+
+def _sales(spark: SparkSession, tables_dir: str, as_of, with_source_text: bool = False):
+    """The stored sales snapshot of the raw table at as_of (built on first use)."""
+    stored = _marts(spark, tables_dir, as_of)
+    return stored.sales(with_source_text), stored.as_of
+
+
+def _rollup(spark: SparkSession, tables_dir: str, as_of, name: str):
+    """A stored roll-up of the snapshot (built on first use)."""
+    stored = _marts(spark, tables_dir, as_of)
+    return stored.rollup(name), stored.as_of
 
 
 # --- normalisation steps -------------------------------------------------
@@ -124,7 +135,8 @@ def drop_future_contracts_job(spark: SparkSession, tables_dir: str, as_of=None)
 
 @job
 def normalize_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return _sales(spark, tables_dir, as_of)[0]
+    raw = _raw(spark, tables_dir)
+    return normalize.normalize_sales(raw, resolve_as_of(raw, as_of))
 
 
 @job
@@ -144,17 +156,17 @@ def display_fields_job(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 
 @job
 def stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return rollups.stats_agg(_sales(spark, tables_dir, as_of)[0])
+    return _rollup(spark, tables_dir, as_of, "stats_agg")[0]
 
 
 @job
 def quarterly_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return rollups.quarterly_agg(_sales(spark, tables_dir, as_of)[0])
+    return _rollup(spark, tables_dir, as_of, "quarterly_agg")[0]
 
 
 @job
 def suburb_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return rollups.suburb_agg(_sales(spark, tables_dir, as_of)[0])
+    return _rollup(spark, tables_dir, as_of, "suburb_agg")[0]
 
 
 @job
@@ -183,46 +195,46 @@ def recent_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 @job
 def sales_stats_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.sales_stats(rollups.stats_agg(sales), filters, day)
+    cells, day = _rollup(spark, tables_dir, as_of, "stats_agg")
+    return dashboard.sales_stats(cells, filters, day)
 
 
 @job
 def format_headline_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.format_headline(rollups.stats_agg(sales), filters, day)
+    cells, day = _rollup(spark, tables_dir, as_of, "stats_agg")
+    return dashboard.format_headline(cells, filters, day)
 
 
 @job
 def price_trends_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.price_trends(rollups.quarterly_agg(sales), filters, day)
+    cells, day = _rollup(spark, tables_dir, as_of, "quarterly_agg")
+    return dashboard.price_trends(cells, filters, day)
 
 
 @job
 def top_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.top_suburbs(rollups.suburb_agg(sales), filters, day)
+    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    return dashboard.top_suburbs(cells, filters, day)
 
 
 @job
 def approx_top_suburbs_job(
     spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()
 ) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.approx_top_suburbs(rollups.suburb_agg(sales), filters, day)
+    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    return dashboard.approx_top_suburbs(cells, filters, day)
 
 
 @job
 def suburb_stats_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.suburb_stats(rollups.suburb_agg(sales), filters, day)
+    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    return dashboard.suburb_stats(cells, filters, day)
 
 
 @job
 def suburb_series_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.suburb_series(rollups.suburb_agg(sales), filters, day)
+    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    return dashboard.suburb_series(cells, filters, day)
 
 
 # --- archives and loading -------------------------------------------------
@@ -274,7 +286,8 @@ def append_raw_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
 @job
 def write_snapshot_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
     """Store the sales snapshot and return it read back (with area_text, price_text)."""
-    sales, _ = _sales(spark, tables_dir, as_of, with_source_text=True)
+    raw = _raw(spark, tables_dir)
+    sales = normalize.normalize_sales(raw, resolve_as_of(raw, as_of), with_source_text=True)
     store = TableStore(spark, work_dir or new_work_dir(spark, "snapshot"))
     return refresh.write_snapshot(store, sales)
 
@@ -308,9 +321,9 @@ def incremental_refresh_job(
 # --- every recorded request -----------------------------------------------
 
 
-def _rollups_and_requests(spark: SparkSession, tables_dir: str, as_of):
-    sales, day = _sales(spark, tables_dir, as_of)
-    return sales, tables.read_filter_sets(spark, tables_dir), day
+def _requests_over(spark: SparkSession, tables_dir: str, as_of, *names: str):
+    stored = _marts(spark, tables_dir, as_of)
+    return [stored.rollup(n) for n in names], tables.read_filter_sets(spark, tables_dir), stored.as_of
 
 
 @job
@@ -321,34 +334,34 @@ def apply_filters_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
 
 @job
 def filter_set_cell_counts_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
-    return requests.filter_set_cell_counts(
-        filter_sets, rollups.stats_agg(sales), rollups.quarterly_agg(sales), rollups.suburb_agg(sales), day
+    (stats, quarterly, suburbs), filter_sets, day = _requests_over(
+        spark, tables_dir, as_of, "stats_agg", "quarterly_agg", "suburb_agg"
     )
+    return requests.filter_set_cell_counts(filter_sets, stats, quarterly, suburbs, day)
 
 
 @job
 def filter_set_headlines_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
-    return requests.filter_set_headlines(filter_sets, rollups.stats_agg(sales), day)
+    (cells,), filter_sets, day = _requests_over(spark, tables_dir, as_of, "stats_agg")
+    return requests.filter_set_headlines(filter_sets, cells, day)
 
 
 @job
 def filter_set_trends_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
-    return requests.filter_set_trends(filter_sets, rollups.quarterly_agg(sales), day)
+    (cells,), filter_sets, day = _requests_over(spark, tables_dir, as_of, "quarterly_agg")
+    return requests.filter_set_trends(filter_sets, cells, day)
 
 
 @job
 def filter_set_top_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
-    return requests.filter_set_top_suburbs(filter_sets, rollups.suburb_agg(sales), day)
+    (cells,), filter_sets, day = _requests_over(spark, tables_dir, as_of, "suburb_agg")
+    return requests.filter_set_top_suburbs(filter_sets, cells, day)
 
 
 @job
 def filter_set_suburb_series_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    sales, filter_sets, day = _rollups_and_requests(spark, tables_dir, as_of)
-    return requests.filter_set_suburb_series(filter_sets, rollups.suburb_agg(sales), day)
+    (cells,), filter_sets, day = _requests_over(spark, tables_dir, as_of, "suburb_agg")
+    return requests.filter_set_suburb_series(filter_sets, cells, day)
 
 
 # --- load audits and monitoring --------------------------------------------
@@ -479,17 +492,17 @@ def recent_sales_listing_job(spark: SparkSession, tables_dir: str, as_of=None) -
 
 @job
 def quarter_labels_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.quarter_labels(dashboard.price_trends(rollups.quarterly_agg(sales), filters, day))
+    cells, day = _rollup(spark, tables_dir, as_of, "quarterly_agg")
+    return dashboard.quarter_labels(dashboard.price_trends(cells, filters, day))
 
 
 @job
 def cap_prices_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.cap_prices(dashboard.suburb_series(rollups.suburb_agg(sales), filters, day))
+    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    return dashboard.cap_prices(dashboard.suburb_series(cells, filters, day))
 
 
 @job
 def rank_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of)
-    return dashboard.rank_suburbs(dashboard.suburb_stats(rollups.suburb_agg(sales), filters, day))
+    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    return dashboard.rank_suburbs(dashboard.suburb_stats(cells, filters, day))
