@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow import config
-from deedflow.operators import dashboard, normalize, rollups
+from deedflow.operators import dashboard, rollups
 
 KEYS = list(rollups.STATS_KEYS)
 
@@ -27,22 +27,18 @@ def first_monday_on_or_after(day: dt.date) -> dt.date:
     return day + dt.timedelta(days=(7 - day.weekday()) % 7)
 
 
-def dated_sales(raw: DataFrame) -> DataFrame:
-    """Readable lines with a contract date: the sales at any as_of late enough."""
-    classified = normalize.classify_lines(raw, dt.date.max)
-    return classified.where(F.col("status") == F.lit(normalize.SALE)).select(
-        "contract_date", "contract_year", "post_code", "property_type", "purchase_price"
-    )
-
+def weekly_headline_history(sales: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:
+    """as_of, total_sales, average_price, median_price for every Monday in [from_date, to_date].
 
-def weekly_headline_history(raw: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:
-    """as_of, total_sales, average_price, median_price for every Monday in [from_date, to_date]."""
+    ``sales`` is the sales table at ``to_date`` (or any later as_of): every
+    readable line whose contract date is on or before it.
+    """
     first = first_monday_on_or_after(from_date)
-    spark = raw.sparkSession
+    spark = sales.sparkSession
     if first > to_date:
         return spark.createDataFrame([], "as_of date, total_sales bigint, average_price double, median_price double")
     low, high = config.POSTCODE_RANGE
-    sales = dated_sales(raw).where(
+    sales = sales.where(
         (F.col("contract_year") >= F.lit(config.FIRST_SALE_YEAR))
         & F.col("post_code").isin([str(c) for c in range(low, high + 1)])
         & F.col("property_type").isin(list(config.PROPERTY_TYPES))

@@ -409,7 +409,8 @@ def weekly_headline_history_job(spark: SparkSession, tables_dir: str, from_date=
         today = dt.date.today()
         from_date = from_date or (first.date() if first else today)
         to_date = to_date or (last.date() if last else today)
-    return history.weekly_headline_history(raw, _as_date(from_date), _as_date(to_date))
+    sales, _ = _sales(spark, tables_dir, _as_date(to_date))
+    return history.weekly_headline_history(sales, _as_date(from_date), _as_date(to_date))
 
 
 def _as_date(value) -> dt.date:

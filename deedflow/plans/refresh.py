@@ -3,7 +3,8 @@
 ``refresh_marts`` classifies every distinct raw line once (persisted to
 executor disk), writes the sales snapshot and the quarantine from it, then
 builds the roll-ups and the recent-sales list from the stored snapshot,
-which cuts the lineage and lets each roll-up read only its columns. Every
+which cuts the lineage and lets each roll-up read only its columns; these
+four independent writes run as concurrent Spark jobs. Every
 table is written as a new version; readers switch when it is committed, so
 a refresh is idempotent and never fails because a table already exists.
 
@@ -14,6 +15,7 @@ snapshot is partitioned by contract year, so only the touched years are read.
 
 from __future__ import annotations
 
+import concurrent.futures
 import datetime as dt
 
 from pyspark import StorageLevel
@@ -107,8 +109,11 @@ def refresh_marts(
     finally:
         classified.unpersist()
     sales = read_snapshot(store)
-    write_rollups(store, sales)
-    store.write(RECENT, recent.recent_sales(sales, as_of))
+    builds = {name: rollups.ROLLUPS[name][0](sales) for name in ROLLUP_TABLES}
+    builds[RECENT] = recent.recent_sales(sales, as_of)
+    with concurrent.futures.ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        for done in [pool.submit(store.write, name, frame) for name, frame in builds.items()]:
+            done.result()
     counts = [(name, store.read(name).count()) for name in (SNAPSHOT, *ROLLUP_TABLES, RECENT, QUARANTINE)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
