@@ -5,8 +5,10 @@ executor disk), writes the sales snapshot and the quarantine from it, then
 builds the roll-ups and the recent-sales list from the stored snapshot,
 which cuts the lineage and lets each roll-up read only its columns; these
 four independent writes run as concurrent Spark jobs. Every
-table is written as a new version; readers switch when it is committed, so
-a refresh is idempotent and never fails because a table already exists.
+table is written as a new version, so a refresh is idempotent and never
+fails because a table already exists; when all six are written, the refresh
+is published as one set of versions, and readers of published tables
+(``TableStore.read_published``) never mix two refreshes.
 
 ``incremental_refresh`` updates the roll-ups for newly loaded lines. Medians
 do not merge, so a touched cell is recomputed from all of its sales; the
@@ -114,7 +116,9 @@ def refresh_marts(
     with concurrent.futures.ThreadPoolExecutor(max_workers=len(builds)) as pool:
         for done in [pool.submit(store.write, name, frame) for name, frame in builds.items()]:
             done.result()
-    counts = [(name, store.read(name).count()) for name in (SNAPSHOT, *ROLLUP_TABLES, RECENT, QUARANTINE)]
+    written = (SNAPSHOT, *ROLLUP_TABLES, RECENT, QUARANTINE)
+    store.publish(written)
+    counts = [(name, store.read_published(name).count()) for name in written]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -159,6 +163,7 @@ def incremental_refresh(
             for name, frame in results.items():
                 store.write(name, frame)
             _added_sales(store).append(fresh.select(*snapshot.columns))
+            store.publish([n for n in (SNAPSHOT, *ROLLUP_TABLES, RECENT, QUARANTINE) if store.exists(n)])
     finally:
         fresh.unpersist()
     return {name: store.read(name) for name in ROLLUP_TABLES}

@@ -13,6 +13,7 @@ commit marker, and a reader takes the union of all committed loads.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -125,6 +126,31 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 
+    def publish(self, names: Sequence[str]) -> str:
+        """Record the current version of each of ``names`` as one published set.
+
+        Readers of published tables (``read_published``) then see all of them
+        at the versions of the same refresh, never a mix of two refreshes.
+        """
+        versions = {name: self.versions(name)[-1] for name in names}
+        release = new_version_id()
+        body = json.dumps({"release": release, "tables": versions}, sort_keys=True)
+        write_text(self.spark, f"{self.root}/_releases/{release}.json", body)
+        return release
+
+    def published_versions(self) -> dict[str, str]:
+        releases = [n for n in list_names(self.spark, f"{self.root}/_releases") if n.endswith(".json")]
+        if not releases:
+            return {}
+        return json.loads(read_text(self.spark, f"{self.root}/_releases/{releases[-1]}"))["tables"]
+
+    def read_published(self, name: str) -> DataFrame:
+        """``name`` at the version of the latest published refresh."""
+        versions = self.published_versions()
+        if name not in versions:
+            raise FileNotFoundError(f"table {name!r} is not in a published refresh under {self.root}")
+        return self.spark.read.parquet(f"{self.table_path(name)}/v={versions[name]}")
+
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs(spark, path)

@@ -64,3 +64,15 @@ def test_refresh_can_stop_on_unreadable_lines(spark, scratch):
     with pytest.raises(refresh.UnreadableLinesError):
         refresh.refresh_marts(spark, raw, store, dt.date(2026, 6, 1), on_error="fail")
     assert not store.exists("sales")
+
+
+def test_readers_of_published_tables_see_one_refresh(spark, scratch):
+    raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
+    store = TableStore(spark, f"file:{scratch}/marts")
+    refresh.refresh_marts(spark, raw, store, dt.date(2026, 6, 1))
+    published = store.published_versions()
+    assert set(published) == {"sales", "stats_agg", "quarterly_agg", "suburb_agg", "recent_sales", "quarantine"}
+    later = raw.where(F.col("ingested_at") < F.lit(dt.datetime(2025, 9, 1)))
+    store.write("stats_agg", rollups.stats_agg(normalize.normalize_sales(later, dt.date(2026, 6, 1))))
+    assert store.published_versions() == published
+    assert _rows(store.read_published("stats_agg")) != _rows(store.read("stats_agg"))
