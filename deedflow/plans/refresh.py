@@ -81,12 +81,6 @@ def key_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
     return left.join(other, condition, how)
 
 
-def write_rollups(store: TableStore, sales: DataFrame, names=ROLLUP_TABLES) -> None:
-    for name in names:
-        build, _keys = rollups.ROLLUPS[name]
-        store.write(name, build(sales))
-
-
 class UnreadableLinesError(ValueError):
     """Raised by a refresh with on_error='fail' when some lines cannot be read."""
 

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from deedflow import config
 
-MANIFEST_COLUMNS = ("run_id", "kind", "file_name", "url")
-
-
 def _mode() -> Column:
     return F.coalesce(F.col("mode"), F.lit(config.DEFAULT_MANIFEST_MODE))
 

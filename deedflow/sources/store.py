@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RAW_COLUMNS = ("row_number", "raw_line", "source_file", "ingested_at")
 RAW_SCHEMA = "row_number int, raw_line string, source_file string, ingested_at timestamp_ntz"
 
 
@@ -49,11 +48,6 @@ def _fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty when it is missing)."""
     fs, jpath = _fs(spark, path)

@@ -78,3 +78,16 @@ def test_matches_sql_odd_rows(spark, name):
     if not os.path.isdir(folder):
         pytest.skip("no odd-row tables next to the scale folders")
     _check(spark, name, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quarantine_matches_sql(spark, scale):
+    import os
+
+    folder = tables_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip("no such tables")
+    want = duck(normalize_sql.QUARANTINE_LINES_SQL, folder)
+    got = to_pandas(jobs.quarantine_bad_lines_job(spark, folder))
+    assert got["error"].notna().all()
+    assert_same_rows(got, want, ["stage", "row_number", "source_file", "raw_line"])
