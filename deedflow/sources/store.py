@@ -56,6 +56,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def list_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Entry names directly inside ``path`` with their sizes (empty when it is missing)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return {}
+    return {status.getPath().getName(): status.getLen() for status in fs.listStatus(jpath)}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
@@ -185,14 +193,15 @@ class AppendTable:
 
     def committed(self) -> dict[str, str]:
         """Committed load ids mapped to the folder that holds their rows."""
+        markers = list_sizes(self.spark, f"{self.root}/_loads")
         chosen: dict[str, str] = {}
-        for marker in list_names(self.spark, f"{self.root}/_loads"):
+        for marker in sorted(markers):
             load_id, _, _attempt = marker.rpartition("__")
             if load_id and (load_id not in chosen or marker < chosen[load_id]):
                 chosen[load_id] = marker
         loads = {}
         for load_id, marker in chosen.items():
-            target = read_text(self.spark, f"{self.root}/_loads/{marker}").strip()
+            target = read_text(self.spark, f"{self.root}/_loads/{marker}").strip() if markers[marker] else ""
             loads[load_id] = target or f"{self.root}/load={marker}"
         return loads
 
