@@ -1,0 +1 @@
+"""Column expressions for one raw sale line: layout, fields, numbers, dates, address, type."""
