@@ -64,12 +64,18 @@ def test_stats_stream_with_restart_equals_batch(spark, scratch):
     assert _rows(store.read("stats_agg")) == _rows(rollups.stats_agg(normalize.normalize_sales(raw, AS_OF)))
 
 
-def test_stage_stream_counts_each_event_once(spark, scratch):
+def test_stage_stream_counts_each_event_once_across_restarts(spark, scratch):
     events = tables.read_stage_events(spark, tables_dir("sf0.001"))
     source = f"file:{scratch}/events"
-    _split_into_files(events, source, 3)
+    _split_into_files(events.where(F.col("event_id") % 2 == 0), f"{source}/early", 3)
     store = TableStore(spark, f"file:{scratch}/metrics")
     start, end = dt.datetime(2025, 3, 1), dt.datetime(2026, 3, 1)
-    stream = stream_stages.read_event_stream(spark, source, max_files_per_trigger=1)
-    stream_stages.stream_stage_metrics(stream, store, f"file:{scratch}/checkpoint", start, end).awaitTermination()
+
+    def run():
+        stream = stream_stages.read_event_stream(spark, source, max_files_per_trigger=1)
+        stream_stages.stream_stage_metrics(stream, store, f"file:{scratch}/checkpoint", start, end).awaitTermination()
+
+    run()
+    _split_into_files(events, f"{source}/late", 2)
+    run()
     assert _rows(store.read("stage_metrics")) == _rows(monitoring.stage_metrics(events, start, end))
