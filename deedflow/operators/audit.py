@@ -71,3 +71,30 @@ def file_quality_report(raw: DataFrame, as_of: dt.date) -> DataFrame:
         "source_file", "raw_rows", "distinct_lines", "current_lines", "archived_lines",
         "quarantined", "sales", "held_back", "first_ingested", "last_ingested",
     )
+
+
+def load_lag_report(raw: DataFrame) -> DataFrame:
+    """Per source file: how late its sales arrived.
+
+    first_ingested and last_ingested are the least and greatest load times;
+    oldest_contract and newest_contract the least and greatest readable
+    contract dates among its distinct lines (quarantined lines and lines
+    without a contract date are left out); lag_days is the number of days
+    from newest_contract to the date of first_ingested, negative when a
+    file was loaded before its newest contract date.
+    """
+    loads = raw.groupBy("source_file").agg(
+        F.min("ingested_at").alias("first_ingested"), F.max("ingested_at").alias("last_ingested")
+    )
+    dated = normalize.classify_lines(raw, dt.date.max).where(F.col("status") == F.lit(normalize.SALE))
+    contracts = dated.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("dated_lines"),
+        F.min("contract_date").alias("oldest_contract"),
+        F.max("contract_date").alias("newest_contract"),
+    )
+    return loads.join(contracts, "source_file", "left").select(
+        "source_file", "first_ingested", "last_ingested",
+        F.coalesce(F.col("dated_lines"), F.lit(0)).cast("bigint").alias("dated_lines"),
+        "oldest_contract", "newest_contract",
+        F.datediff(F.to_date("first_ingested"), F.col("newest_contract")).cast("int").alias("lag_days"),
+    )

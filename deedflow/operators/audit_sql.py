@@ -49,3 +49,21 @@ FILE_QUALITY_REPORT_SQL = with_lines(
     FROM loaded l JOIN lines c ON c.source_file = l.source_file
     """
 )
+
+LOAD_LAG_REPORT_SQL = with_lines(
+    """
+    , loads AS (
+        SELECT source_file, min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+        FROM raw_lines GROUP BY source_file
+    ), contracts AS (
+        SELECT source_file, CAST(count(*) AS BIGINT) AS dated_lines,
+               min(contract_date) AS oldest_contract, max(contract_date) AS newest_contract
+        FROM classified WHERE status <> 'quarantine' AND contract_date IS NOT NULL
+        GROUP BY source_file
+    )
+    SELECT l.source_file, l.first_ingested, l.last_ingested,
+           CAST(coalesce(c.dated_lines, 0) AS BIGINT) AS dated_lines, c.oldest_contract, c.newest_contract,
+           CAST(date_diff('day', c.newest_contract, CAST(l.first_ingested AS DATE)) AS INTEGER) AS lag_days
+    FROM loads l LEFT JOIN contracts c ON c.source_file = l.source_file
+    """
+)

@@ -507,3 +507,9 @@ def cap_prices_job(spark: SparkSession, tables_dir: str, as_of=None, filters: Fi
 def rank_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
     cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
     return dashboard.rank_suburbs(dashboard.suburb_stats(cells, filters, day))
+
+
+@job
+def load_lag_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: first load time against its newest readable contract date."""
+    return audit.load_lag_report(_raw(spark, tables_dir))

@@ -39,6 +39,7 @@ PAIRS = {
     "raw_load_audit": (jobs.raw_load_audit_job, audit_sql.RAW_LOAD_AUDIT_SQL),
     "cross_file_duplicates": (jobs.cross_file_duplicates_job, audit_sql.CROSS_FILE_DUPLICATES_SQL),
     "file_quality_report": (jobs.file_quality_report_job, audit_sql.FILE_QUALITY_REPORT_SQL),
+    "load_lag_report": (jobs.load_lag_report_job, audit_sql.LOAD_LAG_REPORT_SQL),
     "stage_metrics": (jobs.stage_metrics_job, monitoring_sql.STAGE_METRICS_SQL),
     "dead_letter_items": (jobs.dead_letter_items_job, monitoring_sql.DEAD_LETTER_ITEMS_SQL),
     "archive_manifest": (jobs.archive_manifest_job, manifest_sql.ARCHIVE_MANIFEST_SQL),
@@ -52,7 +53,7 @@ PAIRS = {
 ODD_CHECKED = [
     "normalize_sales", "cast_measures", "parse_dates", "stats_agg", "suburb_agg", "sales_stats", "top_suburbs",
     "suburb_series", "recent_sales", "apply_filters", "filter_set_headlines", "filter_set_top_suburbs",
-    "raw_load_audit", "cross_file_duplicates", "file_quality_report", "stage_metrics", "dead_letter_items",
+    "raw_load_audit", "cross_file_duplicates", "file_quality_report", "load_lag_report", "stage_metrics", "dead_letter_items",
     "archive_manifest", "stream_stats_agg", "stream_stage_metrics",
 ]
 
