@@ -70,6 +70,10 @@ PRICE_CAP = 3_000_000.0
 APPROX_RANK_ERROR = 0.01
 APPROX_ACCURACY = 10_000
 
+# Salts that spread each (year, type) key of the per-request cell join over
+# several tasks; the (filter, year, type) side is copied once per salt.
+SELECTION_SALTS = 8
+
 # Download planner: first yearly archive and the default mode.
 FIRST_ARCHIVE_YEAR = 1990
 DEFAULT_MANIFEST_MODE = "last_week"

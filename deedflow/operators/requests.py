@@ -71,11 +71,18 @@ def distinct_filters(requests: DataFrame) -> DataFrame:
     return requests.drop("request_id").dropDuplicates(["filter_id"])
 
 
-def selected_cells(filters: DataFrame, cells: DataFrame) -> DataFrame:
-    """(filter_id, cell columns) for every cell each filter selects."""
+def selected_cells(filters: DataFrame, cells: DataFrame, salts: int = config.SELECTION_SALTS) -> DataFrame:
+    """(filter_id, cell columns) for every cell each filter selects.
+
+    With default postcodes the join key is only (year, type), which has few
+    values, so each key's cells are spread over ``salts`` buckets by a hash
+    of the whole cell key and the filter side is copied once per bucket.
+    """
     low, high = config.POSTCODE_RANGE
     in_range = F.col("post_code").isin([str(code) for code in range(low, high + 1)])
-    flagged = cells.withColumn("_default_pc", in_range)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cells.columns if c not in ("sales_count", "price_sum", "median_price")]),
+                  F.lit(salts)).cast("int")
+    flagged = cells.withColumn("_default_pc", in_range).withColumn("_salt", salt)
     pairs = filters.select(
         "filter_id",
         "default_postcodes",
@@ -87,8 +94,9 @@ def selected_cells(filters: DataFrame, cells: DataFrame) -> DataFrame:
     )
     by_default = (
         pairs.where(F.col("default_postcodes"))
-        .select("filter_id", "contract_year", "property_type")
-        .join(flagged.where(F.col("_default_pc")), ["contract_year", "property_type"])
+        .select("filter_id", "contract_year", "property_type",
+                F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+        .join(flagged.where(F.col("_default_pc")), ["contract_year", "property_type", "_salt"])
     )
     by_list = (
         pairs.where(~F.col("default_postcodes"))
