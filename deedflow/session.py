@@ -7,9 +7,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: naive UTC timestamps, adaptive execution
-# with skew handling, and small Arrow batches because archive rows carry
-# whole ZIP files.
+# Settings every job relies on: naive UTC timestamps and adaptive execution
+# with skew handling. Archive rows carry whole ZIP files; input splits are
+# sized by bytes (spark.sql.files.maxPartitionBytes), which also bounds the
+# bytes in one Arrow batch into the archive walker.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
@@ -17,7 +18,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,11 +27,8 @@ SESSION_DEFAULTS = {
 # Line parsing fuses into very large generated methods; above 8,000 bytes of
 # bytecode the JVM does not JIT-compile a method, so such a stage runs far
 # faster as non-fused code. Spark's own default limit is 65535.
-# Archive rows carry whole ZIP files, so Arrow batches into the archive
-# walker are kept to a few rows (Spark's default is 10,000 rows).
 JOB_TUNING = {
     "spark.sql.codegen.hugeMethodLimit": ("65535", "8000"),
-    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "16"),
 }
 
 
