@@ -37,3 +37,20 @@ def test_sales_ignore_input_order_and_repeats(spark):
     once = _rows(normalize.normalize_sales(raw, AS_OF))
     shuffled_twice = raw.unionByName(raw).orderBy("raw_line")
     assert _rows(normalize.normalize_sales(shuffled_twice, AS_OF)) == once
+
+
+def test_weekly_history_never_falls_and_matches_single_days(spark):
+    from deedflow.operators import dashboard, history
+    from deedflow.operators.dashboard import FilterSet
+
+    raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
+    start, end = dt.date(2025, 3, 5), dt.date(2025, 6, 2)
+    rows = history.weekly_headline_history(normalize.normalize_sales(raw, end), start, end).orderBy("as_of").collect()
+    assert [r.as_of for r in rows][0] == dt.date(2025, 3, 10) and all(r.as_of.weekday() == 0 for r in rows)
+    totals = [r.total_sales for r in rows]
+    assert totals == sorted(totals)
+    for row in (rows[0], rows[-1]):
+        stats = rollups.stats_agg(normalize.normalize_sales(raw, row.as_of))
+        single = dashboard.sales_stats(stats, FilterSet(), row.as_of).first()
+        assert single.total_sales == row.total_sales
+        assert single.median_price == pytest.approx(row.median_price)
