@@ -248,7 +248,8 @@ def suburb_series(suburbs: DataFrame, filters: FilterSet, as_of: dt.date) -> Dat
 
 def money_text(value: Column) -> Column:
     """'$' and whole dollars with separators (half to even); N/A for NULL or zero."""
-    return F.when(value.isNull() | (value == 0), F.lit("N/A")).otherwise(F.concat(F.lit("$"), F.format_number(value, 0)))
+    shown = F.concat(F.lit("$"), F.format_number(value, 0))
+    return F.when(value.isNull() | (value == 0), F.lit("N/A")).otherwise(shown)
 
 
 def headline_text(figures: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

@@ -64,7 +64,9 @@ def request_filters(filter_sets: DataFrame, as_of: dt.date) -> DataFrame:
     resolved = apply_filters(filter_sets, as_of)
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in FILTER_COLUMNS])), 256)
     default_pc = F.col("postcodes") == _default_postcodes()
-    return resolved.select("request_id", digest.alias("filter_id"), *FILTER_COLUMNS, default_pc.alias("default_postcodes"))
+    return resolved.select(
+        "request_id", digest.alias("filter_id"), *FILTER_COLUMNS, default_pc.alias("default_postcodes")
+    )
 
 
 def distinct_filters(requests: DataFrame) -> DataFrame:
@@ -80,8 +82,8 @@ def selected_cells(filters: DataFrame, cells: DataFrame, salts: int = config.SEL
     """
     low, high = config.POSTCODE_RANGE
     in_range = F.col("post_code").isin([str(code) for code in range(low, high + 1)])
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cells.columns if c not in ("sales_count", "price_sum", "median_price")]),
-                  F.lit(salts)).cast("int")
+    cell_key = [F.col(c) for c in cells.columns if c not in ("sales_count", "price_sum", "median_price")]
+    salt = F.pmod(F.xxhash64(*cell_key), F.lit(salts)).cast("int")
     flagged = cells.withColumn("_default_pc", in_range).withColumn("_salt", salt)
     pairs = filters.select(
         "filter_id",
@@ -90,7 +92,8 @@ def selected_cells(filters: DataFrame, cells: DataFrame, salts: int = config.SEL
         F.explode("years").alias("contract_year"),
         "property_types",
     ).select(
-        "filter_id", "default_postcodes", "postcodes", "contract_year", F.explode("property_types").alias("property_type")
+        "filter_id", "default_postcodes", "postcodes", "contract_year",
+        F.explode("property_types").alias("property_type"),
     )
     by_default = (
         pairs.where(F.col("default_postcodes"))

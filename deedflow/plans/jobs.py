@@ -200,7 +200,9 @@ def sales_stats_job(spark: SparkSession, tables_dir: str, as_of=None, filters: F
 
 
 @job
-def format_headline_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
+def format_headline_job(
+    spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()
+) -> DataFrame:
     cells, day = _rollup(spark, tables_dir, as_of, "stats_agg")
     return dashboard.format_headline(cells, filters, day)
 
@@ -421,14 +423,17 @@ def _as_date(value) -> dt.date:
 
 
 @job
-def stream_normalize_sales_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
+def stream_normalize_sales_job(
+    spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None
+) -> DataFrame:
     """Normalise the raw table read as a stream; returns the sales sink once all input is consumed."""
     day = resolve_as_of(_raw(spark, tables_dir), as_of)
     root = work_dir or new_work_dir(spark, "stream-sales")
     sales_sink = AppendTable(spark, f"{root}/sales", normalize.SALES_SCHEMA)
     quarantine_sink = AppendTable(spark, f"{root}/quarantine", stream_sales.STREAM_QUARANTINE_SCHEMA)
     source = stream_sales.read_raw_stream(spark, tables_dir, glob="raw_lines.parquet")
-    stream_sales.stream_normalize_sales(source, sales_sink, quarantine_sink, f"{root}/checkpoint", day).awaitTermination()
+    query = stream_sales.stream_normalize_sales(source, sales_sink, quarantine_sink, f"{root}/checkpoint", day)
+    query.awaitTermination()
     return sales_sink.read()
 
 

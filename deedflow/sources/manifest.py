@@ -50,7 +50,9 @@ def archive_manifest(runs: DataFrame, base_url: str = config.DEFAULT_FEED_URL) -
         .otherwise(F.array().cast("array<date>"))
     )
     yearly = planned.select("run_id", F.explode(years).alias("year")).select(
-        "run_id", F.lit("yearly").alias("kind"), F.concat(F.col("year").cast("string"), F.lit(".zip")).alias("file_name")
+        "run_id",
+        F.lit("yearly").alias("kind"),
+        F.concat(F.col("year").cast("string"), F.lit(".zip")).alias("file_name"),
     )
     weekly = planned.select("run_id", F.explode(mondays).alias("monday")).select(
         "run_id", F.lit("weekly").alias("kind"),

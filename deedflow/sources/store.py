@@ -211,7 +211,8 @@ class AppendTable:
         if load_id in self.committed():
             return load_id
         marker = f"{load_id}__{uuid.uuid4().hex[:8]}"
-        (rows.select(*self.columns) if self.columns else rows).write.mode("errorifexists").parquet(f"{self.root}/load={marker}")
+        selected = rows.select(*self.columns) if self.columns else rows
+        selected.write.mode("errorifexists").parquet(f"{self.root}/load={marker}")
         touch(self.spark, f"{self.root}/_loads/{marker}")
         return load_id
 
