@@ -8,8 +8,9 @@ whole tables and returns one result row per document, page or piece.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deedflow.llm import fingerprints
+from deedflow.llm import fingerprints, substrings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +20,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     """How close each document's fingerprint stays to that of an edited copy and of its neighbour."""
     return fingerprints.edit_likeness(_table(spark, folder, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-word runs that an earlier document has."""
+    cleaned = substrings.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
