@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import fingerprints, substrings
+from deedflow.llm import fingerprints, jaccard_join, substrings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word runs that an earlier document has."""
     cleaned = substrings.remove_repeats(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"))
