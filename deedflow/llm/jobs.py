@@ -1,22 +1,29 @@
 """Ready-made corpus jobs over a folder of input tables.
 
 Each job takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet``, ``pages.parquet`` and ``benchmark.parquet``, works on
-whole tables and returns one result row per document, page or piece.
+``pages.parquet`` and ``benchmark.parquet``, works on whole tables and returns
+one result row per document, page or piece. Vocabulary files are taken from
+the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import fingerprints, jaccard_join, substrings
+from deedflow.llm import fingerprints, jaccard_join, packing, substrings, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     """How close each document's fingerprint stays to that of an edited copy and of its neighbour."""
     return fingerprints.edit_likeness(_table(spark, folder, "documents"))
@@ -31,3 +38,15 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it exceeds the context length."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of every document as unpadded training sequences."""
+    sequences = packing.cut_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return packing.ids_checksum(sequences).select(*columns)
