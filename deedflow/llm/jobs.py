@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import fingerprints, jaccard_join, packing, substrings, token_counts
+from deedflow.llm import fingerprints, jaccard_join, packing, quality, substrings, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     sequences = packing.cut_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return packing.ids_checksum(sequences).select(*columns)
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document and whether it is worth keeping."""
+    return quality.score_documents(_table(spark, folder, "documents"))

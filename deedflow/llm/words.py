@@ -11,6 +11,7 @@ import functools
 import re
 
 import numpy as np
+import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, which bounds the
 # memory a very long text takes.
@@ -60,8 +61,8 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def _hash_slice(data: np.ndarray) -> np.ndarray:
-    starts, ends = word_bounds(data)
+def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each range of bytes."""
     powers, inverses = _powers(max(SLICE_BYTES * 2, 1 << int(data.size).bit_length()))
     sums = np.zeros(data.size + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[: data.size], out=sums[1:])
@@ -76,11 +77,24 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     while start < len(text):
         blank = _BLANK.search(text, start + SLICE_BYTES)
         end = blank.start() if blank else len(text)
-        slices.append(_hash_slice(np.frombuffer(text, np.uint8, end - start, start)))
+        data = np.frombuffer(text, np.uint8, end - start, start)
+        slices.append(_hash_ranges(data, *word_bounds(data)))
         start = end
     return slices[0] if len(slices) == 1 else np.concatenate(slices)
 
 
+def value_hashes(values: pa.StringArray) -> np.ndarray:
+    """The hash of each string of an array; a word has the same hash as in ``word_hashes``."""
+    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset :][: len(values) + 1].astype(np.int64)
+    data, found, first = np.frombuffer(values.buffers()[2] or b"", np.uint8), [np.empty(0, np.uint64)], 0
+    while first < len(values):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        bounds = offsets[first : last + 1]
+        found.append(_hash_ranges(data[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0], bounds[1:] - bounds[0]))
+        first = last
+    return np.concatenate(found)
+
+
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The hash of two neighbouring runs from the hash of each."""
     return mix(left * _LEFT + right * _RIGHT)
@@ -103,6 +117,12 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
         width *= 2
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting is several times faster here than ``numpy.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of the text's ``size``-word shingles.
 
@@ -110,4 +130,4 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     a text without words has none.
     """
     words = word_hashes(text)
-    return np.unique(window_hashes(words, min(size, len(words))))
+    return distinct(window_hashes(words, min(size, len(words))))
