@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import fingerprints, jaccard_join, packing, quality, substrings, token_counts
+from deedflow.llm import fingerprints, jaccard_join, language, packing, quality, substrings, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,11 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document and whether it is worth keeping."""
     return quality.score_documents(_table(spark, folder, "documents"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the labelled documents that are not held out."""
+    documents = _table(spark, folder, "documents")
+    centroids = language.fit_centroids(documents.where(~language.held_out(F.col("doc_id"))))
+    found = language.identify(documents, centroids)
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.frames import Batches, HashFilter, long_lists, record_batch, stored, text_bytes
-from deedflow.llm.words import join_hashes, mix, window_hashes, word_hashes
+from deedflow.llm.words import distinct, join_hashes, mix, window_hashes, word_hashes
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 16
@@ -55,7 +55,7 @@ def cut_passages(text: bytes | None, window: int) -> tuple[np.ndarray, ...]:
     short = min(ANCHOR_WORDS, window)
     anchors = _smallest(window_hashes(words, short), window - short + 1)
     changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-    starts = np.unique(np.concatenate((np.arange(0, len(windows), PASSAGE_WINDOWS), changes)))
+    starts = distinct(np.concatenate((np.arange(0, len(windows), PASSAGE_WINDOWS), changes)))
     lengths = np.diff(starts, append=len(windows))
     places = np.arange(len(windows)) - np.repeat(starts, lengths)
     contents = np.add.reduceat(mix(windows + places.astype(np.uint64) * _STEP), starts)
@@ -133,7 +133,7 @@ def _factor_blocks(batches: Batches) -> Batches:
             known, known_ids = known[:0], known_ids[:0]
         # Stable order: the first of equal windows belongs to the smallest id.
         every, every_ids = np.concatenate((known, hashes)), np.concatenate((known_ids, ids))
-        distinct, first, which = np.unique(every, return_index=True, return_inverse=True)
+        _, first, which = np.unique(every, return_index=True, return_inverse=True)
         repeated = every_ids[first][which[len(known) :]] < ids
         block = anchors[-1]
         last = np.zeros(len(every), bool)
