@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import fingerprints, jaccard_join, language, packing, quality, substrings, token_counts
+from deedflow.llm import decontamination, fingerprints, jaccard_join, language, packing, personal_data, quality, substrings, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,19 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     centroids = language.fit_centroids(documents.where(~language.held_out(F.col("doc_id"))))
     found = language.identify(documents, centroids)
     return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def find_leaked_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a checksum of the personal data in each document."""
+    found = personal_data.list_spans(_table(spark, folder, "documents"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FIXED_KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("fixed"), 256).alias("base_sha256"), joined("spans").alias("spans"))
