@@ -251,3 +251,12 @@ def similar_documents(documents: DataFrame, percent: int = LEAST_PERCENT) -> Dat
     return placed.join(lowest, "root", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id")
     )
+
+
+def keep_one_per_group(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
+    """The document with the smallest id of each group of near copies, with all its columns.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
+    copies = similar_documents(documents, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
+    return documents.join(copies, F.col("doc_id").cast("long") == F.col("copy_id"), "left_anti")

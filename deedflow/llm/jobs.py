@@ -8,12 +8,14 @@ the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import decontamination, fingerprints, jaccard_join, language, packing, personal_data, quality, substrings, token_counts
+from deedflow.llm import decontamination, fingerprints, jaccard_join, language, packing, personal_data, quality, substrings, token_counts, warc
+from deedflow.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +81,13 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FIXED_KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("fixed"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives of all pages hold once they are written and read again."""
+    prefix, path = "urn:page:", new_work_dir(spark, "archives")
+    warc.write_archives(warc.plan_records(_table(spark, folder, "pages"), prefix), path, dt.datetime.now(dt.timezone.utc))
+    page_id, refers_to = (F.substring_index(column, ":", -1).try_cast("long") for column in ("record_id", "refers_to"))
+    return warc.read_archives(spark, path).select(
+        page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
+    )
