@@ -26,7 +26,7 @@ from deedflow.llm.words import distinct, value_hashes
 TRAINING_DOCUMENTS = 8_000
 KEEP_FROM = 0.5
 BUCKETS = 1 << 18
-# A hashed feature counts once it occurs in this many training documents.
+# A hashed word counts once it occurs in this many training documents.
 LEAST_DOCUMENTS = 8
 PENALTY = 0.1
 STEP = 0.5
@@ -128,7 +128,9 @@ class Scorer:
     def train(cls, features: Features, target: np.ndarray, turns: int = 200) -> Scorer:
         """Fit to probabilities by gradient steps that shrink per weight as it moves."""
         size = BUCKETS + len(_EDGES) * len(STATISTICS)
-        kept = np.bincount(features.columns, minlength=size)[features.columns] >= LEAST_DOCUMENTS
+        known = np.bincount(features.columns, minlength=size) >= LEAST_DOCUMENTS
+        known[BUCKETS:] = True
+        kept = known[features.columns]
         rows, columns, values = (part[kept] for part in features)
         used, columns = np.unique(columns, return_inverse=True)
         weights, moved, bias = np.zeros(len(used)), np.full(len(used), 1e-6), 0.0
