@@ -6,9 +6,9 @@ propose pairs. To measure a pair, the global order is cut into fragments;
 the overlap is counted in each fragment on its own and summed per pair.
 
 Families of near copies would give a quadratic number of pairs. Hence each
-shingle first proposes only the pairs with its most typical document. What is
-linked by these pairs is one component, and only proposals that still cross
-components are measured after that, so no link between components is lost.
+document is first measured against the most typical one among those it meets.
+What these pairs link is one component. After that, all proposals that still
+cross components are measured, so no link between components is lost.
 Equal sets are one node throughout.
 """
 
@@ -26,7 +26,7 @@ from deedflow.llm.words import mix, shingle_set
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 # Shingles are counted in two to this power slots to order them by frequency.
-COUNT_BITS = 21
+COUNT_BITS = 23
 # Parts the global order is cut into when overlaps are counted.
 FRAGMENTS = 8
 # A shingle in more documents than this is dealt over several tasks.
@@ -48,48 +48,59 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
     """
     slots = 1 << COUNT_BITS
 
+    def pack(totals: np.ndarray) -> bytes:
+        """Counts in as few bytes each as the largest needs."""
+        return totals.astype(np.min_scalar_type(int(totals.max()))).tobytes()
+
+    def unpack(packed: bytes) -> np.ndarray:
+        return np.frombuffer(packed, f"u{len(packed) // _SLICE}").astype(np.int64)
+
     def count(batches: Batches) -> Batches:
-        totals = np.zeros(slots, np.int64)
+        totals = np.zeros(slots, np.int32)
         for batch in batches:
             for text in text_bytes(batch.column("text")):
                 np.add.at(totals, shingles(text) >> np.uint64(64 - COUNT_BITS), 1)
         if totals.any():
             parts = totals.reshape(-1, _SLICE)
-            yield record_batch(["slice", "counts"], [range(len(parts)), [p.tobytes() for p in parts]], [pa.int32(), pa.binary()])
+            yield record_batch(["slice", "counts"], [range(len(parts)), [pack(p) for p in parts]], [pa.int32(), pa.binary()])
 
     def add(batches: Batches) -> Batches:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield record_batch(["slice", "counts"], [list(totals), [t.tobytes() for t in totals.values()]], [pa.int32(), pa.binary()])
+            for part, counts in zip(*batch.columns, strict=True):
+                totals[part.as_py()] = totals.get(part.as_py(), 0) + unpack(counts.as_py())
+        yield record_batch(["slice", "counts"], [list(totals), [pack(t) for t in totals.values()]], [pa.int32(), pa.binary()])
 
     schema = "slice int, counts binary"
     summed = documents.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema)
     totals = np.zeros(slots, np.int64)
     for row in summed.toLocalIterator():
-        totals[row["slice"] * _SLICE :][:_SLICE] = np.frombuffer(row["counts"], np.int64)
+        totals[row["slice"] * _SLICE :][:_SLICE] = unpack(row["counts"])
     return totals
 
 
 class ShingleOrder:
     """The global order of shingles: by frequency class, then by hash.
 
-    Slots within twice the average count are one class, so chance does not
-    reorder ordinary shingles.
+    A slot's count above the average of all slots tells how frequent its
+    shingles are. Counts within four standard deviations of that average are
+    one class, so chance does not reorder ordinary shingles.
     """
 
     def __init__(self, counts: np.ndarray):
-        usual = max(1.0, 2 * counts.mean())
-        self.classes = np.ceil(4 * np.log2(np.maximum(1.0, counts / usual))).astype(np.uint8)
-        self.groups = np.maximum(1, counts // ROWS_PER_GROUP).astype(np.int32)
-        self.groups[self.classes == 0] = 1
+        usual = 4 * np.sqrt(max(0.25, counts.mean()))
+        excess = np.maximum(1.0, (counts - counts.mean()) / usual)
+        self.classes = np.ceil(4 * np.log2(excess)).astype(np.uint8)
+        # Task groups by class, so that each holds about ROWS_PER_GROUP documents.
+        self.class_groups = np.maximum(1, usual * 2.0 ** (np.arange(256) / 4) // ROWS_PER_GROUP).astype(np.int64)
+        self.class_groups[0] = 1
 
     def sort(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes in the global order, with each one's class and number of task groups."""
         slots = hashes >> np.uint64(64 - COUNT_BITS)
         order = np.lexsort((hashes, self.classes[slots]))
-        return hashes[order], self.classes[slots][order], self.groups[slots][order]
+        classes = self.classes[slots[order]]
+        return hashes[order], classes, self.class_groups[classes]
 
 
 def _identity(hashes: np.ndarray) -> np.uint64:
@@ -192,16 +203,45 @@ def _linked(documents: DataFrame, pairs: DataFrame, order: ShingleOrder, percent
     )
 
 
-def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Sets that meet in a shingle from where on they can still be alike enough."""
-    a, b = (side.select("shingle", *[F.col(c).alias(f"{n}_{c}") for c in side.columns if c != "shingle"]) for n, side in (("a", left), ("b", right)))
-    able = f"{100 + percent} * least(a_size - a_place, b_size - b_place) >= {percent} * (a_size + b_size)"
-    met = a.join(b, "shingle").where(f"a_root <> b_root and {able}")
-    ordered = [
-        F.when(F.col("a_set") < F.col("b_set"), F.col(f"{x}_{c}")).otherwise(F.col(f"{y}_{c}")).alias(name)
-        for name, x, y, c in (("a", "a", "b", "set"), ("b", "b", "a", "set"), ("a_size", "a", "b", "size"), ("b_size", "b", "a", "size"))
-    ]
-    return met.select(*ordered).distinct()
+def _promising(a_size: str, b_size: str, percent: int) -> str:
+    """Whether two sets can be alike enough when they share ``met`` opening shingles.
+
+    Every other shared shingle lies behind the opening of one of the sets.
+    """
+    behind = " , ".join(f"ceil({percent} * {size} / 100)" for size in (a_size, b_size))
+    return f"{100 + percent} * (met + greatest({behind}) - 1) >= {percent} * ({a_size} + {b_size})"
+
+
+def _able(a: str, b: str, percent: int) -> str:
+    """Whether two sets can be alike enough if a shingle is the first that they share."""
+    rest = f"least({a}_size - {a}_place, {b}_size - {b}_place)"
+    return f"{100 + percent} * {rest} >= {percent} * ({a}_size + {b}_size)"
+
+
+def _side(frame: DataFrame, name: str) -> DataFrame:
+    return frame.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in frame.columns if c != "shingle"])
+
+
+def _typical_pairs(meeting: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pair each set with the typical set that most of its opening shingles lead to."""
+    met = _side(hubs, "hub").join(_side(meeting, "own"), "shingle").where(f"hub_set <> own_set and {_able('hub', 'own', percent)}")
+    counted = met.groupBy("own_set", "own_size", "hub_set", "hub_size").agg(F.count("*").alias("met"))
+    best = F.max(F.struct("met", "hub_set", "hub_size")).alias("best")
+    return counted.groupBy("own_set", "own_size").agg(best).select(
+        F.col("own_set").alias("a"), F.col("best.hub_set").alias("b"), F.col("own_size").alias("a_size"), F.col("best.hub_size").alias("b_size")
+    )
+
+
+def _crossing_pairs(meeting: DataFrame, mains: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different components that can still be alike enough."""
+    others = _side(meeting.join(mains, "shingle").where("root <> main"), "a")
+    # Of two sets outside a shingle's main component, only one brings the pair.
+    once = "a_root <> b_root and (b_root = a_main or a_set < b_set)"
+    met = others.join(_side(meeting, "b"), "shingle").where(once)
+    ordered = F.when(F.col("a_set") < F.col("b_set"), F.struct(F.col("a_set").alias("a"), F.col("b_set").alias("b"), F.col("a_size"), F.col("b_size")))
+    ordered = ordered.otherwise(F.struct(F.col("b_set").alias("a"), F.col("a_set").alias("b"), F.col("b_size").alias("a_size"), F.col("a_size").alias("b_size")))
+    counted = met.select(ordered.alias("pair"), F.expr(_able("a", "b", percent)).alias("able")).groupBy("pair").agg(F.count("*").alias("met"), F.max("able").alias("able"))
+    return counted.where("able").select("pair.*", "met").where(_promising("a_size", "b_size", percent))
 
 
 def similar_sets(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -212,24 +252,23 @@ def similar_sets(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFram
         _openings(documents, order, percent)
         .withColumn("together", F.count("*").over(group))
         .where("together > 1 or group > 0")
-        .select("shingle", "set", "size", "plain", "place", F.col("set").alias("root")),
+        .select("shingle", "group", "set", "size", "plain", "place")
+        .distinct(),
         "openings",
-    )
+    ).drop("group")
     # The most typical set of a shingle has the fewest shingles of its own.
     typical = F.min(F.struct("plain", F.negative("size").alias("shorter"), "set", "place")).alias("hub")
     hubs = meeting.groupBy("shingle").agg(typical).select(
-        "shingle", F.col("hub.set").alias("set"), F.negative("hub.shorter").alias("size"), F.col("hub.place").alias("place"), F.col("hub.set").alias("root")
+        "shingle", F.col("hub.set").alias("set"), F.negative("hub.shorter").alias("size"), F.col("hub.place").alias("place")
     )
-    near = connected_components(_linked(documents, _pairs(hubs, meeting, percent), order, percent))
+    near = connected_components(_linked(documents, _typical_pairs(meeting, hubs, percent), order, percent))
 
     def rooted(frame: DataFrame) -> DataFrame:
-        known = frame.drop("root").join(near.withColumnRenamed("node", "set"), "set", "left")
-        return known.withColumn("root", F.coalesce("root", "set"))
+        return frame.join(near.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
 
-    met = stored(rooted(meeting), "openings")
+    met = stored(rooted(meeting.drop("plain")), "openings")
     mains = rooted(hubs).select("shingle", F.col("root").alias("main"))
-    others = met.join(mains, "shingle").where("root <> main").drop("main")
-    across = _linked(documents, _pairs(others, met, percent), order, percent)
+    across = _linked(documents, _crossing_pairs(met, mains, percent), order, percent)
     return connected_components(across.union(near.select("node", "root")))
 
 
