@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -25,7 +26,8 @@ from deedflow.llm.frames import Batches, record_batch
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
+ENCODED_TOGETHER = 4096
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -35,7 +37,7 @@ def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
 
 
 class WordIds(dict):
-    """Token ids by word, for tokenizers in which no token reaches across white space."""
+    """Token ids by word, as unsigned 32-bit numbers, for tokenizers in which no token reaches across white space."""
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -43,17 +45,19 @@ class WordIds(dict):
 
     def batch_ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; each distinct word of the batch is encoded once."""
-        words = pc.split_pattern_regex(texts, "[ \\n]+")
+        words = pc.ascii_split_whitespace(texts)
         coded = pc.dictionary_encode(words.flatten())
         distinct = coded.dictionary.to_pylist()
         if len(self) + len(distinct) > REMEMBERED:
             self.clear()
         new = [word for word in distinct if word not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, np.uint32)
+        for start in range(0, len(new), ENCODED_TOGETHER):
+            part = new[start : start + ENCODED_TOGETHER]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self[word] = array("I", found.ids).tobytes()
         parts = [self[word] for word in distinct]
-        starts = np.cumsum([0, *map(len, parts)])
-        flat = np.concatenate(parts) if parts else np.empty(0, np.uint32)
+        starts = np.cumsum([0, *map(len, parts)]) // 4
+        flat = np.frombuffer(b"".join(parts), np.uint32)
         ids = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(flat)).take(coded.indices)
         bounds, values = ids.offsets.to_numpy()[words.offsets.to_numpy()], ids.values.to_numpy()
         for start, end in zip(bounds, bounds[1:]):
