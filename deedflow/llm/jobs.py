@@ -79,7 +79,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FIXED_KINDS]
+    counts = [F.expr(f"cast(size(filter(fixed, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in personal_data.FIXED_KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("fixed"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 
