@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from deedflow.operators.normalize_sql import with_lines
+DISTINCT_LINES_SQL = "SELECT DISTINCT row_number, source_file, raw_line FROM raw_lines"
 
 RAW_LOAD_AUDIT_SQL = """
 WITH firsts AS (
@@ -29,9 +29,8 @@ SELECT raw_line, CAST(count(DISTINCT source_file) AS BIGINT) AS files,
 FROM d GROUP BY raw_line HAVING count(DISTINCT source_file) >= 2
 """
 
-FILE_QUALITY_REPORT_SQL = with_lines(
-    """
-    , loaded AS (
+FILE_QUALITY_REPORT_SQL = """
+    WITH loaded AS (
         SELECT source_file, CAST(count(*) AS BIGINT) AS raw_rows,
                min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
         FROM raw_lines GROUP BY source_file
@@ -48,11 +47,9 @@ FILE_QUALITY_REPORT_SQL = with_lines(
            c.quarantined, c.sales, c.held_back, l.first_ingested, l.last_ingested
     FROM loaded l JOIN lines c ON c.source_file = l.source_file
     """
-)
 
-LOAD_LAG_REPORT_SQL = with_lines(
-    """
-    , loads AS (
+LOAD_LAG_REPORT_SQL = """
+    WITH loads AS (
         SELECT source_file, min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
         FROM raw_lines GROUP BY source_file
     ), contracts AS (
@@ -66,4 +63,3 @@ LOAD_LAG_REPORT_SQL = with_lines(
            CAST(date_diff('day', c.newest_contract, CAST(l.first_ingested AS DATE)) AS INTEGER) AS lag_days
     FROM loads l LEFT JOIN contracts c ON c.source_file = l.source_file
     """
-)

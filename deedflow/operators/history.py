@@ -64,6 +64,5 @@ def weekly_headline_history(sales: DataFrame, from_date: dt.date, to_date: dt.da
     )
     every_monday = spark.range(1).select(F.explode(mondays).alias("as_of"))
     return every_monday.join(per_monday, "as_of", "left").select(
-        "as_of", F.coalesce("total_sales", F.lit(0)).cast("bigint").alias("total_sales"), "average_price",
-        "median_price",
+        "as_of", "total_sales", "average_price", "median_price"
     )

@@ -6,11 +6,8 @@ period is joined to every readable line dated on or before it.
 
 from __future__ import annotations
 
-from deedflow.operators.normalize_sql import with_lines
-
-WEEKLY_HEADLINE_HISTORY_SQL = with_lines(
-    """
-    , span AS (
+WEEKLY_HEADLINE_HISTORY_SQL = """
+    WITH span AS (
         SELECT CAST(min(ingested_at) AS DATE) AS lo, CAST(max(ingested_at) AS DATE) AS hi FROM raw_lines
     ), mondays AS (
         SELECT CAST(unnest(generate_series(lo + CAST((8 - isodow(lo)) % 7 AS INTEGER), hi, INTERVAL 7 DAY)) AS DATE)
@@ -28,10 +25,9 @@ WEEKLY_HEADLINE_HISTORY_SQL = with_lines(
           AND r.property_type IN ('House', 'Unit')
         GROUP BY m.as_of, r.contract_year, r.post_code, r.property_type
     )
-    SELECT m.as_of, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS total_sales,
+    SELECT m.as_of, CAST(sum(c.n) AS BIGINT) AS total_sales,
            CAST(sum(c.s) AS DOUBLE) / nullif(CAST(sum(c.n) AS DOUBLE), 0) AS average_price,
            quantile_cont(c.med, 0.5) AS median_price
     FROM mondays m LEFT JOIN cells c ON c.as_of = m.as_of
     GROUP BY m.as_of
     """
-)

@@ -6,8 +6,7 @@ list membership, a direct statement of the filter rule.
 
 from __future__ import annotations
 
-from deedflow.operators.normalize_sql import CLASSIFIED_LINES_CTES
-from deedflow.operators.rollups_sql import ROLLUP_CTES
+from deedflow.operators.rollups_sql import ROLLUP_CTES, SALES_CTES
 
 RESOLVED_CTE = r"""
 resolved AS (
@@ -67,7 +66,7 @@ req_headline AS (
 
 def _compose(select: str) -> str:
     return (
-        f"WITH {CLASSIFIED_LINES_CTES.strip()},\n{ROLLUP_CTES.strip()},\n{REQUEST_CTES.strip()}\n{select.strip()}\n"
+        f"WITH {SALES_CTES.strip()},\n{ROLLUP_CTES.strip()},\n{REQUEST_CTES.strip()}\n{select.strip()}\n"
     )
 
 

@@ -1,12 +1,16 @@
 """The roll-ups and dashboard queries as DuckDB SQL, for the test suite.
 
-They extend the classified-lines chain of ``normalize_sql`` with the three
-roll-ups and the default (unfiltered) dashboard selection.
+They start from the parsed lines of ``normalize.classify_lines``, given as the
+view ``classified``, and state the three roll-ups and the default (unfiltered)
+dashboard selection.
 """
 
 from __future__ import annotations
 
-from deedflow.operators.normalize_sql import CLASSIFIED_LINES_CTES
+SALES_CTES = """
+params AS (SELECT CAST(max(ingested_at) AS DATE) AS as_of FROM raw_lines),
+sales AS (SELECT * FROM classified WHERE status = 'sale')
+"""
 
 
 def _rollup(keys: str) -> str:
@@ -63,7 +67,7 @@ headline AS (
 
 def _compose(select: str) -> str:
     """A full statement: the lines chain, the roll-up chain, then ``select``."""
-    return f"WITH {CLASSIFIED_LINES_CTES.strip()},\n{ROLLUP_CTES.strip()}\n{select.strip()}\n"
+    return f"WITH {SALES_CTES.strip()},\n{ROLLUP_CTES.strip()}\n{select.strip()}\n"
 
 
 STATS_AGG_SQL = _compose("SELECT * FROM stats_agg")

@@ -431,7 +431,7 @@ def stream_normalize_sales_job(
     root = work_dir or new_work_dir(spark, "stream-sales")
     sales_sink = AppendTable(spark, f"{root}/sales", normalize.SALES_SCHEMA)
     quarantine_sink = AppendTable(spark, f"{root}/quarantine", stream_sales.STREAM_QUARANTINE_SCHEMA)
-    source = stream_sales.read_raw_stream(spark, tables_dir, glob="raw_lines.parquet")
+    source = stream_sales.read_raw_stream(spark, tables.table_path(tables_dir, "raw_lines"))
     query = stream_sales.stream_normalize_sales(source, sales_sink, quarantine_sink, f"{root}/checkpoint", day)
     query.awaitTermination()
     return sales_sink.read()
@@ -442,7 +442,7 @@ def stream_stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None, work_
     """Maintain the stats roll-up over the raw table read as a stream; returns the stored roll-up."""
     day = resolve_as_of(_raw(spark, tables_dir), as_of)
     store = TableStore(spark, work_dir or new_work_dir(spark, "stream-stats"))
-    source = stream_sales.read_raw_stream(spark, tables_dir, glob="raw_lines.parquet")
+    source = stream_sales.read_raw_stream(spark, tables.table_path(tables_dir, "raw_lines"))
     stream_sales.stream_stats_agg(source, store, f"{store.root}/checkpoint", day).awaitTermination()
     if not store.exists("stats_agg"):
         return rollups.stats_agg(spark.createDataFrame([], normalize.SALES_SCHEMA))
@@ -455,7 +455,7 @@ def stream_stage_metrics_job(
 ) -> DataFrame:
     """Stage metrics over the run log read as a stream; returns the stored per-stage counts."""
     store = TableStore(spark, work_dir or new_work_dir(spark, "stream-stages"))
-    source = stream_stages.read_event_stream(spark, tables_dir, glob="stage_events.parquet")
+    source = stream_stages.read_event_stream(spark, tables.table_path(tables_dir, "stage_events"))
     stream_stages.stream_stage_metrics(source, store, f"{store.root}/checkpoint", start, end).awaitTermination()
     if not store.exists("stage_metrics"):
         return monitoring.stage_metrics(spark.createDataFrame([], tables.STAGE_EVENT_SCHEMA))

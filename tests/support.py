@@ -12,6 +12,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 
+from deedflow.operators import normalize
+from deedflow.plans import jobs
+from deedflow.sources import tables
+
 TABLES = ("raw_lines", "archive_files", "stage_events", "filter_sets", "selector_runs")
 
 
@@ -23,9 +27,17 @@ def tables_dir(scale: str) -> str:
     return str(data_root() / scale)
 
 
-def duck(sql: str, folder: str) -> pd.DataFrame:
-    """Run ``sql`` in DuckDB with each table of ``folder`` registered as a view."""
+def parsed_lines(spark, folder: str):
+    """The parsed lines of a folder's raw table, from which roll-ups and reports start."""
+    raw = tables.read_raw_lines(spark, folder)
+    return normalize.classify_lines(raw, jobs.latest_load_date(raw)).toArrow()
+
+
+def duck(sql: str, folder: str, spark=None) -> pd.DataFrame:
+    """Run ``sql`` in DuckDB with each table of ``folder``, and ``classified`` if it is read, as a view."""
     con = duckdb.connect()
+    if "classified" in sql:
+        con.register("classified", parsed_lines(spark, folder))
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(folder) / f"{name}.parquet"

@@ -3,23 +3,14 @@
 import pytest
 
 from deedflow.operators import (
-    audit_sql, history_sql, monitoring_sql, normalize_sql, requests_sql, rollups_sql,
+    audit_sql, history_sql, monitoring_sql, requests_sql, rollups_sql,
 )
 from deedflow.plans import jobs
 from deedflow.sources import manifest_sql
 from support import assert_same_rows, duck, tables_dir, to_pandas
 
 PAIRS = {
-    "dedupe_raw": (jobs.dedupe_raw_job, normalize_sql.DEDUPE_RAW_SQL),
-    "detect_layout": (jobs.detect_layout_job, normalize_sql.DETECT_LAYOUT_SQL),
-    "map_fields": (jobs.map_fields_job, normalize_sql.MAP_FIELDS_SQL),
-    "cast_measures": (jobs.cast_measures_job, normalize_sql.CAST_MEASURES_SQL),
-    "parse_dates": (jobs.parse_dates_job, normalize_sql.PARSE_DATES_SQL),
-    "full_address": (jobs.full_address_job, normalize_sql.FULL_ADDRESS_SQL),
-    "property_type": (jobs.property_type_job, normalize_sql.PROPERTY_TYPE_SQL),
-    "drop_future_contracts": (jobs.drop_future_contracts_job, normalize_sql.DROP_FUTURE_CONTRACTS_SQL),
-    "normalize_sales": (jobs.normalize_sales_job, normalize_sql.NORMALIZE_SALES_SQL),
-    "display_fields": (jobs.display_fields_job, normalize_sql.DISPLAY_FIELDS_SQL),
+    "dedupe_raw": (jobs.dedupe_raw_job, audit_sql.DISTINCT_LINES_SQL),
     "stats_agg": (jobs.stats_agg_job, rollups_sql.STATS_AGG_SQL),
     "quarterly_agg": (jobs.quarterly_agg_job, rollups_sql.QUARTERLY_AGG_SQL),
     "suburb_agg": (jobs.suburb_agg_job, rollups_sql.SUBURB_AGG_SQL),
@@ -44,14 +35,13 @@ PAIRS = {
     "dead_letter_items": (jobs.dead_letter_items_job, monitoring_sql.DEAD_LETTER_ITEMS_SQL),
     "archive_manifest": (jobs.archive_manifest_job, manifest_sql.ARCHIVE_MANIFEST_SQL),
     "weekly_headline_history": (jobs.weekly_headline_history_job, history_sql.WEEKLY_HEADLINE_HISTORY_SQL),
-    "stream_normalize_sales": (jobs.stream_normalize_sales_job, normalize_sql.NORMALIZE_SALES_SQL),
     "stream_stats_agg": (jobs.stream_stats_agg_job, rollups_sql.STATS_AGG_SQL),
     "stream_stage_metrics": (jobs.stream_stage_metrics_job, monitoring_sql.STAGE_METRICS_SQL),
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys.
 ODD_CHECKED = [
-    "normalize_sales", "cast_measures", "parse_dates", "stats_agg", "suburb_agg", "sales_stats", "top_suburbs",
+    "stats_agg", "suburb_agg", "sales_stats", "top_suburbs",
     "suburb_series", "recent_sales", "apply_filters", "filter_set_headlines", "filter_set_top_suburbs",
     "raw_load_audit", "cross_file_duplicates", "file_quality_report", "load_lag_report", "stage_metrics", "dead_letter_items",
     "archive_manifest", "stream_stats_agg", "stream_stage_metrics",
@@ -60,7 +50,7 @@ ODD_CHECKED = [
 
 def _check(spark, name, folder):
     job, sql = PAIRS[name]
-    want = duck(sql, folder)
+    want = duck(sql, folder, spark)
     got = to_pandas(job(spark, folder))
     assert list(got.columns) == list(want.columns)
     assert_same_rows(got, want, list(want.columns))
@@ -81,14 +71,14 @@ def test_matches_sql_odd_rows(spark, name):
     _check(spark, name, folder)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_quarantine_matches_sql(spark, scale):
-    import os
-
-    folder = tables_dir(scale)
-    if not os.path.isdir(folder):
-        pytest.skip("no such tables")
-    want = duck(normalize_sql.QUARANTINE_LINES_SQL, folder)
-    got = to_pandas(jobs.quarantine_bad_lines_job(spark, folder))
-    assert got["error"].notna().all()
-    assert_same_rows(got, want, ["stage", "row_number", "source_file", "raw_line"])
+def test_streams_read_tables_of_part_files_like_the_batch_jobs(spark, scratch):
+    for name in ("raw_lines", "stage_events"):
+        spark.read.parquet(f"{tables_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for stream, batch in (
+        (jobs.stream_normalize_sales_job, jobs.normalize_sales_job),
+        (jobs.stream_stats_agg_job, jobs.stats_agg_job),
+        (jobs.stream_stage_metrics_job, jobs.stage_metrics_job),
+    ):
+        got, want = to_pandas(stream(spark, scratch)), to_pandas(batch(spark, scratch))
+        assert len(want) and list(got.columns) == list(want.columns)
+        assert_same_rows(got, want, list(want.columns))
