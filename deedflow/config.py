@@ -80,7 +80,5 @@ DEFAULT_MANIFEST_MODE = "last_week"
 MANIFEST_MODES = ("full", "last_week")
 DEFAULT_FEED_URL = "https://sales-feed.example/"
 
-# Archive walking limits: nesting depth and inflated bytes per member.
-MAX_ARCHIVE_DEPTH = 8
-MAX_MEMBER_BYTES = 4 * 1024 ** 3
+# Rows in one batch that the archive walker hands to Spark.
 LINE_BATCH_ROWS = 20_000

@@ -1,13 +1,11 @@
 """Headline figures as they stood on each Monday of a date range.
 
-A sale counts from the first Monday on or after its contract date. Cells
-of years before the range's first year are complete for every Monday, so
-they are aggregated once and repeated per Monday (a table bounded by the
-number of cells times the number of Mondays, whatever the data size).
-Sales of later years are first counted per (cell, first Monday, price),
-then repeated for each Monday from their first one, and their cells are
-aggregated per Monday. The per-Monday median of cell medians is taken over
-both parts. No join is needed: Mondays are generated with ``sequence``.
+A sale counts from the first Monday on or after its contract date. A
+roll-up cell holds the sales of one contract year, so it only changes up to
+the first Monday of the next year. Sales are counted per (cell, first
+Monday, price) and repeated for the Mondays up to that one only; the
+finished cell is then repeated for the Mondays that are left. No join is
+needed: Mondays are generated with ``sequence``.
 """
 
 from __future__ import annotations
@@ -44,25 +42,22 @@ def weekly_headline_history(sales: DataFrame, from_date: dt.date, to_date: dt.da
         & F.col("property_type").isin(list(config.PROPERTY_TYPES))
         & (F.col("contract_date") <= F.lit(to_date))
     )
-    mondays = F.sequence(F.lit(first), F.lit(to_date), F.expr("INTERVAL 7 DAYS"))
-    settled = sales.where(F.col("contract_year") < F.lit(first.year))
-    stable = rollups.exact_cell_measures(settled, KEYS).select(F.explode(mondays).alias("as_of"), *KEYS,
-                                                               *rollups.MEASURES)
-    recent = sales.where(F.col("contract_year") >= F.lit(first.year))
+    week = F.expr("INTERVAL 7 DAYS")
+    last = F.lit(to_date)
     starts = F.greatest(F.lit(first), F.next_day(F.date_sub("contract_date", 1), "Mon"))
-    counted = recent.groupBy(*KEYS, starts.alias("_from"), "purchase_price").agg(F.count(F.lit(1)).alias("_w"))
-    spread = counted.select(
-        F.explode(F.sequence("_from", F.lit(to_date), F.expr("INTERVAL 7 DAYS"))).alias("as_of"),
-        *KEYS, "purchase_price", "_w",
-    ).where(F.col("as_of") <= F.lit(to_date))
-    moving = rollups.exact_cell_measures(spread, ["as_of", *KEYS], weight="_w")
-    cells = stable.unionByName(moving.select("as_of", *KEYS, *rollups.MEASURES))
+    finished = F.next_day(F.make_date("contract_year", F.lit(12), F.lit(31)), "Mon")
+    counted = sales.groupBy(*KEYS, starts.alias("_from"), "purchase_price").agg(F.count(F.lit(1)).alias("_w"))
+    changing = F.sequence("_from", F.least(last, F.greatest("_from", finished)), week)
+    spread = counted.where(F.col("_from") <= last).select(F.explode(changing).alias("as_of"), *KEYS, "purchase_price", "_w")
+    measured = rollups.exact_cell_measures(spread, ["as_of", *KEYS], weight="_w")
+    standing = F.sequence("as_of", F.when(F.col("as_of") >= finished, last).otherwise(F.col("as_of")), week)
+    cells = measured.select(F.explode(standing).alias("as_of"), *KEYS, *rollups.MEASURES)
     per_monday = cells.groupBy("as_of").agg(
         F.sum("sales_count").cast("bigint").alias("total_sales"),
         F.try_divide(F.sum("price_sum").cast("double"), F.sum("sales_count").cast("double")).alias("average_price"),
         dashboard.median_of("median_price").alias("median_price"),
     )
-    every_monday = spark.range(1).select(F.explode(mondays).alias("as_of"))
+    every_monday = spark.range(1).select(F.explode(F.sequence(F.lit(first), last, week)).alias("as_of"))
     return every_monday.join(per_monday, "as_of", "left").select(
         "as_of", "total_sales", "average_price", "median_price"
     )

@@ -22,14 +22,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.functions import record
-
+from deedflow import config
 from deedflow.operators import audit, dashboard, history, monitoring, normalize, recent, requests, rollups
 from deedflow.operators.dashboard import FilterSet
-from deedflow.plans import ingest, marts, refresh
+from deedflow.plans import ingest, refresh
+from deedflow.plans.marts import latest_load_date, published_marts
 from deedflow.session import new_work_dir, tune_session
 from deedflow.sources import archives, manifest, tables
-from deedflow.sources.store import AppendTable, RawTable, TableStore
+from deedflow.sources.store import RawTable, TableStore
 from deedflow.streaming import sales as stream_sales
 from deedflow.streaming import stages as stream_stages
 
@@ -45,37 +45,28 @@ def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def latest_load_date(raw: DataFrame) -> dt.date:
-    """Date of the latest ingested_at in ``raw`` (today when it is empty)."""
-    latest = raw.agg(F.max("ingested_at")).first()[0]
-    return latest.date() if latest is not None else dt.date.today()
+def _as_date(value: dt.date | str | None) -> dt.date | None:
+    return value if value is None or isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
 def resolve_as_of(raw: DataFrame, as_of: dt.date | str | None) -> dt.date:
-    if as_of is None:
-        return latest_load_date(raw)
-    return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    return _as_date(as_of) or latest_load_date(raw)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_raw_lines(spark, tables_dir)
 
 
-def _marts(spark: SparkSession, tables_dir: str, as_of) -> marts.SalesMarts:
-    raw = _raw(spark, tables_dir)
-    return marts.SalesMarts(spark, raw, tables.table_path(tables_dir, "raw_lines"), resolve_as_of(raw, as_of))
-
-
-def _sales(spark: SparkSession, tables_dir: str, as_of, with_source_text: bool = False):
-    """The stored sales snapshot of the raw table at as_of (built on first use)."""
-    stored = _marts(spark, tables_dir, as_of)
-    return stored.sales(with_source_text), stored.as_of
+def _sales(spark: SparkSession, tables_dir: str, as_of, with_source_text: bool = False) -> DataFrame:
+    """The published sales snapshot."""
+    sales = refresh.read_snapshot(published_marts(spark, tables_dir, _as_date(as_of)))
+    return sales if with_source_text else sales.select(*normalize.SALES_COLUMNS)
 
 
-def _rollup(spark: SparkSession, tables_dir: str, as_of, name: str):
-    """A stored roll-up of the snapshot (built on first use)."""
-    stored = _marts(spark, tables_dir, as_of)
-    return stored.rollup(name), stored.as_of
+def _published(spark: SparkSession, tables_dir: str, as_of, name: str) -> tuple[DataFrame, dt.date]:
+    """A published table and the date it stands for."""
+    store = published_marts(spark, tables_dir, _as_date(as_of))
+    return store.read_published(name), store.published_as_of()
 
 
 # --- normalisation steps -------------------------------------------------
@@ -141,14 +132,13 @@ def normalize_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 
 @job
 def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    raw = _raw(spark, tables_dir)
-    return normalize.quarantine_bad_lines(raw, resolve_as_of(raw, as_of))
+    """The written quarantine table."""
+    return _published(spark, tables_dir, as_of, refresh.QUARANTINE)[0]
 
 
 @job
 def display_fields_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    sales, _ = _sales(spark, tables_dir, as_of, with_source_text=True)
-    return normalize.display_fields(sales)
+    return normalize.display_fields(_sales(spark, tables_dir, as_of, with_source_text=True))
 
 
 # --- roll-ups --------------------------------------------------------------
@@ -156,38 +146,38 @@ def display_fields_job(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 
 @job
 def stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return _rollup(spark, tables_dir, as_of, "stats_agg")[0]
+    return _published(spark, tables_dir, as_of, "stats_agg")[0]
 
 
 @job
 def quarterly_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return _rollup(spark, tables_dir, as_of, "quarterly_agg")[0]
+    return _published(spark, tables_dir, as_of, "quarterly_agg")[0]
 
 
 @job
 def suburb_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return _rollup(spark, tables_dir, as_of, "suburb_agg")[0]
+    return _published(spark, tables_dir, as_of, "suburb_agg")[0]
 
 
 @job
 def approx_stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return rollups.approx_stats_agg(_sales(spark, tables_dir, as_of)[0])
+    return rollups.approx_stats_agg(_sales(spark, tables_dir, as_of))
 
 
 @job
 def approx_quarterly_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return rollups.approx_quarterly_agg(_sales(spark, tables_dir, as_of)[0])
+    return rollups.approx_quarterly_agg(_sales(spark, tables_dir, as_of))
 
 
 @job
 def approx_suburb_agg_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return rollups.approx_suburb_agg(_sales(spark, tables_dir, as_of)[0])
+    return rollups.approx_suburb_agg(_sales(spark, tables_dir, as_of))
 
 
 @job
 def recent_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of, with_source_text=True)
-    return recent.recent_sales(sales, day).select(*recent.RECENT_COLUMNS)
+    """The written recent_sales table."""
+    return _published(spark, tables_dir, as_of, refresh.RECENT)[0].select(*recent.RECENT_COLUMNS)
 
 
 # --- dashboard ------------------------------------------------------------
@@ -195,7 +185,7 @@ def recent_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 @job
 def sales_stats_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "stats_agg")
+    cells, day = _published(spark, tables_dir, as_of, "stats_agg")
     return dashboard.sales_stats(cells, filters, day)
 
 
@@ -203,19 +193,19 @@ def sales_stats_job(spark: SparkSession, tables_dir: str, as_of=None, filters: F
 def format_headline_job(
     spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()
 ) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "stats_agg")
+    cells, day = _published(spark, tables_dir, as_of, "stats_agg")
     return dashboard.format_headline(cells, filters, day)
 
 
 @job
 def price_trends_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "quarterly_agg")
+    cells, day = _published(spark, tables_dir, as_of, "quarterly_agg")
     return dashboard.price_trends(cells, filters, day)
 
 
 @job
 def top_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    cells, day = _published(spark, tables_dir, as_of, "suburb_agg")
     return dashboard.top_suburbs(cells, filters, day)
 
 
@@ -223,19 +213,19 @@ def top_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None, filters: F
 def approx_top_suburbs_job(
     spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()
 ) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    cells, day = _published(spark, tables_dir, as_of, "suburb_agg")
     return dashboard.approx_top_suburbs(cells, filters, day)
 
 
 @job
 def suburb_stats_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    cells, day = _published(spark, tables_dir, as_of, "suburb_agg")
     return dashboard.suburb_stats(cells, filters, day)
 
 
 @job
 def suburb_series_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    cells, day = _published(spark, tables_dir, as_of, "suburb_agg")
     return dashboard.suburb_series(cells, filters, day)
 
 
@@ -254,7 +244,7 @@ def extract_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def number_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return archives.number_lines(archives.extract_members(tables.read_archive_files(spark, tables_dir)))
+    return archives.number_lines(tables.read_archive_files(spark, tables_dir))
 
 
 @job
@@ -277,7 +267,7 @@ def append_raw_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
     root = work_dir or new_work_dir(spark, "append")
     raw = RawTable(spark, f"{root}/raw")
     raw.attach(tables.table_path(tables_dir, "raw_lines"), load_id="initial")
-    batch = archives.number_lines(archives.extract_members(tables.read_archive_files(spark, tables_dir)))
+    batch = archives.number_lines(tables.read_archive_files(spark, tables_dir))
     ingest.append_raw(raw, batch)
     return raw.read()
 
@@ -308,29 +298,27 @@ def incremental_refresh_job(
 ) -> DataFrame:
     """Build the marts from the raw table, load the archives, then upsert the touched cells."""
     root = work_dir or new_work_dir(spark, "incremental")
-    raw_given = _raw(spark, tables_dir)
-    day = resolve_as_of(raw_given, as_of)
+    day = resolve_as_of(_raw(spark, tables_dir), as_of)
     store = TableStore(spark, f"{root}/marts")
-    raw = RawTable(spark, f"{root}/raw")
+    raw, quarantine, summary = ingest.load_tables(spark, root)
     raw.attach(tables.table_path(tables_dir, "raw_lines"), load_id="initial")
-    refresh.refresh_marts(spark, raw.read(), store, day)
-    _, quarantine, summary = ingest.load_tables(spark, root)
+    if not store.published_versions():
+        refresh.refresh_marts(spark, raw.read(), store, day)
     loaded = ingest.ingest_archives(tables.read_archive_files(spark, tables_dir), raw, quarantine, summary)
-    new_raw = raw.read().where(F.col("ingested_at") == record.timestamp_literal(loaded.load_time))
-    return refresh.incremental_refresh(store, new_raw, raw_given, day)["stats_agg"]
+    return refresh.incremental_refresh(store, loaded.lines, day)["stats_agg"]
 
 
 # --- every recorded request -----------------------------------------------
 
 
 def _requests_over(spark: SparkSession, tables_dir: str, as_of, *names: str):
-    stored = _marts(spark, tables_dir, as_of)
-    return [stored.rollup(n) for n in names], tables.read_filter_sets(spark, tables_dir), stored.as_of
+    store = published_marts(spark, tables_dir, _as_date(as_of))
+    return [store.read_published(n) for n in names], tables.read_filter_sets(spark, tables_dir), store.published_as_of()
 
 
 @job
 def apply_filters_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    day = resolve_as_of(_raw(spark, tables_dir), as_of)
+    day = _as_date(as_of) or published_marts(spark, tables_dir).published_as_of()
     return requests.apply_filters(tables.read_filter_sets(spark, tables_dir), day)
 
 
@@ -397,9 +385,14 @@ def dead_letter_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def archive_manifest_job(spark: SparkSession, tables_dir: str, base_url: str | None = None) -> DataFrame:
+def archive_manifest_job(
+    spark: SparkSession, tables_dir: str, base_url: str = config.DEFAULT_FEED_URL, work_dir: str | None = None
+) -> DataFrame:
+    """Plan the downloads of every run; runs with an unknown mode go to the rejected_runs table."""
     runs = tables.read_selector_runs(spark, tables_dir)
-    return manifest.archive_manifest(runs, base_url) if base_url else manifest.archive_manifest(runs)
+    store = TableStore(spark, work_dir or new_work_dir(spark, "manifest"))
+    store.write("rejected_runs", manifest.rejected_runs(runs))
+    return manifest.archive_manifest(runs, base_url)
 
 
 @job
@@ -411,14 +404,12 @@ def weekly_headline_history_job(spark: SparkSession, tables_dir: str, from_date=
         today = dt.date.today()
         from_date = from_date or (first.date() if first else today)
         to_date = to_date or (last.date() if last else today)
-    sales, _ = _sales(spark, tables_dir, _as_date(to_date))
+    # The latest published sales also answer for earlier dates.
+    latest = published_marts(spark, tables_dir).published_as_of()
+    sales = _sales(spark, tables_dir, None if _as_date(to_date) <= latest else to_date)
     return history.weekly_headline_history(sales, _as_date(from_date), _as_date(to_date))
 
 
-def _as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
-
-
 # --- streams ----------------------------------------------------------------
 
 
@@ -429,23 +420,21 @@ def stream_normalize_sales_job(
     """Normalise the raw table read as a stream; returns the sales sink once all input is consumed."""
     day = resolve_as_of(_raw(spark, tables_dir), as_of)
     root = work_dir or new_work_dir(spark, "stream-sales")
-    sales_sink = AppendTable(spark, f"{root}/sales", normalize.SALES_SCHEMA)
-    quarantine_sink = AppendTable(spark, f"{root}/quarantine", stream_sales.STREAM_QUARANTINE_SCHEMA)
+    dated, quarantine = stream_sales.sales_sinks(spark, root)
     source = stream_sales.read_raw_stream(spark, tables.table_path(tables_dir, "raw_lines"))
-    query = stream_sales.stream_normalize_sales(source, sales_sink, quarantine_sink, f"{root}/checkpoint", day)
-    query.awaitTermination()
-    return sales_sink.read()
+    stream_sales.stream_normalize_sales(source, dated, quarantine, f"{root}/checkpoint").awaitTermination()
+    return stream_sales.due_sales(dated, day)
 
 
 @job
 def stream_stats_agg_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
     """Maintain the stats roll-up over the raw table read as a stream; returns the stored roll-up."""
     day = resolve_as_of(_raw(spark, tables_dir), as_of)
-    store = TableStore(spark, work_dir or new_work_dir(spark, "stream-stats"))
+    root = work_dir or new_work_dir(spark, "stream-stats")
+    store = TableStore(spark, f"{root}/marts")
+    dated, quarantine = stream_sales.sales_sinks(spark, root)
     source = stream_sales.read_raw_stream(spark, tables.table_path(tables_dir, "raw_lines"))
-    stream_sales.stream_stats_agg(source, store, f"{store.root}/checkpoint", day).awaitTermination()
-    if not store.exists("stats_agg"):
-        return rollups.stats_agg(spark.createDataFrame([], normalize.SALES_SCHEMA))
+    stream_sales.stream_stats_agg(source, dated, quarantine, store, f"{root}/checkpoint", day).awaitTermination()
     return store.read("stats_agg")
 
 
@@ -478,8 +467,7 @@ def select_data_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def select_sale_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    members = archives.extract_members(tables.read_archive_files(spark, tables_dir))
-    return archives.select_sale_lines(archives.member_lines(members))
+    return archives.select_sale_lines(archives.member_lines(tables.read_archive_files(spark, tables_dir)))
 
 
 @job
@@ -492,25 +480,24 @@ def calendar_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def recent_sales_listing_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    sales, day = _sales(spark, tables_dir, as_of, with_source_text=True)
-    return recent.recent_sales_listing(recent.recent_sales(sales, day))
+    return recent.recent_sales_listing(_published(spark, tables_dir, as_of, refresh.RECENT)[0])
 
 
 @job
 def quarter_labels_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "quarterly_agg")
+    cells, day = _published(spark, tables_dir, as_of, "quarterly_agg")
     return dashboard.quarter_labels(dashboard.price_trends(cells, filters, day))
 
 
 @job
 def cap_prices_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    cells, day = _published(spark, tables_dir, as_of, "suburb_agg")
     return dashboard.cap_prices(dashboard.suburb_series(cells, filters, day))
 
 
 @job
 def rank_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
-    cells, day = _rollup(spark, tables_dir, as_of, "suburb_agg")
+    cells, day = _published(spark, tables_dir, as_of, "suburb_agg")
     return dashboard.rank_suburbs(dashboard.suburb_stats(cells, filters, day))
 
 

@@ -1,15 +1,10 @@
-"""Stored sales snapshot and roll-ups, shared by the dashboard jobs.
-
-Dashboard questions are answered from the snapshot and its roll-ups, not
-from the raw table. The stored tables are keyed by the Spark application,
-a fingerprint of the raw table's files (path, size, modification time) and
-the ``as_of`` date; within one application a job finds them when they
-exist and builds them once when they do not. Any change to the raw table's
-files gives a new fingerprint, so stale tables are never read, and a new
-application always builds its own. Tables are written with commit markers,
-so a job that stops half-way leaves nothing that a later job would read.
-For tables shared across applications, run ``refresh.refresh_marts`` into
-a ``TableStore`` and read from it.
+"""Published tables of a raw table, shared by the dashboard jobs of all applications.
+
+Dashboard questions are answered from the tables that a refresh published,
+not from raw lines. They lie in the shared checkpoint folder, under the raw
+table's path and state. The first job that needs them runs the refresh; later
+ones, also of other applications, only read. A changed raw table has another
+state, so old figures are never taken for new ones.
 """
 
 from __future__ import annotations
@@ -17,44 +12,31 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from deedflow.operators import normalize, rollups
 from deedflow.plans import refresh
 from deedflow.session import checkpoint_root
-from deedflow.sources.store import TableStore, _fs
-
-
-def file_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of every file under ``path``: name, size and modification time."""
-    fs, jpath = _fs(spark, path)
-    files = fs.listFiles(jpath, True)
-    entries = []
-    while files.hasNext():
-        status = files.next()
-        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:24]
-
-
-class SalesMarts:
-    """The snapshot and roll-ups of one raw table at one ``as_of``."""
-
-    def __init__(self, spark: SparkSession, raw: DataFrame, raw_path: str, as_of: dt.date, root: str | None = None):
-        self.spark = spark
-        self.raw = raw
-        self.as_of = as_of
-        app = spark.sparkContext.applicationId
-        key = f"{app}/{file_fingerprint(spark, raw_path)}-{as_of.isoformat()}"
-        self.store = TableStore(spark, f"{root or checkpoint_root(spark) + '/deedflow/marts'}/{key}")
-
-    def sales(self, with_source_text: bool = False) -> DataFrame:
-        if not self.store.exists(refresh.SNAPSHOT):
-            refresh.write_snapshot(self.store, normalize.normalize_sales(self.raw, self.as_of, with_source_text=True))
-        stored = refresh.read_snapshot(self.store)
-        return stored if with_source_text else stored.select(*normalize.SALES_COLUMNS)
-
-    def rollup(self, name: str) -> DataFrame:
-        if not self.store.exists(name):
-            build, _keys = rollups.ROLLUPS[name]
-            self.store.write(name, build(self.sales()))
-        return self.store.read(name)
+from deedflow.sources import tables
+from deedflow.sources.store import TableStore, table_state
+
+
+def latest_load_date(raw) -> dt.date:
+    """Date of the latest ingested_at in ``raw`` (today when it is empty)."""
+    latest = raw.agg(F.max("ingested_at")).first()[0]
+    return latest.date() if latest is not None else dt.date.today()
+
+
+def published_marts(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> TableStore:
+    """The published tables of the raw table in ``tables_dir``, refreshed first if there are none.
+
+    ``as_of`` defaults to the date of the latest load; the store knows the
+    date that its tables stand for (``published_as_of``).
+    """
+    path = tables.table_path(tables_dir, "raw_lines")
+    key = hashlib.sha256(f"{path}|{table_state(spark, path)}".encode()).hexdigest()[:24]
+    store = TableStore(spark, f"{checkpoint_root(spark)}/deedflow/marts/{key}/{as_of or 'latest'}")
+    if not store.published_versions():
+        raw = tables.read_raw_lines(spark, tables_dir)
+        refresh.refresh_marts(spark, raw, store, as_of or latest_load_date(raw))
+    return store

@@ -1,18 +1,16 @@
-"""Rebuilding the stored tables from the raw table.
-
-``refresh_marts`` classifies every distinct raw line once (persisted to
-executor disk), writes the sales snapshot and the quarantine from it, then
-builds the roll-ups and the recent-sales list from the stored snapshot,
-which cuts the lineage and lets each roll-up read only its columns; these
-four independent writes run as concurrent Spark jobs. Every
-table is written as a new version, so a refresh is idempotent and never
-fails because a table already exists; when all six are written, the refresh
-is published as one set of versions, and readers of published tables
-(``TableStore.read_published``) never mix two refreshes.
-
-``incremental_refresh`` updates the roll-ups for newly loaded lines. Medians
-do not merge, so a touched cell is recomputed from all of its sales; the
-snapshot is partitioned by contract year, so only the touched years are read.
+"""Rebuilding and updating the stored tables from raw lines.
+
+``refresh_marts`` reads every distinct raw line once and stores it with its
+fields and status (table ``lines``). The sales snapshot, the quarantine, the
+roll-ups and the recent-sales list are built from that table. When all are
+written they are published as one set, with the date they stand for; readers
+of published tables never see a mix of two refreshes or a half-done one.
+
+``incremental_refresh`` folds in newly loaded lines, and lines that were held
+back until their contract date. What is new is found by comparing with the
+stored lines, so repeating a load or resuming a stopped run changes nothing.
+Medians do not merge, so a touched cell is recomputed from all of its sales;
+the snapshot is split by contract year, so only touched years are read.
 """
 
 from __future__ import annotations
@@ -20,18 +18,21 @@ from __future__ import annotations
 import concurrent.futures
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators import normalize, recent, rollups
-from deedflow.sources.store import AppendTable, TableStore
+from deedflow.sources.store import TableStore
 
+LINES = "lines"
 SNAPSHOT = "sales"
 QUARANTINE = "quarantine"
 RECENT = "recent_sales"
 ROLLUP_TABLES = ("stats_agg", "quarterly_agg", "suburb_agg")
 SNAPSHOT_COLUMNS = (*normalize.SALES_COLUMNS, "area_text", "price_text")
+SNAPSHOT_SCHEMA = f"{normalize.SALES_SCHEMA}, area_text string, price_text string"
+# Readable lines are stored whatever their contract date; figures then take those that are due.
+LAST_DATE = dt.date(9999, 12, 31)
 
 
 def snapshot_layout() -> dict:
@@ -55,19 +56,9 @@ def _ordered(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("contract_year", F.col("contract_year").cast("int")).select(*SNAPSHOT_COLUMNS)
 
 
-def _added_sales(store: TableStore) -> AppendTable:
-    """Sales added incrementally on top of the current snapshot version."""
-    base = store.versions(SNAPSHOT)[-1]
-    return AppendTable(store.spark, f"{store.table_path(SNAPSHOT)}/added/{base}")
-
-
 def read_snapshot(store: TableStore) -> DataFrame:
-    """The current snapshot plus any sales added to it incrementally."""
-    base = _ordered(store.read(SNAPSHOT))
-    added = _added_sales(store)
-    if not added.committed():
-        return base
-    return base.unionByName(added.read().select(*base.columns))
+    """All published sales."""
+    return _ordered(store.read_published(SNAPSHOT, SNAPSHOT_SCHEMA))
 
 
 def key_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
@@ -85,6 +76,40 @@ class UnreadableLinesError(ValueError):
     """Raised by a refresh with on_error='fail' when some lines cannot be read."""
 
 
+def _store_version(store: TableStore, name: str, frame: DataFrame, **layout) -> str:
+    return store.write(name, frame, **layout).rpartition("/v=")[2]
+
+
+def _store_lines(store: TableStore, distinct_lines: DataFrame) -> str:
+    classified = normalize.classify_distinct(distinct_lines, LAST_DATE)
+    return _store_version(store, LINES, classified.select(*SNAPSHOT_COLUMNS, "raw_line", "status", "error"))
+
+
+def _due(lines: DataFrame, as_of: dt.date, after: dt.date | None = None) -> DataFrame:
+    """Sales with a contract date up to ``as_of`` (and later than ``after``)."""
+    sales = lines.where((F.col("status") == F.lit(normalize.SALE)) & (F.col("contract_date") <= F.lit(as_of)))
+    return sales.where(F.col("contract_date") > F.lit(after)) if after else sales
+
+
+def _write_all(store: TableStore, frames: dict[str, DataFrame]) -> dict[str, list[str]]:
+    """Write independent tables as concurrent Spark jobs; returns their new versions."""
+    with concurrent.futures.ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        written = {name: pool.submit(_store_version, store, name, frame) for name, frame in frames.items()}
+        return {name: [version.result()] for name, version in written.items()}
+
+
+def _build_from_lines(
+    store: TableStore, line_versions: list[str], quarantine_versions: list[str], as_of: dt.date
+) -> None:
+    """Build and publish every table from the stored lines."""
+    lines = store.read_versions(LINES, line_versions)
+    snapshot = _store_version(store, SNAPSHOT, _due(lines, as_of).select(*SNAPSHOT_COLUMNS), **snapshot_layout())
+    sales = _ordered(store.read_versions(SNAPSHOT, [snapshot], SNAPSHOT_SCHEMA))
+    frames = {name: rollups.ROLLUPS[name][0](sales) for name in ROLLUP_TABLES}
+    built = _write_all(store, frames | {RECENT: recent.recent_sales(sales, as_of)})
+    store.publish({LINES: line_versions, QUARANTINE: quarantine_versions, SNAPSHOT: [snapshot], **built}, as_of)
+
+
 def refresh_marts(
     spark: SparkSession, raw: DataFrame, store: TableStore, as_of: dt.date, on_error: str = "quarantine"
 ) -> DataFrame:
@@ -96,71 +121,60 @@ def refresh_marts(
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    classified = normalize.classify_lines(raw, as_of).persist(StorageLevel.DISK_ONLY)
-    try:
-        store.write(QUARANTINE, normalize.quarantine_from_classified(classified))
-        if on_error == "fail" and not store.read(QUARANTINE).isEmpty():
-            raise UnreadableLinesError(f"unreadable lines found; see {store.current_path(QUARANTINE)}")
-        write_snapshot(store, normalize.sales_from_classified(classified, with_source_text=True))
-    finally:
-        classified.unpersist()
-    sales = read_snapshot(store)
-    builds = {name: rollups.ROLLUPS[name][0](sales) for name in ROLLUP_TABLES}
-    builds[RECENT] = recent.recent_sales(sales, as_of)
-    with concurrent.futures.ThreadPoolExecutor(max_workers=len(builds)) as pool:
-        for done in [pool.submit(store.write, name, frame) for name, frame in builds.items()]:
-            done.result()
-    written = (SNAPSHOT, *ROLLUP_TABLES, RECENT, QUARANTINE)
-    store.publish(written)
-    counts = [(name, store.read_published(name).count()) for name in written]
+    lines = _store_lines(store, normalize.dedupe_raw(raw))
+    bad = _store_version(store, QUARANTINE, normalize.quarantine_from_classified(store.read_versions(LINES, [lines])))
+    if on_error == "fail" and not store.read_versions(QUARANTINE, [bad]).isEmpty():
+        raise UnreadableLinesError(f"unreadable lines found; see {store.table_path(QUARANTINE)}/v={bad}")
+    _build_from_lines(store, [lines], [bad], as_of)
+    counts = [(SNAPSHOT, read_snapshot(store).count())]
+    counts += [(name, store.read_published(name).count()) for name in (*ROLLUP_TABLES, RECENT, QUARANTINE)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _cells(sales: DataFrame, keys) -> DataFrame:
-    return _with_quarter(sales, keys).select(*keys).distinct()
-
-
-def incremental_refresh(
-    store: TableStore, new_raw: DataFrame, known_raw: DataFrame, as_of: dt.date
-) -> dict[str, DataFrame]:
-    """Fold newly loaded raw lines into the stored snapshot and roll-ups.
+def incremental_refresh(store: TableStore, new_raw: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
+    """Bring the published tables to ``as_of`` with newly loaded raw lines.
 
-    ``known_raw`` holds the raw lines the stored tables already reflect; new
-    lines found there (a replayed load) change nothing. Only the known lines
-    of the source files in ``new_raw`` are compared.
-    Each roll-up cell holding a new sale is replaced by its value over all
-    of the cell's sales; other cells keep their stored rows; new cells are
-    inserted. The new sales are appended beside the snapshot, not rewritten
-    into it. Returns the new version of each roll-up.
+    Lines that are stored already change nothing; only stored lines of the
+    source files in ``new_raw`` are compared. Each roll-up cell with a new
+    sale is replaced by its value over all of the cell's sales; other cells
+    keep their rows. An ``as_of`` before the published one rebuilds all
+    tables from the stored lines. Returns the published roll-ups.
     """
-    snapshot = read_snapshot(store)
+    published, before = store.published_versions(), store.published_as_of()
+    stored_lines = store.read_published(LINES)
     new_lines = normalize.dedupe_raw(new_raw)
-    files = new_lines.select("source_file").distinct()
-    known = normalize.dedupe_raw(known_raw.join(files, "source_file", "left_semi"))
-    unseen = new_lines.join(known, list(normalize.LINE_KEY), "left_anti")
-    fresh = normalize.normalize_sales(
-        unseen.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz")), as_of, with_source_text=True
-    ).persist(StorageLevel.DISK_ONLY)
-    try:
-        years = sorted(r[0] for r in fresh.select("contract_year").distinct().collect())
-        if years:
-            combined = snapshot.where(F.col("contract_year").isin(years)).unionByName(
-                fresh.select(*snapshot.columns)
-            )
-            results = {}
-            for name in ROLLUP_TABLES:
-                build, keys = rollups.ROLLUPS[name]
-                touched = _cells(fresh, keys)
-                recomputed = build(key_join(_with_quarter(combined, keys), touched, keys, "left_semi"))
-                kept = key_join(store.read(name), touched, keys, "left_anti")
-                results[name] = kept.unionByName(recomputed)
-            for name, frame in results.items():
-                store.write(name, frame)
-            _added_sales(store).append(fresh.select(*snapshot.columns))
-            store.publish([n for n in (SNAPSHOT, *ROLLUP_TABLES, RECENT, QUARANTINE) if store.exists(n)])
-    finally:
-        fresh.unpersist()
-    return {name: store.read(name) for name in ROLLUP_TABLES}
+    known = stored_lines.select(*normalize.LINE_KEY).join(new_lines.select("source_file").distinct(), "source_file", "left_semi")
+    added_version = _store_lines(store, new_lines.join(known, list(normalize.LINE_KEY), "left_anti"))
+    added = store.read_versions(LINES, [added_version])
+    line_versions, quarantine_versions = published[LINES], published[QUARANTINE]
+    if not added.isEmpty():
+        line_versions = [*line_versions, added_version]
+        bad = _store_version(store, QUARANTINE, normalize.quarantine_from_classified(added))
+        quarantine_versions = [*quarantine_versions, bad]
+    if as_of < before:
+        _build_from_lines(store, line_versions, quarantine_versions, as_of)
+        return {name: store.read_published(name) for name in ROLLUP_TABLES}
+
+    fresh = _due(added, as_of).unionByName(_due(stored_lines, as_of, after=before)).select(*SNAPSHOT_COLUMNS)
+    fresh_version = _store_version(store, SNAPSHOT, fresh, **snapshot_layout())
+    fresh = _ordered(store.read_versions(SNAPSHOT, [fresh_version], SNAPSHOT_SCHEMA))
+    years = [row[0] for row in fresh.select("contract_year").distinct().collect()]
+    versions = published | {LINES: line_versions, QUARANTINE: quarantine_versions}
+    frames = {}
+    if years:
+        versions[SNAPSHOT] = [*published[SNAPSHOT], fresh_version]
+        sales = _ordered(store.read_versions(SNAPSHOT, versions[SNAPSHOT], SNAPSHOT_SCHEMA))
+        touched_years = sales.where(F.col("contract_year").isin(years))
+        for name in ROLLUP_TABLES:
+            build, keys = rollups.ROLLUPS[name]
+            touched = _with_quarter(fresh, keys).select(*keys).distinct()
+            recomputed = build(key_join(_with_quarter(touched_years, keys), touched, keys, "left_semi"))
+            frames[name] = key_join(store.read_published(name), touched, keys, "left_anti").unionByName(recomputed)
+    if years or as_of > before:
+        sales = _ordered(store.read_versions(SNAPSHOT, versions[SNAPSHOT], SNAPSHOT_SCHEMA))
+        versions |= _write_all(store, frames | {RECENT: recent.recent_sales(sales, as_of)})
+    store.publish(versions, as_of)
+    return {name: store.read_published(name) for name in ROLLUP_TABLES}
 
 
 def _with_quarter(sales: DataFrame, keys) -> DataFrame:

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.session import new_work_dir
+
 RAW_SCHEMA = "row_number int, raw_line string, source_file string, ingested_at timestamp_ntz"
 
 
@@ -64,15 +66,32 @@ def list_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getLen() for status in fs.listStatus(jpath)}
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """Modification time, bytes and number of files of the table at ``path``."""
+    fs, jpath = _fs(spark, path)
+    content = fs.getContentSummary(jpath)
+    return f"{fs.getFileStatus(jpath).getModificationTime()}-{content.getLength()}-{content.getFileCount()}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
 
 
-def new_version_id() -> str:
-    """A version name that sorts by creation time and is unique."""
-    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+STAMP = "%Y%m%dT%H%M%S%f"
+
+
+def new_version_id(at: dt.datetime | None = None) -> str:
+    """A unique version name that sorts by its time (UTC, by default now)."""
+    at = at or dt.datetime.now(dt.timezone.utc)
+    return f"{at.strftime(STAMP)}-{uuid.uuid4().hex[:8]}"
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` once to the shared work folder and read it back from there."""
+    path = new_work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 class TableStore:
@@ -128,30 +147,42 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 
-    def publish(self, names: Sequence[str]) -> str:
-        """Record the current version of each of ``names`` as one published set.
+    def publish(self, tables: dict[str, list[str]], as_of: dt.date) -> None:
+        """Record the versions that make up each table at ``as_of`` as one published set.
 
-        Readers of published tables (``read_published``) then see all of them
-        at the versions of the same refresh, never a mix of two refreshes.
+        Readers of published tables then see all of them as the same refresh
+        left them, never a mix of two refreshes.
         """
-        versions = {name: self.versions(name)[-1] for name in names}
-        release = new_version_id()
-        body = json.dumps({"release": release, "tables": versions}, sort_keys=True)
-        write_text(self.spark, f"{self.root}/_releases/{release}.json", body)
-        return release
+        body = json.dumps({"as_of": as_of.isoformat(), "tables": tables}, sort_keys=True)
+        write_text(self.spark, f"{self.root}/_releases/{new_version_id()}.json", body)
 
-    def published_versions(self) -> dict[str, str]:
+    def _release(self) -> dict:
         releases = [n for n in list_names(self.spark, f"{self.root}/_releases") if n.endswith(".json")]
-        if not releases:
-            return {}
-        return json.loads(read_text(self.spark, f"{self.root}/_releases/{releases[-1]}"))["tables"]
-
-    def read_published(self, name: str) -> DataFrame:
-        """``name`` at the version of the latest published refresh."""
+        return json.loads(read_text(self.spark, f"{self.root}/_releases/{releases[-1]}")) if releases else {}
+
+    def published_versions(self) -> dict[str, list[str]]:
+        """The versions that make up each published table (empty before the first refresh)."""
+        return self._release().get("tables", {})
+
+    def published_as_of(self) -> dt.date | None:
+        """The date whose figures are published."""
+        release = self._release()
+        return dt.date.fromisoformat(release["as_of"]) if release else None
+
+    def read_versions(self, name: str, versions: Sequence[str], schema: str | None = None) -> DataFrame:
+        """The rows of several versions of ``name`` together."""
+        root = self.table_path(name)
+        reader = self.spark.read.option("basePath", root)
+        if schema:
+            reader = reader.schema(schema)
+        return reader.parquet(*[f"{root}/v={v}" for v in versions]).drop("v")
+
+    def read_published(self, name: str, schema: str | None = None) -> DataFrame:
+        """``name`` as the latest published refresh left it."""
         versions = self.published_versions()
         if name not in versions:
             raise FileNotFoundError(f"table {name!r} is not in a published refresh under {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(name)}/v={versions[name]}")
+        return self.read_versions(name, versions[name], schema)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -177,7 +208,7 @@ class AppendTable:
     """An append-only table made of committed loads.
 
     Each load writes its rows to a new folder ``load=<load id>__<attempt>``
-    and then commits by creating the marker ``_loads/<load id>__<attempt>``.
+    (an attempt is named by the load's time) and then commits by creating the marker ``_loads/<load id>__<attempt>``.
     Readers see committed loads only. A load id that is already committed
     is skipped, so replaying a load (a retried stream batch, a re-sent
     file) adds nothing, and nothing is ever deleted. An existing Parquet
@@ -205,22 +236,22 @@ class AppendTable:
             loads[load_id] = target or f"{self.root}/load={marker}"
         return loads
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> str:
-        """Append ``rows`` as one load and return its id (no-op if already committed)."""
+    def append(self, rows: DataFrame, load_id: str | None = None, at: dt.datetime | None = None) -> str:
+        """Append ``rows`` as one load at a time and return its id (no-op if already committed)."""
         load_id = load_id or new_version_id()
         if load_id in self.committed():
             return load_id
-        marker = f"{load_id}__{uuid.uuid4().hex[:8]}"
+        marker = f"{load_id}__{new_version_id(at)}"
         selected = rows.select(*self.columns) if self.columns else rows
         selected.write.mode("errorifexists").parquet(f"{self.root}/load={marker}")
         touch(self.spark, f"{self.root}/_loads/{marker}")
         return load_id
 
-    def attach(self, path: str, load_id: str | None = None) -> str:
+    def attach(self, path: str, load_id: str | None = None, at: dt.datetime | None = None) -> str:
         """Commit an existing Parquet table at ``path`` as one load, without copying it."""
         load_id = load_id or new_version_id()
         if load_id not in self.committed():
-            write_text(self.spark, f"{self.root}/_loads/{load_id}__attached", path)
+            write_text(self.spark, f"{self.root}/_loads/{load_id}__{new_version_id(at)}", path)
         return load_id
 
     def read(self) -> DataFrame:
@@ -241,5 +272,13 @@ class RawTable(AppendTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, RAW_SCHEMA)
 
+    def attach(self, path: str, load_id: str | None = None, at: dt.datetime | None = None) -> str:
+        """As for any table; the load's time is that of the latest row at ``path``."""
+        if load_id in self.committed():
+            return load_id
+        return super().attach(path, load_id, at or self.spark.read.parquet(path).agg(F.max("ingested_at")).first()[0])
+
     def latest_ingested_at(self) -> dt.datetime | None:
-        return self.read().agg(F.max("ingested_at")).first()[0]
+        """The time of the latest load, taken from the names of the commit markers."""
+        stamps = [marker.rpartition("__")[2].split("-")[0] for marker in list_names(self.spark, f"{self.root}/_loads")]
+        return max((dt.datetime.strptime(stamp, STAMP) for stamp in stamps), default=None)

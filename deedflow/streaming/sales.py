@@ -7,10 +7,11 @@ long lines. Backfills may arrive years late, so there is no watermark: the
 state holds one small key per distinct line, in the checkpointed state
 store, and a restart resumes from the checkpoint.
 
-Sinks are written once per micro-batch under a load id derived from the
-batch id, so a batch replayed after a failure finds its load committed and
-adds nothing: the output is exactly-once although ``foreachBatch`` is
-at-least-once.
+Every readable line is stored whatever its contract date, and ``due_sales``
+gives those due at a date; a line that had to wait is thus never lost. Each
+micro-batch is written under a load id of the query's own id and the batch
+number, so a batch replayed after a failure adds nothing: the output is
+exactly-once although ``foreachBatch`` is at-least-once.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators import normalize, rollups
-from deedflow.plans.refresh import key_join
+from deedflow.plans.refresh import LAST_DATE, key_join
 from deedflow.sources.store import RAW_SCHEMA, AppendTable, TableStore
+from deedflow.streaming.batches import batch_load_id
 
 STREAM_QUARANTINE_SCHEMA = "stage string, row_number int, source_file string, raw_line string, error string"
 
@@ -44,64 +46,76 @@ def distinct_line_stream(raw: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["source_file", "row_number", "_line_digest"]).drop("_line_digest")
 
 
-def _batch_load_id(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+def sales_sinks(spark: SparkSession, root: str) -> tuple[AppendTable, AppendTable]:
+    """The tables of readable dated lines and of quarantined lines under ``root``."""
+    return (
+        AppendTable(spark, f"{root}/dated_sales", normalize.SALES_SCHEMA),
+        AppendTable(spark, f"{root}/quarantine", STREAM_QUARANTINE_SCHEMA),
+    )
 
 
-def stream_normalize_sales(
-    raw: DataFrame,
-    sales_sink: AppendTable,
-    quarantine_sink: AppendTable,
-    checkpoint: str,
-    as_of: dt.date,
-    available_now: bool = True,
-):
-    """Normalise newly seen lines into the sales and quarantine sinks; returns the query."""
+def due_sales(dated: AppendTable, as_of: dt.date) -> DataFrame:
+    """The sales with a contract date on or before ``as_of``."""
+    return dated.read().where(F.col("contract_date") <= F.lit(as_of))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = normalize.classify_distinct(batch, as_of)
-        load_id = _batch_load_id(batch_id)
-        sales_sink.append(normalize.sales_from_classified(classified), load_id)
-        quarantine_sink.append(normalize.quarantine_from_classified(classified), load_id)
 
+def _store_batch(batch: DataFrame, batch_id: int, dated: AppendTable, quarantine: AppendTable) -> str:
+    """Write the lines of one micro-batch to both sinks; returns the load id."""
+    load_id = batch_load_id(batch, batch_id)
+    lines = batch.persist()
+    try:
+        classified = normalize.classify_distinct(lines, LAST_DATE)
+        dated.append(normalize.sales_from_classified(classified), load_id)
+        quarantine.append(normalize.quarantine_from_classified(classified), load_id)
+    finally:
+        lines.unpersist()
+    return load_id
+
+
+def _start(raw: DataFrame, write_batch, checkpoint: str, available_now: bool):
     writer = distinct_line_stream(raw).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def stream_normalize_sales(
+    raw: DataFrame, dated: AppendTable, quarantine: AppendTable, checkpoint: str, available_now: bool = True
+):
+    """Normalise newly seen lines into the two sinks; returns the query."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _store_batch(batch, batch_id, dated, quarantine)
+
+    return _start(raw, write_batch, checkpoint, available_now)
+
+
 def stream_stats_agg(
     raw: DataFrame,
+    dated: AppendTable,
+    quarantine: AppendTable,
     store: TableStore,
     checkpoint: str,
     as_of: dt.date,
     table: str = "stats_agg",
     available_now: bool = True,
 ):
-    """Keep ``table`` in ``store`` equal to the stats roll-up of all lines seen so far.
+    """Keep ``table`` in ``store`` equal to the stats roll-up at ``as_of`` of all lines seen so far.
 
-    The streaming aggregation keeps each cell's count, sum and exact median
-    state (the median state holds the cell's distinct prices with their
-    counts); each micro-batch emits only the cells it changed, which are
-    upserted into a new version of the stored table.
+    A start builds the roll-up once from the stored sales, which brings in
+    those that became due since the last run. Each micro-batch then adds its
+    sales and recomputes the cells they fall in from all sales of the cell.
     """
     keys = list(rollups.STATS_KEYS)
-    sales = normalize.sales_from_classified(normalize.classify_distinct(distinct_line_stream(raw), as_of))
-    cells = sales.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("sales_count"),
-        F.sum("purchase_price").cast("decimal(28,2)").alias("price_sum"),
-        F.median(F.col("purchase_price").cast("double")).cast("double").alias("median_price"),
-    )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if store.exists(table):
-            kept = key_join(store.read(table), changed, keys, "left_anti")
-            merged = kept.unionByName(changed)
-        else:
-            merged = changed
-        store.write(table, merged.select(*keys, *rollups.MEASURES))
-
-    writer = (
-        cells.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    store.write(table, rollups.stats_agg(due_sales(dated, as_of)))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        load_id = _store_batch(batch, batch_id, dated, quarantine)
+        added = batch.sparkSession.read.schema(normalize.SALES_SCHEMA).parquet(dated.committed()[load_id])
+        touched = added.where(F.col("contract_date") <= F.lit(as_of)).select(*keys).distinct()
+        years = [row[0] for row in touched.select("contract_year").distinct().collect()]
+        if years:
+            sales = due_sales(dated, as_of).where(F.col("contract_year").isin(years))
+            recomputed = rollups.stats_agg(key_join(sales, touched, keys, "left_semi"))
+            store.write(table, key_join(store.read(table), touched, keys, "left_anti").unionByName(recomputed))
+
+    return _start(raw, update, checkpoint, available_now)

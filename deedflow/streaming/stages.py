@@ -45,11 +45,14 @@ def stream_stage_metrics(
     counts = selected.groupBy("stage").agg(*monitoring.metric_columns())
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if store.exists(table):
-            merged = key_join(store.read(table), changed, ["stage"], "left_anti").unionByName(changed)
-        else:
+        changed = changed.persist()
+        try:
             merged = changed
-        store.write(table, merged.select("stage", *monitoring.METRIC_COLUMNS))
+            if store.exists(table):
+                merged = key_join(store.read(table), changed, ["stage"], "left_anti").unionByName(changed)
+            store.write(table, merged.select("stage", *monitoring.METRIC_COLUMNS))
+        finally:
+            changed.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

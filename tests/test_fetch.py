@@ -1,0 +1,19 @@
+"""Downloads are stored under their path, and missing files are reported."""
+
+from deedflow.sources import archives, fetch
+
+
+def test_downloads_are_stored_once_and_read_back(spark, scratch):
+    # Made-up feed content; one planned file is missing.
+    with open(f"{scratch}/a.zip", "wb") as handle:
+        handle.write(b"archive bytes")
+    plan = spark.createDataFrame(
+        [("weekly", "a.zip", f"file://{scratch}/a.zip")] * 2 + [("weekly", "b.zip", f"file://{scratch}/b.zip")],
+        "kind string, file_name string, url string",
+    )
+    rows = {r.storage_key: r for r in fetch.fetch_archives(plan, f"file:{scratch}/store").collect()}
+    assert {key: (r.status, r.length) for key, r in rows.items()} == {
+        "weekly/a.zip": ("ok", 13), "weekly/b.zip": ("not_found", None),
+    }
+    (kept,) = archives.read_archives(spark, f"{scratch}/store").collect()
+    assert bytes(kept.content) == b"archive bytes" and kept.path.endswith("/store/weekly/a.zip")

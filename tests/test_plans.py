@@ -4,6 +4,7 @@ import datetime as dt
 
 from deedflow.operators import dashboard, normalize, rollups
 from deedflow.operators.dashboard import FilterSet
+from deedflow.plans import jobs, marts
 from deedflow.sources import tables
 from support import tables_dir
 
@@ -36,3 +37,13 @@ def test_filters_reach_the_parquet_scan(spark, scratch):
     stored = spark.read.parquet(path)
     plan = _plan(dashboard.apply_filter(stored, FilterSet.of(years=[2020], property_types=["Unit"]), AS_OF))
     assert "PushedFilters" in plan and "contract_year" in plan
+
+
+def test_published_figures_are_read_without_raw_lines(spark):
+    folder = tables_dir("sf0.001")
+    jobs.price_trends_job(spark, folder)
+    releases = marts.published_marts(spark, folder).published_versions()
+    trends = jobs.price_trends_job(spark, folder)
+    assert not any("raw_lines" in path for path in trends.inputFiles())
+    assert marts.published_marts(spark, folder).published_versions() == releases
+    assert spark.sparkContext.applicationId not in "".join(trends.inputFiles())

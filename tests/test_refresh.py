@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from deedflow.operators import normalize, rollups
@@ -34,31 +35,59 @@ def test_refresh_twice_gives_identical_tables(spark, scratch):
 def test_snapshot_is_partitioned_by_year_and_pruned(spark, scratch):
     raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
     store = TableStore(spark, f"file:{scratch}/marts")
-    refresh.write_snapshot(store, normalize.normalize_sales(raw, dt.date(2026, 6, 1), with_source_text=True))
+    written = refresh.write_snapshot(store, normalize.normalize_sales(raw, dt.date(2026, 6, 1), with_source_text=True))
     plan = store.read("sales").where(F.col("contract_year") == 2020)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "contract_year" in plan
-    assert refresh.read_snapshot(store).columns == list(refresh.SNAPSHOT_COLUMNS)
+    assert written.columns == list(refresh.SNAPSHOT_COLUMNS)
+
+
+TABLES = ("sales", "stats_agg", "quarterly_agg", "suburb_agg", "recent_sales", "quarantine")
+
+
+def _published(store):
+    return {name: _rows(store.read_published(name)) for name in TABLES}
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, scratch):
+    """New lines, a repeat, a later date and an earlier date each give the tables of a full rebuild."""
     raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
-    as_of = dt.date(2026, 6, 1)
     old = raw.where(F.col("ingested_at") < F.lit(dt.datetime(2025, 9, 1)))
     new = raw.where(F.col("ingested_at") >= F.lit(dt.datetime(2025, 9, 1)))
     store = TableStore(spark, f"file:{scratch}/marts")
-    refresh.refresh_marts(spark, old, store, as_of)
-    updated = refresh.incremental_refresh(store, new, old, as_of)
-    sales = normalize.normalize_sales(raw, as_of)
-    for name, (build, _keys) in rollups.ROLLUPS.items():
-        assert _rows(updated[name]) == _rows(build(sales)), name
-    again = refresh.incremental_refresh(store, new, raw, as_of)
-    for name in rollups.ROLLUPS:
-        assert _rows(again[name]) == _rows(updated[name])
+    early, late = dt.date(2020, 3, 1), dt.date(2026, 6, 1)
+
+    def rebuilt(as_of):
+        full = TableStore(spark, f"file:{scratch}/full-{as_of}")
+        refresh.refresh_marts(spark, raw, full, as_of)
+        return _published(full)
+
+    refresh.refresh_marts(spark, old, store, early)
+    refresh.incremental_refresh(store, new, early)
+    want = rebuilt(early)
+    assert _published(store) == want
+    refresh.incremental_refresh(store, new, early)
+    assert _published(store) == want
+    refresh.incremental_refresh(store, new, late)
+    assert _published(store) == rebuilt(late)
+    refresh.incremental_refresh(store, new, early)
+    assert _published(store) == want
+
+
+def test_a_stopped_incremental_refresh_can_be_repeated(spark, scratch, monkeypatch):
+    raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
+    old, day = raw.where(F.col("ingested_at") < F.lit(dt.datetime(2025, 9, 1))), dt.date(2026, 6, 1)
+    store = TableStore(spark, f"file:{scratch}/marts")
+    refresh.refresh_marts(spark, old, store, day)
+    before = store.published_versions()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(refresh.recent, "recent_sales", lambda *args: (_ for _ in ()).throw(OSError("stopped")))
+        refresh.incremental_refresh(store, raw, day)
+    assert store.published_versions() == before
+    refresh.incremental_refresh(store, raw, day)
+    assert _rows(store.read_published("stats_agg")) == _rows(rollups.stats_agg(normalize.normalize_sales(raw, day)))
 
 
 def test_refresh_can_stop_on_unreadable_lines(spark, scratch):
-    import pytest
-
     raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
     store = TableStore(spark, f"file:{scratch}/marts")
     with pytest.raises(refresh.UnreadableLinesError):
@@ -71,7 +100,7 @@ def test_readers_of_published_tables_see_one_refresh(spark, scratch):
     store = TableStore(spark, f"file:{scratch}/marts")
     refresh.refresh_marts(spark, raw, store, dt.date(2026, 6, 1))
     published = store.published_versions()
-    assert set(published) == {"sales", "stats_agg", "quarterly_agg", "suburb_agg", "recent_sales", "quarantine"}
+    assert set(published) == {*TABLES, "lines"}
     later = raw.where(F.col("ingested_at") < F.lit(dt.datetime(2025, 9, 1)))
     store.write("stats_agg", rollups.stats_agg(normalize.normalize_sales(later, dt.date(2026, 6, 1))))
     assert store.published_versions() == published

@@ -1,12 +1,16 @@
 """Streams over raw lines and the run log: restarts and repeats give the batch result."""
 
 import datetime as dt
+import os
+import zipfile
 
 from pyspark.sql import functions as F
 
 from deedflow.operators import monitoring, normalize, rollups
+from deedflow.plans import ingest
 from deedflow.sources import tables
-from deedflow.sources.store import AppendTable, TableStore
+from deedflow.sources.store import TableStore
+from deedflow.streaming import archives as stream_archives
 from deedflow.streaming import sales as stream_sales
 from deedflow.streaming import stages as stream_stages
 from support import tables_dir
@@ -30,40 +34,52 @@ def test_sales_stream_with_restart_equals_batch(spark, scratch):
     raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
     source = f"file:{scratch}/source"
     _split_into_files(raw.where(F.col("ingested_at") < "2025-10-01"), f"{source}/early", 3)
-    sink = AppendTable(spark, f"file:{scratch}/sales", normalize.SALES_SCHEMA)
-    quarantine = AppendTable(spark, f"file:{scratch}/quarantine", stream_sales.STREAM_QUARANTINE_SCHEMA)
-    checkpoint = f"file:{scratch}/checkpoint"
+    dated, quarantine = stream_sales.sales_sinks(spark, f"file:{scratch}/tables")
 
     def run():
         stream = stream_sales.read_raw_stream(spark, source, max_files_per_trigger=1)
-        stream_sales.stream_normalize_sales(stream, sink, quarantine, checkpoint, AS_OF).awaitTermination()
+        stream_sales.stream_normalize_sales(stream, dated, quarantine, f"file:{scratch}/checkpoint").awaitTermination()
 
     run()
     _split_into_files(raw.where(F.col("ingested_at") >= "2025-10-01"), f"{source}/late", 2)
     run()
     run()
-    assert _rows(sink.read()) == _rows(normalize.normalize_sales(raw, AS_OF))
+    for day in (dt.date(2020, 1, 1), AS_OF):
+        assert _rows(stream_sales.due_sales(dated, day)) == _rows(normalize.normalize_sales(raw, day))
     want_q = normalize.quarantine_bad_lines(raw, AS_OF).select("row_number", "source_file", "raw_line")
     assert _rows(quarantine.read().select("row_number", "source_file", "raw_line")) == _rows(want_q)
 
 
-def test_stats_stream_with_restart_equals_batch(spark, scratch):
+def test_stats_stream_restarted_at_a_later_date_equals_batch(spark, scratch):
     raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
     source = f"file:{scratch}/source"
     _split_into_files(raw.where(F.col("ingested_at") < "2025-10-01"), f"{source}/early", 2)
     store = TableStore(spark, f"file:{scratch}/marts")
-    checkpoint = f"file:{scratch}/checkpoint"
+    sinks = stream_sales.sales_sinks(spark, f"file:{scratch}/tables")
 
-    def run():
+    def run(as_of):
         stream = stream_sales.read_raw_stream(spark, source, max_files_per_trigger=1)
-        stream_sales.stream_stats_agg(stream, store, checkpoint, AS_OF).awaitTermination()
+        stream_sales.stream_stats_agg(stream, *sinks, store, f"file:{scratch}/checkpoint", as_of).awaitTermination()
 
-    run()
+    run(dt.date(2020, 1, 1))
     _split_into_files(raw.where(F.col("ingested_at") >= "2025-10-01"), f"{source}/late", 2)
-    run()
+    run(AS_OF)
     assert _rows(store.read("stats_agg")) == _rows(rollups.stats_agg(normalize.normalize_sales(raw, AS_OF)))
 
 
+def test_two_landing_folders_load_into_one_raw_table(spark, scratch):
+    """Each folder has its own stream, whose batches are numbered from 0."""
+    loaded = ingest.load_tables(spark, f"file:{scratch}/lake")
+    for folder in ("north", "south"):
+        os.makedirs(f"{scratch}/{folder}")
+        with zipfile.ZipFile(f"{scratch}/{folder}/a.zip", "w") as archive:
+            archive.writestr("a.dat", f"B;{folder}")  # made-up sale line
+        for _restart in range(2):
+            source = stream_archives.read_archive_stream(spark, f"{scratch}/{folder}")
+            stream_archives.ingest_archive_stream(source, *loaded, f"file:{scratch}/{folder}-checkpoint").awaitTermination()
+    assert sorted(r.raw_line for r in loaded[0].read().collect()) == ["B;north", "B;south"]
+
+
 def test_stage_stream_counts_each_event_once_across_restarts(spark, scratch):
     events = tables.read_stage_events(spark, tables_dir("sf0.001"))
     source = f"file:{scratch}/events"
