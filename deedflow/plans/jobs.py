@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow import config
-from deedflow.operators import audit, dashboard, history, monitoring, normalize, recent, requests, rollups
+from deedflow.operators import analysis, audit, coverage, dashboard, history, monitoring, normalize, recent, requests, rollups
 from deedflow.operators.dashboard import FilterSet
 from deedflow.plans import ingest, refresh
 from deedflow.plans.marts import latest_load_date, published_marts
@@ -505,3 +505,40 @@ def rank_suburbs_job(spark: SparkSession, tables_dir: str, as_of=None, filters:
 def load_lag_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: first load time against its newest readable contract date."""
     return audit.load_lag_report(_raw(spark, tables_dir))
+
+
+# --- analyses over all sales ------------------------------------------------
+
+
+@job
+def suburb_year_growth_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return analysis.suburb_year_growth(_sales(spark, tables_dir, as_of))
+
+
+@job
+def postcode_price_bands_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return analysis.postcode_price_bands(_sales(spark, tables_dir, as_of))
+
+
+@job
+def property_resales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return analysis.property_resales(_sales(spark, tables_dir, as_of))
+
+
+@job
+def unique_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Store each sale once, as a new version of the unique_sales table beside the published ones."""
+    store = published_marts(spark, tables_dir, _as_date(as_of))
+    store.write("unique_sales", analysis.unique_sales(refresh.read_snapshot(store)))
+    return store.read("unique_sales")
+
+
+@job
+def archive_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every known archive: planned, downloaded, stored and loaded."""
+    return coverage.archive_coverage(
+        manifest.archive_manifest(tables.read_selector_runs(spark, tables_dir)),
+        tables.read_stage_events(spark, tables_dir),
+        tables.read_archive_files(spark, tables_dir),
+        _raw(spark, tables_dir),
+    )
