@@ -17,7 +17,7 @@ from deedflow.llm.frames import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop badly formed and abusive documents."""
-    return quality.keep_good_documents(docs)
+    return quality.keep_good_documents(docs, labels=quality.read_labels(spark, f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document and whether it is worth keeping."""
-    return quality.score_documents(_table(spark, folder, "documents"))
+    return quality.score_documents(_table(spark, folder, "documents"), labels=quality.read_labels(spark, f"{folder}/labels.parquet"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:

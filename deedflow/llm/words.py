@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,16 +84,30 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return slices[0] if len(slices) == 1 else np.concatenate(slices)
 
 
-def value_hashes(values: pa.StringArray) -> np.ndarray:
-    """The hash of each string of an array; a word has the same hash as in ``word_hashes``."""
+def _value_slices(values: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The strings in slices: the place of the first one, their bytes, and where each starts and the last ends."""
     offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset :][: len(values) + 1].astype(np.int64)
-    data, found, first = np.frombuffer(values.buffers()[2] or b"", np.uint8), [np.empty(0, np.uint64)], 0
+    data, first = np.frombuffer(values.buffers()[2] or b"", np.uint8), 0
     while first < len(values):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
         bounds = offsets[first : last + 1]
-        found.append(_hash_ranges(data[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0], bounds[1:] - bounds[0]))
+        yield first, data[bounds[0] : bounds[-1]], bounds - bounds[0]
         first = last
-    return np.concatenate(found)
+
+
+def value_hashes(values: pa.StringArray) -> np.ndarray:
+    """The hash of each string of an array; a word has the same hash as in ``word_hashes``."""
+    found = [_hash_ranges(data, bounds[:-1], bounds[1:]) for _, data, bounds in _value_slices(values)]
+    return np.concatenate([np.empty(0, np.uint64), *found])
+
+
+def character_runs(values: pa.StringArray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every run of ``size`` characters inside a string, in slices: the string's place and the run's hash."""
+    for first, data, bounds in _value_slices(values):
+        starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), data.size)
+        owner = np.searchsorted(bounds, starts[:-1], "right") - 1
+        inside = np.flatnonzero(owner[: max(0, len(starts) - size)] == owner[size - 1 :])
+        yield first + owner[inside], _hash_ranges(data, starts[inside], starts[inside + size])
 
 
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

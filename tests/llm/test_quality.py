@@ -54,3 +54,21 @@ def test_odd_rows_keep_their_columns_and_empty_tables_work(spark):
     assert quality.keep_good_documents(frame).schema == frame.schema
     assert quality.keep_good_documents(frame).count() == sum(r.keep for r in rows)
     assert quality.score_documents(frame.limit(0)).collect() == []
+
+
+def test_abuse_is_learnt_from_labels_in_any_language(spark):
+    """Invented prose with an invented insulting stem, always with another ending, made up for the test."""
+    chance = random.Random(4)
+    syllables = ("schö", "ver", "keit", "lich", "ung", "zu", "pfa", "ber")
+
+    def text(toxic):
+        words = ["der", "die", "und", *("".join(chance.choices(syllables, k=3)) for _ in range(60))]
+        return " ".join(words + ["drömel" + "".join(chance.choices(syllables, k=2)) for _ in range(2 * toxic)])
+
+    toxic = [i % 4 == 0 for i in range(1200)]
+    frame = documents(spark, [text(t) for t in toxic])
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic[:600])] + [(700, None)], "doc_id long, toxic int")
+    kept = {r.doc_id for r in quality.score_documents(frame, labels=labels).collect() if r.keep}
+    unseen = range(600, 1200)
+    assert np.mean([(i in kept) != toxic[i] for i in unseen]) > 0.97
+    assert quality.keep_good_documents(frame, labels=labels).count() == len(kept)
