@@ -25,6 +25,8 @@ WINDOW_WORDS = 8
 LEAST_WINDOWS = 6
 # Words of a window that must not be placeholders.
 LEAST_PLAIN = 5
+# Items of so many words, too short for a window, are found by their exact words.
+SHORT_ITEMS = range(5, WINDOW_WORDS)
 
 # Units of measure, currency signs and their usual spellings.
 UNITS = frozenset(
@@ -49,7 +51,7 @@ def templates(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     codes, owner = coded.indices.to_numpy()[real], owner[real]
 
     words = coded.dictionary
-    bare = pc.utf8_trim(words, characters=string.punctuation.replace("$", "").replace("%", ""))
+    bare = pc.utf8_trim(pc.utf8_trim_whitespace(words), characters=string.punctuation.replace("$", "").replace("%", ""))
     plain = pc.utf8_lower(bare)
     own = value_hashes(plain)
 
@@ -64,30 +66,58 @@ def templates(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return template, own_words, owner
 
 
+def _windows(own: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``size`` words, and whether it lies in one text."""
+    hashes = window_hashes(own, size)
+    return hashes, owner[: len(hashes)] == owner[size - 1 :]
+
+
 def template_windows(table: DataFrame, identity: str, wanted: HashFilter | None = None) -> DataFrame:
-    """Every run of template words: ``id``, ``row``, ``template``, ``start`` and the ``places``' own words.
+    """Runs of template words: ``id``, ``row``, ``template``, ``start`` and the ``places``' own words.
 
-    With ``wanted``, only runs whose hash passes the filter.
+    Without ``wanted``, the runs that benchmark items are known by. An item's
+    first word may stand within a sentence elsewhere and look like a name
+    there, so its first run comes in both forms. With ``wanted``, every run
+    whose hash passes the filter.
     """
     shared = table.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             template, own, owner = templates(batch.column("text"))
-            hashes = window_hashes(template, WINDOW_WORDS)
-            plain = np.concatenate(([0], np.cumsum(template > 3)))
-            count = len(hashes)
-            usable = owner[:count] == owner[WINDOW_WORDS - 1 :][:count] if count else np.empty(0, bool)
-            usable = usable & (plain[WINDOW_WORDS:][:count] - plain[:count] >= LEAST_PLAIN)
-            if shared.value is not None:
-                usable &= shared.value.passes(hashes)
+            hashes, usable = _windows(template, owner, WINDOW_WORDS)
+            if shared.value is None:
+                plain = np.concatenate(([0], np.cumsum(template > 3)))
+                usable = usable & (plain[WINDOW_WORDS:][: len(hashes)] - plain[: len(hashes)] >= LEAST_PLAIN)
+            else:
+                usable = usable & shared.value.passes(hashes)
             at = np.flatnonzero(usable)
-            first = np.searchsorted(owner, owner[at])
-            places = [own[i : i + WINDOW_WORDS][template[i : i + WINDOW_WORDS] <= 3] for i in at]
+            found = [(at, hashes[at], [own[i : i + WINDOW_WORDS][template[i : i + WINDOW_WORDS] <= 3] for i in at])]
+            if shared.value is None:
+                opening = at[(np.searchsorted(owner, owner[at]) == at) & (template[at] > 3)]
+                named = template.copy()
+                named[opening] = _PLACES["name"]
+                places = [own[i : i + WINDOW_WORDS][named[i : i + WINDOW_WORDS] <= 3] for i in opening]
+                found.append((opening, window_hashes(named, WINDOW_WORDS)[opening], places))
+            lengths = np.bincount(owner, minlength=batch.num_rows)
+            # Words of punctuation alone have the hash 0 and say nothing.
+            telling = np.bincount(owner, own != 0, batch.num_rows) >= SHORT_ITEMS[0]
+            for size in SHORT_ITEMS:
+                hashes, usable = _windows(own, owner, size)
+                usable = usable & ((np.where(telling, lengths, 0) == size)[owner[: len(hashes)]] if shared.value is None else shared.value.passes(hashes))
+                at = np.flatnonzero(usable)
+                found.append((at, hashes[at], [own[:0]] * len(at)))
+            at, hashes = (np.concatenate(part) for part in list(zip(*found, strict=True))[:2])
             rows = pa.array(owner[at])
             yield record_batch(
                 ["id", "row", "template", "start", "places"],
-                [batch.column("id").take(rows), batch.column("row").take(rows), pa.array(hashes[at].view(np.int64)), pa.array(at - first), long_lists(places)],
+                [
+                    batch.column("id").take(rows),
+                    batch.column("row").take(rows),
+                    pa.array(hashes.view(np.int64)),
+                    pa.array(at - np.searchsorted(owner, owner[at])),
+                    long_lists([place for _, _, places in found for place in places]),
+                ],
                 [None] * 5,
             )
 
@@ -100,14 +130,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: ``doc_id``, ``item_id`` and ``windows``.
 
     ``windows`` is the largest number of matching runs in one place. Items
-    with equal texts are reported under their smallest id. Items shorter than
-    a window, or made of placeholders mostly, are too vague to find. NULL
+    with equal texts are reported under their smallest id. Items of five to
+    seven words are found by their exact words. Shorter ones, and longer ones
+    made of placeholders mostly, are too vague to find. NULL
     texts match nothing; a document without an id is reported with a NULL
     ``doc_id``; other columns are ignored.
     """
     items = benchmark.groupBy(F.col("text").cast("string").alias("text")).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
     asked = template_windows(items, "item_id")
-    needed = F.least(F.count("*"), F.lit(LEAST_WINDOWS)).alias("needed")
+    needed = F.least(F.count_distinct("start"), F.lit(LEAST_WINDOWS)).alias("needed")
     sizes = asked.groupBy(F.col("row").alias("item_row")).agg(needed)
     asked = asked.select(F.col("id").alias("item_id"), F.col("row").alias("item_row"), "template", F.col("start").alias("item_start"), F.col("places").alias("item_places"))
     held = template_windows(documents, "doc_id", HashFilter.of(asked, "template"))

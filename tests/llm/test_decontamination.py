@@ -33,3 +33,16 @@ def test_odd_rows_and_empty_tables(spark):
     assert {r.doc_id for r in find_leaks(frame, benchmark).collect()} == {7}
     assert find_leaks(frame.limit(0), benchmark).collect() == []
     assert drop_leaks(frame, benchmark.limit(0)).count() == frame.count()
+
+
+def test_short_questions_are_found_within_a_sentence(spark):
+    chance = random.Random(5)
+    items = ["Which " + sentence(chance, size - 1, 10**6) for size in (5, 6, 7, 8, 10, 13, 14)]
+    pads = [sentence(chance, 20, 10**6) for _ in items]
+    texts = [f"{pad} {item} {pad}" for pad, item in zip(pads, items, strict=True)]
+    texts += [f"{pad}. {item}" for pad, item in zip(pads, items, strict=True)]
+    # All but the last word.
+    texts += [f"{pad} {item.rsplit(' ', 1)[0]} {pad}" for pad, item in zip(pads[:6], items[:6], strict=True)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % len(items)) for i in range(2 * len(items))]
