@@ -14,7 +14,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.frames import Batches, HashFilter, long_lists, record_batch
@@ -66,6 +66,11 @@ def templates(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return template, own_words, owner
 
 
+def _row_hash(identity: str) -> Column:
+    """Tells rows apart by id and text, also those without an id."""
+    return F.xxhash64(F.col(identity).cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def _windows(own: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every run of ``size`` words, and whether it lies in one text."""
     hashes = window_hashes(own, size)
@@ -122,20 +127,12 @@ def template_windows(table: DataFrame, identity: str, wanted: HashFilter | None
             )
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    chosen = table.select(F.col(identity).cast("long").alias("id"), F.xxhash64(F.col(identity).cast("long"), text).alias("row"), text.alias("text"))
+    chosen = table.select(F.col(identity).cast("long").alias("id"), _row_hash(identity).alias("row"), text.alias("text"))
     return chosen.mapInArrow(cut, "id long, row long, template long, start long, places array<long>")
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of a document and a benchmark item it holds: ``doc_id``, ``item_id`` and ``windows``.
-
-    ``windows`` is the largest number of matching runs in one place. Items
-    with equal texts are reported under their smallest id. Items of five to
-    seven words are found by their exact words. Shorter ones, and longer ones
-    made of placeholders mostly, are too vague to find. NULL
-    texts match nothing; a document without an id is reported with a NULL
-    ``doc_id``; other columns are ignored.
-    """
+def _matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Every place where a document holds a benchmark item: ``doc_id``, ``row``, ``item_id`` and ``windows``."""
     items = benchmark.groupBy(F.col("text").cast("string").alias("text")).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
     asked = template_windows(items, "item_id")
     needed = F.least(F.count_distinct("start"), F.lit(LEAST_WINDOWS)).alias("needed")
@@ -150,12 +147,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where("size(pairs) = size(array_distinct(pairs.places)) and size(pairs) = size(array_distinct(pairs.item_places))")
         .join(sizes, "item_row")
         .where("windows >= needed")
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("windows").alias("windows"))
+        .select("doc_id", "row", "item_id", "windows")
     )
 
 
+def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of a document and a benchmark item it holds: ``doc_id``, ``item_id`` and ``windows``.
+
+    ``windows`` is the largest number of matching runs in one place. Items
+    with equal texts are reported under their smallest id. Items of five to
+    seven words are found by their exact words. Shorter ones, and longer ones
+    made of placeholders mostly, are too vague to find. NULL
+    texts match nothing; a document without an id is reported with a NULL
+    ``doc_id``; other columns are ignored.
+    """
+    return _matches(documents, benchmark).groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"))
+
+
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of documents that hold no benchmark item, with all their columns."""
-    leaks = find_leaks(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return documents.join(leaks, F.col("doc_id").cast("long") == F.col("leaked_id"), "left_anti")
+    leaks = _matches(documents, benchmark).select(F.col("row").alias("leaked_row")).distinct()
+    return documents.join(leaks, _row_hash("doc_id") == F.col("leaked_row"), "left_anti")

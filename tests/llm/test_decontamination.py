@@ -46,3 +46,9 @@ def test_short_questions_are_found_within_a_sentence(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = find_leaks(documents(spark, texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % len(items)) for i in range(2 * len(items))]
+
+
+def test_leaks_are_dropped_without_an_id(spark):
+    frame = documents(spark, [QUESTION, "Nothing of the kind", QUESTION, None], [None, None, 3, None])
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    assert sorted(str(r.text) for r in drop_leaks(frame, benchmark).collect()) == ["None", "Nothing of the kind"]
