@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import decontamination, fingerprints, jaccard_join, language, packing, personal_data, quality, substrings, token_counts, warc
+from deedflow.llm import decontamination, fingerprints, jaccard_join, language, packing, personal_data, quality, sharding, substrings, token_counts, warc
 from deedflow.session import new_work_dir
 
 
@@ -91,3 +91,9 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
     )
+
+
+def place_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, and its place there; shards hold nearly equal bytes."""
+    placed = sharding.place_records(_table(spark, folder, "documents"))
+    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})

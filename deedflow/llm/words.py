@@ -84,7 +84,7 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return slices[0] if len(slices) == 1 else np.concatenate(slices)
 
 
-def _value_slices(values: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def value_slices(values: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The strings in slices: the place of the first one, their bytes, and where each starts and the last ends."""
     offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset :][: len(values) + 1].astype(np.int64)
     data, first = np.frombuffer(values.buffers()[2] or b"", np.uint8), 0
@@ -97,13 +97,13 @@ def _value_slices(values: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.
 
 def value_hashes(values: pa.StringArray) -> np.ndarray:
     """The hash of each string of an array; a word has the same hash as in ``word_hashes``."""
-    found = [_hash_ranges(data, bounds[:-1], bounds[1:]) for _, data, bounds in _value_slices(values)]
+    found = [_hash_ranges(data, bounds[:-1], bounds[1:]) for _, data, bounds in value_slices(values)]
     return np.concatenate([np.empty(0, np.uint64), *found])
 
 
 def character_runs(values: pa.StringArray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every run of ``size`` characters inside a string, in slices: the string's place and the run's hash."""
-    for first, data, bounds in _value_slices(values):
+    for first, data, bounds in value_slices(values):
         starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), data.size)
         owner = np.searchsorted(bounds, starts[:-1], "right") - 1
         inside = np.flatnonzero(owner[: max(0, len(starts) - size)] == owner[size - 1 :])
