@@ -51,7 +51,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of every document as unpadded training sequences."""
     sequences = packing.cut_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    return packing.ids_checksum(sequences).select(*columns)
+    return sequences.select(*columns)
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import functools
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +27,10 @@ from deedflow.llm.frames import Batches, record_batch
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 ENCODED_TOGETHER = 4096
+# Bytes of text that a task cuts at a time, if more than one text fits.
+CUT_TOGETHER = 1 << 22
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -64,6 +67,13 @@ class WordIds(dict):
             yield values[start:end]
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``CUT_TOGETHER`` bytes of text."""
+    filled = np.cumsum(pc.binary_length(batch.column("text")).to_numpy()) // CUT_TOGETHER
+    bounds = [0, *np.flatnonzero(np.diff(filled)) + 1, len(batch)]
+    return (batch.slice(start, end - start) for start, end in zip(bounds, bounds[1:]))
+
+
 @functools.lru_cache(maxsize=1)
 def load_words(vocabulary: str) -> WordIds:
     """A worker process loads a vocabulary once and keeps what it has encoded."""
@@ -74,16 +84,18 @@ def cut_documents(documents: DataFrame, vocabulary_path: str, longest: int = SEQ
     """Token sequences of all documents, one row per piece.
 
     Columns: ``doc_id``, ``start`` (ids of the document before the piece),
-    ``length`` (a power of two, the bucket), ``ids``, ``doc_tokens`` (with the
-    end token), ``sequence_id`` (unique) and ``offset`` (always 0). ``longest``
-    is a power of two. NULL and blank texts give the end token alone; rows
-    that share an id are packed apart; other columns are ignored.
+    ``length`` (a power of two, the bucket), ``ids``, ``ids_crc32`` (of the ids
+    as little-endian unsigned 32-bit numbers), ``doc_tokens`` (with the end
+    token), ``sequence_id`` (unique) and ``offset`` (always 0). The pieces of
+    each bucket follow each other in every partition. ``longest`` is a power
+    of two. NULL and blank texts give the end token alone; rows that share an
+    id are packed apart; other columns are ignored.
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_text(encoding="utf-8"))
 
     def cut(batches: Batches) -> Batches:
         words = load_words(vocabulary.value)
-        for batch in batches:
+        for batch in chain.from_iterable(map(text_slices, batches)):
             owners, starts, lengths, totals, parts = [], [], [], [], []
             for owner, ids in enumerate(words.batch_ids(batch.column("text"))):
                 ids = np.append(ids, np.uint32(end_token))
@@ -94,33 +106,21 @@ def cut_documents(documents: DataFrame, vocabulary_path: str, longest: int = SEQ
                 totals += [len(ids)] * len(cuts)
                 parts.append(ids)
             flat = np.concatenate(parts) if parts else np.empty(0, np.uint32)
-            bounds = pa.array(np.cumsum([0, *lengths]).astype(np.int32))
+            bounds = np.cumsum([0, *lengths])
+            data, places = memoryview(flat.astype("<u4").tobytes()), (bounds * 4).tolist()
             yield record_batch(
-                ["doc_id", "start", "length", "ids", "doc_tokens"],
+                ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"],
                 [batch.column("doc_id").take(pa.array(owners, pa.int64())), starts, lengths,
-                 pa.ListArray.from_arrays(bounds, pa.array(flat.astype(np.int32))), totals],
-                [None, pa.int64(), pa.int64(), None, pa.int64()],
+                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat.view(np.int32))),
+                 [zlib.crc32(data[a:b]) for a, b in zip(places, places[1:])], totals],
+                [None, pa.int64(), pa.int64(), None, pa.int64(), pa.int64()],
             )
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, ids array<int>, doc_tokens long")
-    return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long")
+    return pieces.sortWithinPartitions("length").withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
     """Store sequences in one folder per length, from which batches of equal length are read."""
     sequences.write.partitionBy("length").parquet(path)
-
-
-def ids_checksum(sequences: DataFrame) -> DataFrame:
-    """Add ``ids_crc32``, the CRC-32 of each piece's ids as little-endian unsigned 32-bit numbers."""
-
-    def add(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = batch.column("ids")
-            data, bounds = memoryview(ids.values.to_numpy().astype("<u4").tobytes()), (ids.offsets.to_numpy() * 4).tolist()
-            sums = pa.array([zlib.crc32(data[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, sums], [*batch.schema.names, "ids_crc32"])
-
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in sequences.dtypes)
-    return sequences.mapInArrow(add, f"{schema}, ids_crc32 long")

@@ -22,10 +22,10 @@ def test_pieces_are_powers_of_two_that_add_up():
 
 def test_pieces_join_into_the_library_ids(spark, vocabulary):
     library = Tokenizer.from_file(vocabulary)
-    texts = ["It's 12 o'clock, über-cool\u00a0ΣΑΣ ΟΔΟΣ\u2003x <|endoftext|> y", "e\u0301 ǅ İ", *["word " * n for n in (1, 127, 3000)], "a\x0bb\tc\r\nd"]
+    texts = ["It's 12 o'clock, über-cool\u00a0ΣΑΣ ΟΔΟΣ\u2003x <|endoftext|> y", "e\u0301 ǅ İ", *["word " * n for n in (1, 127, 3000, 900_000)], "a\x0bb\tc\r\nd"]
     for frame in (documents(spark, texts), odd_documents(spark).dropDuplicates(["doc_id"])):
         pieces = {}
-        rows = packing.ids_checksum(packing.cut_documents(frame, vocabulary, 256)).collect()
+        rows = packing.cut_documents(frame, vocabulary, 256).collect()
         for row in sorted(rows, key=lambda r: r.start):
             ids = pieces.setdefault(row.doc_id, [])
             assert row.start == len(ids) and row.length == len(row.ids) <= 256
@@ -37,6 +37,12 @@ def test_pieces_join_into_the_library_ids(spark, vocabulary):
             assert all(r.doc_tokens == len(pieces[row.doc_id]) for r in rows if r.doc_id == row.doc_id)
 
 
+def test_equal_lengths_follow_each_other(spark, vocabulary):
+    pieces = packing.cut_documents(documents(spark, ["some words " * n for n in range(1, 60)]).coalesce(1), vocabulary).collect()
+    lengths = [r.length for r in pieces]
+    assert lengths == sorted(lengths) and len(set(lengths)) > 5
+
+
 def test_buckets_and_empty_tables(spark, vocabulary, scratch):
     frame = odd_documents(spark)
     packing.write_buckets(packing.cut_documents(frame, vocabulary), f"{scratch}/packed")
