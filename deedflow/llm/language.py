@@ -114,14 +114,14 @@ class Centroids:
 def fit_centroids(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> Centroids | None:
     """Centroids from the rows with a ``text`` and a ``lang``; None without such rows.
 
-    Each language gives about the same number of texts, taken by their hash.
+    Each language gives about the same number of texts, taken by their hash; copies count once.
     """
     known = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna()
     sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, training_texts / len(sizes) / n))])
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def vectors(batches: Batches) -> Batches:
         for batch in batches:

@@ -43,6 +43,8 @@ KEEP_FROM = 0.5
 BUCKETS = 1 << 18
 # A hashed word counts once it occurs in this many training documents.
 LEAST_DOCUMENTS = 8
+# Features that one step of the fit reads at a time.
+FITTED_TOGETHER = 1 << 19
 PENALTY = 0.1
 STEP = 0.5
 
@@ -187,16 +189,25 @@ class Scorer:
     def train(cls, features: Features, target: np.ndarray, turns: int = 200) -> Scorer:
         """Fit to probabilities by gradient steps that shrink per weight as it moves."""
         size = BUCKETS + len(_EDGES) * len(STATISTICS)
-        known = np.bincount(features.columns, minlength=size) >= LEAST_DOCUMENTS
-        known[BUCKETS:] = True
-        kept = known[features.columns]
-        rows, columns, values = (part[kept] for part in features)
-        used, columns = np.unique(columns, return_inverse=True)
+        seen = np.bincount(features.columns, minlength=size)
+        used = np.flatnonzero((seen >= LEAST_DOCUMENTS) | (np.arange(size) >= BUCKETS) & (seen > 0))
+        place = np.full(size, -1, np.int32)
+        place[used] = np.arange(len(used))
+        # Blocks bound the memory of a turn; rare features are left out of them.
+        blocks = []
+        for start in range(0, len(features.rows), FITTED_TOGETHER):
+            rows, columns, values = (part[start : start + FITTED_TOGETHER] for part in features)
+            kept = place[columns] >= 0
+            blocks.append((rows[kept], place[columns[kept]], values[kept]))
         weights, moved, bias = np.zeros(len(used)), np.full(len(used), 1e-6), 0.0
         for _ in range(turns if len(target) else 0):
-            odds = np.clip(bias + np.bincount(rows, weights[columns] * values, len(target)), -30, 30)
-            miss = target - 1 / (1 + np.exp(-odds))
-            slope = np.bincount(columns, miss[rows] * values, len(used)) - PENALTY * weights
+            odds = np.full(len(target), bias)
+            for rows, columns, values in blocks:
+                odds += np.bincount(rows, weights[columns] * values, len(target))
+            miss = target - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+            slope = -PENALTY * weights
+            for rows, columns, values in blocks:
+                slope += np.bincount(columns, miss[rows] * values, len(used))
             moved += slope**2
             weights += STEP * slope / np.sqrt(moved)
             bias += miss.mean()
@@ -266,8 +277,8 @@ def learn_abuse(documents: DataFrame, labels: DataFrame, examples: int = ABUSE_E
 
     # The chosen labels are few however large the tables are.
     texts = documents.select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("text").cast("string").alias("text")).where("text is not null")
-    found = texts.join(F.broadcast(chosen), "labelled_id").select("text", "toxic")
-    features, target = _collect(found.mapInArrow(learn, PACKED).collect())
+    found = texts.join(F.broadcast(chosen), "labelled_id").select("text", "toxic").distinct()
+    features, target = _collect(found.mapInArrow(learn, PACKED).toLocalIterator())
     return Scorer.train(features, target, ABUSE_TURNS) if len(np.unique(target)) == 2 else None
 
 
@@ -277,7 +288,7 @@ def train_scorer(documents: DataFrame, training_documents: int = TRAINING_DOCUME
     Without ``labels``, abuse is only known by English insults.
 
     The sample is the documents whose hashed text falls in a share of the
-    hash range, so copies of a text are in or out together.
+    hash range. Copies of a text count once, so their number is no burden.
     """
     labellers = FORM_LABELLERS + ABUSE_LABELLERS
     learnt = None if labels is None else learn_abuse(documents, labels)
@@ -300,7 +311,7 @@ def train_scorer(documents: DataFrame, training_documents: int = TRAINING_DOCUME
     uncivil = fit_labels(abuse, counts, np.where((abuse > 0).any(axis=1), 0.95, 0.05))
 
     share = min(1.0, training_documents / max(1, counts.sum()))
-    sampled = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sampled = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
 
     def learn(batches: Batches) -> Batches:
         for batch in batches:
