@@ -237,7 +237,8 @@ def _crossing_pairs(meeting: DataFrame, mains: DataFrame, percent: int) -> DataF
     others = _side(meeting.join(mains, "shingle").where("root <> main"), "a")
     # Of two sets outside a shingle's main component, only one brings the pair.
     once = "a_root <> b_root and (b_root = a_main or a_set < b_set)"
-    met = others.join(_side(meeting, "b"), "shingle").where(once)
+    alike = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
+    met = others.join(_side(meeting, "b"), "shingle").where(f"{once} and {alike}")
     ordered = F.when(F.col("a_set") < F.col("b_set"), F.struct(F.col("a_set").alias("a"), F.col("b_set").alias("b"), F.col("a_size"), F.col("b_size")))
     ordered = ordered.otherwise(F.struct(F.col("b_set").alias("a"), F.col("a_set").alias("b"), F.col("b_size").alias("a_size"), F.col("a_size").alias("b_size")))
     counted = met.select(ordered.alias("pair"), F.expr(_able("a", "b", percent)).alias("able")).groupBy("pair").agg(F.count("*").alias("met"), F.max("able").alias("able"))
