@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deedflow.plans import refresh
 from deedflow.session import checkpoint_root
 from deedflow.sources import tables
-from deedflow.sources.store import TableStore, table_state
+from deedflow.sources.store import TableStore, write_stamp
 
 
 def latest_load_date(raw) -> dt.date:
@@ -34,7 +34,7 @@ def published_marts(spark: SparkSession, tables_dir: str, as_of: dt.date | None
     date that its tables stand for (``published_as_of``).
     """
     path = tables.table_path(tables_dir, "raw_lines")
-    key = hashlib.sha256(f"{path}|{table_state(spark, path)}".encode()).hexdigest()[:24]
+    key = hashlib.sha256(f"{path}|{write_stamp(spark, path)}".encode()).hexdigest()[:24]
     store = TableStore(spark, f"{checkpoint_root(spark)}/deedflow/marts/{key}/{as_of or 'latest'}")
     if not store.published_versions():
         raw = tables.read_raw_lines(spark, tables_dir)

@@ -66,11 +66,18 @@ def list_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getLen() for status in fs.listStatus(jpath)}
 
 
-def table_state(spark: SparkSession, path: str) -> str:
-    """Modification time, bytes and number of files of the table at ``path``."""
+def write_stamp(spark: SparkSession, path: str) -> str:
+    """When the table at ``path`` was last written: the time and size of its file, or of a folder's ``_SUCCESS`` file.
+
+    Looks at one file, however many the table has. A folder without the file has no stamp.
+    """
     fs, jpath = _fs(spark, path)
-    content = fs.getContentSummary(jpath)
-    return f"{fs.getFileStatus(jpath).getModificationTime()}-{content.getLength()}-{content.getFileCount()}"
+    if fs.getFileStatus(jpath).isDirectory():
+        fs, jpath = _fs(spark, f"{path}/_SUCCESS")
+        if not fs.exists(jpath):
+            return ""
+    status = fs.getFileStatus(jpath)
+    return f"{status.getModificationTime()}-{status.getLen()}"
 
 
 def touch(spark: SparkSession, path: str) -> None:

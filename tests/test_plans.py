@@ -1,6 +1,7 @@
 """Plan shape: no Python on the normalisation path, bounded top-k, pushdown."""
 
 import datetime as dt
+from pathlib import Path
 
 from deedflow.operators import dashboard, normalize, rollups
 from deedflow.operators.dashboard import FilterSet
@@ -47,3 +48,13 @@ def test_published_figures_are_read_without_raw_lines(spark):
     assert not any("raw_lines" in path for path in trends.inputFiles())
     assert marts.published_marts(spark, folder).published_versions() == releases
     assert spark.sparkContext.applicationId not in "".join(trends.inputFiles())
+
+
+def test_dashboard_reads_no_raw_file_once_tables_are_published(spark, scratch):
+    tables.read_raw_lines(spark, tables_dir("sf0.001")).write.parquet(f"{scratch}/raw_lines.parquet")
+    first = jobs.sales_stats_job(spark, scratch).collect()
+    for part in Path(f"{scratch}/raw_lines.parquet").glob("part-*"):
+        part.unlink()
+    assert jobs.sales_stats_job(spark, scratch).collect() == first
+    tables.read_raw_lines(spark, tables_dir("sf0.001")).limit(50).write.mode("overwrite").parquet(f"{scratch}/raw_lines.parquet")
+    assert jobs.sales_stats_job(spark, scratch).collect() != first
