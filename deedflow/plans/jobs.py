@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow import config
-from deedflow.operators import analysis, audit, coverage, dashboard, history, monitoring, normalize, recent, requests, rollups
+from deedflow.operators import analysis, audit, coverage, dashboard, history, monitoring, normalize, price_index, recent, requests, rollups
 from deedflow.operators.dashboard import FilterSet
-from deedflow.plans import ingest, refresh
+from deedflow.plans import ingest, refresh, repair, reports
 from deedflow.plans.marts import latest_load_date, published_marts
 from deedflow.session import new_work_dir, tune_session
 from deedflow.sources import archives, manifest, tables
@@ -542,3 +542,25 @@ def archive_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_archive_files(spark, tables_dir),
         _raw(spark, tables_dir),
     )
+
+
+@job
+def mix_adjusted_price_index_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return price_index.mix_adjusted_price_index(_sales(spark, tables_dir, as_of))
+
+
+# --- repairs and reports ------------------------------------------------------
+
+
+@job
+def redrive_failed_loads_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the members whose latest load failed again, into the raw table under ``work_dir``; returns the report."""
+    raw = ingest.load_tables(spark, work_dir or new_work_dir(spark, "repair"))[0]
+    events, stored_archives = tables.read_stage_events(spark, tables_dir), tables.read_archive_files(spark, tables_dir)
+    return repair.redrive_failed_loads(events, stored_archives, raw)
+
+
+@job
+def sales_reports_job(spark: SparkSession, tables_dir: str, as_of=None, work_dir: str | None = None) -> DataFrame:
+    """Write all sales as CSV reports and return their index."""
+    return reports.write_sales_reports(_sales(spark, tables_dir, as_of), work_dir or new_work_dir(spark, "reports"))
