@@ -9,6 +9,7 @@ from buckets of equal length.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -26,8 +27,8 @@ from deedflow.llm.frames import Batches, record_batch
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-# Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1 << 18
+# Words whose ids a worker process remembers.
+REMEMBERED = 1 << 19
 ENCODED_TOGETHER = 4096
 # Bytes of text that a task cuts at a time, if more than one text fits.
 CUT_TOGETHER = 1 << 22
@@ -51,14 +52,16 @@ class WordIds(dict):
         words = pc.ascii_split_whitespace(texts)
         coded = pc.dictionary_encode(words.flatten())
         distinct = coded.dictionary.to_pylist()
-        if len(self) + len(distinct) > REMEMBERED:
-            self.clear()
-        new = [word for word in distinct if word not in self]
+        parts = [self.get(word) for word in distinct]
+        new = [place for place, found in enumerate(parts) if found is None]
         for start in range(0, len(new), ENCODED_TOGETHER):
-            part = new[start : start + ENCODED_TOGETHER]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self[word] = array("I", found.ids).tobytes()
-        parts = [self[word] for word in distinct]
+            places = new[start : start + ENCODED_TOGETHER]
+            encoded = self.tokenizer.encode_batch_fast([distinct[place] for place in places], add_special_tokens=False)
+            for place, found in zip(places, encoded, strict=True):
+                parts[place] = array("I", found.ids).tobytes()
+        # Frequent words come early, so those that no longer fit are rare.
+        for place in new[: max(0, REMEMBERED - len(self))]:
+            self[distinct[place]] = parts[place]
         starts = np.cumsum([0, *map(len, parts)]) // 4
         flat = np.frombuffer(b"".join(parts), np.uint32)
         ids = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(flat)).take(coded.indices)
@@ -77,6 +80,8 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 @functools.lru_cache(maxsize=1)
 def load_words(vocabulary: str) -> WordIds:
     """A worker process loads a vocabulary once and keeps what it has encoded."""
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordIds(vocabulary)
 
 
