@@ -24,6 +24,12 @@ STATS_KEYS = ("contract_year", "post_code", "property_type")
 QUARTERLY_KEYS = ("contract_year", "contract_quarter", "post_code", "property_type")
 SUBURB_KEYS = ("suburb", "contract_year", "post_code", "property_type")
 MEASURES = ("sales_count", "price_sum", "median_price")
+# What a price count tells apart: the keys of all three roll-ups, and the price.
+PRICE_COUNT_KEYS = ("contract_year", "contract_quarter", "suburb", "post_code", "property_type", "purchase_price")
+PRICE_COUNT_SCHEMA = (
+    "contract_year int, contract_quarter int, suburb string, post_code string, property_type string, "
+    "purchase_price decimal(18,2), n bigint"
+)
 
 
 def exact_cell_measures(
@@ -65,6 +71,20 @@ def exact_cell_measures(
     )
 
 
+def price_counts(sales: DataFrame) -> DataFrame:
+    """How many sales each suburb, quarter, postcode and type has at each price (``n``).
+
+    Unlike medians, counts of several loads add up.
+    """
+    with_quarter = sales.withColumn("contract_quarter", F.quarter("contract_date").cast("int"))
+    return with_quarter.groupBy(*PRICE_COUNT_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def measures_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A roll-up by ``keys`` from price counts, which may count one price in several rows."""
+    return exact_cell_measures(counts, keys, weight="n").select(*keys, *MEASURES)
+
+
 def approx_cell_measures(
     sales: DataFrame, keys: Sequence[str], value: str = "purchase_price", accuracy: int = config.APPROX_ACCURACY
 ) -> DataFrame:

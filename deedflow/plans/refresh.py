@@ -9,8 +9,9 @@ of published tables never see a mix of two refreshes or a half-done one.
 ``incremental_refresh`` folds in newly loaded lines, and lines that were held
 back until their contract date. What is new is found by comparing with the
 stored lines, so repeating a load or resuming a stopped run changes nothing.
-Medians do not merge, so a touched cell is recomputed from all of its sales;
-the snapshot is split by contract year, so only touched years are read.
+Medians do not merge, but the number of sales at each price does: every
+refresh adds the price counts of its new sales (table ``price_counts``), and
+touched roll-up cells are recomputed from their counts, not from old sales.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow import config
 from deedflow.operators import normalize, recent, rollups
 from deedflow.sources.store import TableStore
 
@@ -28,6 +30,7 @@ LINES = "lines"
 SNAPSHOT = "sales"
 QUARANTINE = "quarantine"
 RECENT = "recent_sales"
+PRICE_COUNTS = "price_counts"
 ROLLUP_TABLES = ("stats_agg", "quarterly_agg", "suburb_agg")
 SNAPSHOT_COLUMNS = (*normalize.SALES_COLUMNS, "area_text", "price_text")
 SNAPSHOT_SCHEMA = f"{normalize.SALES_SCHEMA}, area_text string, price_text string"
@@ -98,6 +101,13 @@ def _write_all(store: TableStore, frames: dict[str, DataFrame]) -> dict[str, lis
         return {name: [version.result()] for name, version in written.items()}
 
 
+def _store_price_counts(store: TableStore, sales: DataFrame) -> str:
+    """Store the price counts of ``sales``, split by contract year."""
+    years = [F.col("contract_year"), F.col("post_code")]
+    counts = rollups.price_counts(sales)
+    return _store_version(store, PRICE_COUNTS, counts, partition_by=["contract_year"], range_by=years, sort_within=years)
+
+
 def _build_from_lines(
     store: TableStore, line_versions: list[str], quarantine_versions: list[str], as_of: dt.date
 ) -> None:
@@ -105,9 +115,12 @@ def _build_from_lines(
     lines = store.read_versions(LINES, line_versions)
     snapshot = _store_version(store, SNAPSHOT, _due(lines, as_of).select(*SNAPSHOT_COLUMNS), **snapshot_layout())
     sales = _ordered(store.read_versions(SNAPSHOT, [snapshot], SNAPSHOT_SCHEMA))
-    frames = {name: rollups.ROLLUPS[name][0](sales) for name in ROLLUP_TABLES}
+    counted = _store_price_counts(store, sales)
+    counts = store.read_versions(PRICE_COUNTS, [counted], rollups.PRICE_COUNT_SCHEMA)
+    frames = {name: rollups.measures_from_counts(counts, rollups.ROLLUPS[name][1]) for name in ROLLUP_TABLES}
     built = _write_all(store, frames | {RECENT: recent.recent_sales(sales, as_of)})
-    store.publish({LINES: line_versions, QUARANTINE: quarantine_versions, SNAPSHOT: [snapshot], **built}, as_of)
+    versions = {LINES: line_versions, QUARANTINE: quarantine_versions, SNAPSHOT: [snapshot], PRICE_COUNTS: [counted]}
+    store.publish(versions | built, as_of)
 
 
 def refresh_marts(
@@ -131,14 +144,21 @@ def refresh_marts(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _recent_candidates(store: TableStore, sales: DataFrame) -> DataFrame:
+    """The sales that can enter the published recent-sales list, which new sales and a later date only move on."""
+    listed, oldest = store.read_published(RECENT).agg(F.count(F.lit(1)), F.min("settlement_date")).first()
+    return sales if listed < config.RECENT_SALES else sales.where(F.col("settlement_date") >= F.lit(oldest))
+
+
 def incremental_refresh(store: TableStore, new_raw: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
     """Bring the published tables to ``as_of`` with newly loaded raw lines.
 
     Lines that are stored already change nothing; only stored lines of the
     source files in ``new_raw`` are compared. Each roll-up cell with a new
-    sale is replaced by its value over all of the cell's sales; other cells
-    keep their rows. An ``as_of`` before the published one rebuilds all
-    tables from the stored lines. Returns the published roll-ups.
+    sale is replaced by its value over all of the cell's price counts; other
+    cells keep their rows. An ``as_of`` before the published one, or tables
+    published without price counts, rebuild all tables from the stored lines.
+    Returns the published roll-ups.
     """
     published, before = store.published_versions(), store.published_as_of()
     stored_lines = store.read_published(LINES)
@@ -151,7 +171,7 @@ def incremental_refresh(store: TableStore, new_raw: DataFrame, as_of: dt.date) -
         line_versions = [*line_versions, added_version]
         bad = _store_version(store, QUARANTINE, normalize.quarantine_from_classified(added))
         quarantine_versions = [*quarantine_versions, bad]
-    if as_of < before:
+    if as_of < before or PRICE_COUNTS not in published:
         _build_from_lines(store, line_versions, quarantine_versions, as_of)
         return {name: store.read_published(name) for name in ROLLUP_TABLES}
 
@@ -163,21 +183,18 @@ def incremental_refresh(store: TableStore, new_raw: DataFrame, as_of: dt.date) -
     frames = {}
     if years:
         versions[SNAPSHOT] = [*published[SNAPSHOT], fresh_version]
-        sales = _ordered(store.read_versions(SNAPSHOT, versions[SNAPSHOT], SNAPSHOT_SCHEMA))
-        touched_years = sales.where(F.col("contract_year").isin(years))
+        counted = _store_price_counts(store, fresh)
+        versions[PRICE_COUNTS] = [*published[PRICE_COUNTS], counted]
+        added_counts = store.read_versions(PRICE_COUNTS, [counted], rollups.PRICE_COUNT_SCHEMA)
+        counts = store.read_versions(PRICE_COUNTS, versions[PRICE_COUNTS], rollups.PRICE_COUNT_SCHEMA)
+        counts = counts.where(F.col("contract_year").isin(years))
         for name in ROLLUP_TABLES:
-            build, keys = rollups.ROLLUPS[name]
-            touched = _with_quarter(fresh, keys).select(*keys).distinct()
-            recomputed = build(key_join(_with_quarter(touched_years, keys), touched, keys, "left_semi"))
+            keys = rollups.ROLLUPS[name][1]
+            touched = added_counts.select(*keys).distinct()
+            recomputed = rollups.measures_from_counts(key_join(counts, touched, keys, "left_semi"), keys)
             frames[name] = key_join(store.read_published(name), touched, keys, "left_anti").unionByName(recomputed)
     if years or as_of > before:
         sales = _ordered(store.read_versions(SNAPSHOT, versions[SNAPSHOT], SNAPSHOT_SCHEMA))
-        versions |= _write_all(store, frames | {RECENT: recent.recent_sales(sales, as_of)})
+        versions |= _write_all(store, frames | {RECENT: recent.recent_sales(_recent_candidates(store, sales), as_of)})
     store.publish(versions, as_of)
     return {name: store.read_published(name) for name in ROLLUP_TABLES}
-
-
-def _with_quarter(sales: DataFrame, keys) -> DataFrame:
-    if "contract_quarter" in keys and "contract_quarter" not in sales.columns:
-        return sales.withColumn("contract_quarter", F.quarter("contract_date").cast("int"))
-    return sales

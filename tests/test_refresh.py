@@ -73,6 +73,20 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch):
     assert _published(store) == want
 
 
+def test_incremental_refresh_takes_medians_from_price_counts(spark, scratch):
+    """Old sales that are gone from the snapshot still count, because only their price counts are read."""
+    raw, day = tables.read_raw_lines(spark, tables_dir("sf0.001")), dt.date(2026, 6, 1)
+    store = TableStore(spark, f"{scratch}/marts")
+    refresh.refresh_marts(spark, raw.where(F.col("ingested_at") < F.lit(dt.datetime(2025, 9, 1))), store, day)
+    published = store.published_versions()
+    hidden = store.write("sales", refresh.read_snapshot(store).where("settlement_date > '2026-01-01'"), partition_by=["contract_year"])
+    store.publish(published | {"sales": [hidden.rpartition("/v=")[2]]}, day)
+    refresh.incremental_refresh(store, raw, day)
+    assert len(store.published_versions()["price_counts"]) == 2
+    for name in refresh.ROLLUP_TABLES:
+        assert _rows(store.read_published(name)) == _rows(rollups.ROLLUPS[name][0](normalize.normalize_sales(raw, day)))
+
+
 def test_a_stopped_incremental_refresh_can_be_repeated(spark, scratch, monkeypatch):
     raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
     old, day = raw.where(F.col("ingested_at") < F.lit(dt.datetime(2025, 9, 1))), dt.date(2026, 6, 1)
@@ -100,7 +114,7 @@ def test_readers_of_published_tables_see_one_refresh(spark, scratch):
     store = TableStore(spark, f"file:{scratch}/marts")
     refresh.refresh_marts(spark, raw, store, dt.date(2026, 6, 1))
     published = store.published_versions()
-    assert set(published) == {*TABLES, "lines"}
+    assert set(published) == {*TABLES, "lines", "price_counts"}
     later = raw.where(F.col("ingested_at") < F.lit(dt.datetime(2025, 9, 1)))
     store.write("stats_agg", rollups.stats_agg(normalize.normalize_sales(later, dt.date(2026, 6, 1))))
     assert store.published_versions() == published
