@@ -114,7 +114,8 @@ class Centroids:
 def fit_centroids(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> Centroids | None:
     """Centroids from the rows with a ``text`` and a ``lang``; None without such rows.
 
-    Each language gives about the same number of texts, taken by their hash; copies count once.
+    Each language gives about the same number of texts, taken by their hash.
+    Copies are learnt from once, so a language with many copies gives fewer.
     """
     known = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna()
     sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}

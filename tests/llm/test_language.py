@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from corpus import SCHEMA, odd_documents
 
 from deedflow.llm import language
@@ -43,3 +44,9 @@ def test_odd_rows_and_empty_tables(spark):
     assert language.identify(frame, language.fit_centroids(frame)).count() == frame.count()
     assert language.fit_centroids(frame.limit(0)) is None
     assert {r.language for r in language.identify(frame, None).collect()} == {"und"}
+
+
+def test_copies_of_a_text_are_learnt_from_once(spark):
+    rows = [(f"some words of text number {i}", "en") for i in range(20)]
+    once, often = (language.fit_centroids(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 1000))
+    assert np.array_equal(once.rarity, often.rarity)
