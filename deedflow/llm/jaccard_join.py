@@ -14,9 +14,11 @@ Equal sets are one node throughout.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.llm.components import connected_components
@@ -49,11 +51,12 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
     slots = 1 << COUNT_BITS
 
     def pack(totals: np.ndarray) -> bytes:
-        """Counts in as few bytes each as the largest needs."""
-        return totals.astype(np.min_scalar_type(int(totals.max()))).tobytes()
+        """Counts in as few bytes each as the largest needs, compressed: most are 0, 1 or 2."""
+        return zlib.compress(totals.astype(np.min_scalar_type(int(totals.max()))).tobytes(), 1)
 
     def unpack(packed: bytes) -> np.ndarray:
-        return np.frombuffer(packed, f"u{len(packed) // _SLICE}").astype(np.int64)
+        counts = zlib.decompress(packed)
+        return np.frombuffer(counts, f"u{len(counts) // _SLICE}").astype(np.int64)
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros(slots, np.int32)
@@ -203,15 +206,6 @@ def _linked(documents: DataFrame, pairs: DataFrame, order: ShingleOrder, percent
     )
 
 
-def _promising(a_size: str, b_size: str, percent: int) -> str:
-    """Whether two sets can be alike enough when they share ``met`` opening shingles.
-
-    Every other shared shingle lies behind the opening of one of the sets.
-    """
-    behind = " , ".join(f"ceil({percent} * {size} / 100)" for size in (a_size, b_size))
-    return f"{100 + percent} * (met + greatest({behind}) - 1) >= {percent} * ({a_size} + {b_size})"
-
-
 def _able(a: str, b: str, percent: int) -> str:
     """Whether two sets can be alike enough if a shingle is the first that they share."""
     rest = f"least({a}_size - {a}_place, {b}_size - {b}_place)"
@@ -233,16 +227,37 @@ def _typical_pairs(meeting: DataFrame, hubs: DataFrame, percent: int) -> DataFra
 
 
 def _crossing_pairs(meeting: DataFrame, mains: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets in different components that can still be alike enough."""
+    """All pairs of sets in different components that can still be alike enough.
+
+    The first shingle that such a pair shares lies early in both sets, so
+    meetings further back bring no pair.
+    """
     others = _side(meeting.join(mains, "shingle").where("root <> main"), "a")
     # Of two sets outside a shingle's main component, only one brings the pair.
     once = "a_root <> b_root and (b_root = a_main or a_set < b_set)"
-    alike = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
-    met = others.join(_side(meeting, "b"), "shingle").where(f"{once} and {alike}")
-    ordered = F.when(F.col("a_set") < F.col("b_set"), F.struct(F.col("a_set").alias("a"), F.col("b_set").alias("b"), F.col("a_size"), F.col("b_size")))
-    ordered = ordered.otherwise(F.struct(F.col("b_set").alias("a"), F.col("a_set").alias("b"), F.col("b_size").alias("a_size"), F.col("a_size").alias("b_size")))
-    counted = met.select(ordered.alias("pair"), F.expr(_able("a", "b", percent)).alias("able")).groupBy("pair").agg(F.count("*").alias("met"), F.max("able").alias("able"))
-    return counted.where("able").select("pair.*", "met").where(_promising("a_size", "b_size", percent))
+    met = others.join(_side(meeting, "b"), "shingle").where(f"{once} and {_able('a', 'b', percent)}")
+    turned = F.col("a_set") > F.col("b_set")
+
+    def end(name: str, other: str, column: str) -> Column:
+        return F.when(turned, F.col(f"{other}_{column}")).otherwise(F.col(f"{name}_{column}"))
+
+    return met.select(
+        end("a", "b", "set").alias("a"), end("b", "a", "set").alias("b"), end("a", "b", "size").alias("a_size"), end("b", "a", "size").alias("b_size")
+    ).distinct()
+
+
+def _promising_pairs(pairs: DataFrame, meeting: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose openings share enough shingles for the sets to be alike enough.
+
+    Every other shared shingle lies behind the opening of one of the sets.
+    """
+    pairs = stored(pairs, "pairs")
+    ends = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    openings = meeting.join(ends, "set", "left_semi").groupBy("set").agg(F.collect_list("shingle").alias("opening"))
+    left, right = (openings.select(F.col("set").alias(s), F.col("opening").alias(f"{s}_opening")) for s in "ab")
+    behind = ", ".join(f"ceil({percent} * {size} / 100)" for size in ("a_size", "b_size"))
+    most = f"size(array_intersect(a_opening, b_opening)) + greatest({behind}) - 1"
+    return pairs.join(left, "a").join(right, "b").where(f"{100 + percent} * ({most}) >= {percent} * (a_size + b_size)").select(*pairs.columns)
 
 
 def similar_sets(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -269,7 +284,8 @@ def similar_sets(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFram
 
     met = stored(rooted(meeting.drop("plain")), "openings")
     mains = rooted(hubs).select("shingle", F.col("root").alias("main"))
-    across = _linked(documents, _crossing_pairs(met, mains, percent), order, percent)
+    crossing = _promising_pairs(_crossing_pairs(met, mains, percent), met, percent)
+    across = _linked(documents, crossing, order, percent)
     return connected_components(across.union(near.select("node", "root")))
 
 
