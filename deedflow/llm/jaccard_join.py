@@ -86,12 +86,12 @@ class ShingleOrder:
     """The global order of shingles: by frequency class, then by hash.
 
     A slot's count above the average of all slots tells how frequent its
-    shingles are. Counts within four standard deviations of that average are
+    shingles are. Counts within three standard deviations of that average are
     one class, so chance does not reorder ordinary shingles.
     """
 
     def __init__(self, counts: np.ndarray):
-        usual = 4 * np.sqrt(max(0.25, counts.mean()))
+        usual = 3 * np.sqrt(max(0.25, counts.mean()))
         excess = np.maximum(1.0, (counts - counts.mean()) / usual)
         self.classes = np.ceil(4 * np.log2(excess)).astype(np.uint8)
         # Task groups by class, so that each holds about ROWS_PER_GROUP documents.
@@ -156,8 +156,9 @@ def _openings(documents: DataFrame, order: ShingleOrder, percent: int) -> DataFr
             )
 
     sets = documents.select("text").mapInArrow(open_sets, "set long, size int, plain int, shingles array<long>, groups array<long>")
+    # What differs between the rows of a set comes first, so that the rest compresses well in the shuffle.
     return sets.select("set", "size", "plain", F.posexplode(F.arrays_zip("shingles", "groups")).alias("place", "entry")).select(
-        F.col("entry.shingles").alias("shingle"), F.col("entry.groups").alias("group"), "set", "size", "plain", "place"
+        F.col("entry.shingles").alias("shingle"), "place", F.col("entry.groups").alias("group"), "set", "size", "plain"
     )
 
 
@@ -268,7 +269,7 @@ def similar_sets(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFram
         _openings(documents, order, percent)
         .withColumn("together", F.count("*").over(group))
         .where("together > 1 or group > 0")
-        .select("shingle", "group", "set", "size", "plain", "place")
+        .drop("together")
         .distinct(),
         "openings",
     ).drop("group")
