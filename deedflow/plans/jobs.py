@@ -533,6 +533,14 @@ def unique_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     return store.read("unique_sales")
 
 
+@job
+def property_register_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Store one record per property, as a new version of the property_register table."""
+    store = published_marts(spark, tables_dir, _as_date(as_of))
+    store.write("property_register", analysis.property_register(refresh.read_snapshot(store)))
+    return store.read("property_register")
+
+
 @job
 def archive_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every known archive: planned, downloaded, stored and loaded."""

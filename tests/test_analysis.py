@@ -51,6 +51,23 @@ def test_resales_pair_consecutive_dates(spark):
     assert (pair.property_id, pair.days_held, pair.price_change) == ("p", 10, -0.25)
 
 
+def test_register_keeps_the_latest_known_value_of_each_column(spark):
+    old, new = dt.date(2020, 1, 1), dt.date(2021, 1, 1)
+    sales = _sales(
+        spark,
+        dict(property_id="p", contract_date=old, full_address="1 A ST", suburb="Z", zone_code="R2", area=9.0, area_type="H", purchase_price=50.0),
+        dict(property_id="p", contract_date=old, suburb="Z", area=9.0, purchase_price=70.0),
+        dict(property_id="p", contract_date=new, full_address="", suburb="A", area_type="M", purchase_price=0.0),
+        dict(property_id="p", contract_date=new, suburb="B"),
+        dict(property_id="q", contract_date=new),
+        dict(contract_date=new, suburb="C"),
+    )
+    assert _set(analysis.property_register(sales)) == {
+        ("p", "1 A ST", "B", None, None, "R2", None, 9.0, "H", old, new, 2, 70),
+        ("q", None, None, None, None, None, None, None, None, new, new, 1, None),
+    }
+
+
 def test_coverage_names_every_archive_once(spark):
     # Made-up archive names.
     plan = spark.createDataFrame([(1, "weekly", "a.zip"), (2, "weekly", "a.zip")], "run_id int, kind string, file_name string")
