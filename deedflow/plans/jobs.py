@@ -533,6 +533,13 @@ def unique_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     return store.read("unique_sales")
 
 
+@job
+def suburb_comparison_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
+    """Each suburb's quarters beside those of all suburbs under a filter."""
+    counts, day = _published(spark, tables_dir, as_of, refresh.PRICE_COUNTS)
+    return analysis.suburb_comparison(dashboard.apply_filter(counts, filters, day))
+
+
 @job
 def property_register_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Store one record per property, as a new version of the property_register table."""

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from deedflow.operators import analysis, coverage, dashboard, normalize
+from deedflow.operators import analysis, coverage, dashboard, normalize, rollups
 
 
 def _sales(spark, *rows):
@@ -51,6 +51,16 @@ def test_resales_pair_consecutive_dates(spark):
     assert (pair.property_id, pair.days_held, pair.price_change) == ("p", 10, -0.25)
 
 
+def test_comparison_sets_each_suburb_beside_all(spark):
+    rows = [("A", 100.0), ("A", 300.0), ("B", 200.0), (None, 50.0), ("C", None)]
+    sales = _sales(spark, *[dict(suburb=s, property_type="Unit", contract_year=2020, contract_date=dt.date(2020, 5, 1), purchase_price=p)
+                            for s, p in rows])
+    assert _set(analysis.suburb_comparison(rollups.price_counts(sales))) == {
+        (s, "Unit", 2020, 2, n, median, 5, 150.0, ratio, rank)
+        for s, n, median, ratio, rank in [("A", 2, 200.0, 200 / 150, 1), ("B", 1, 200.0, 200 / 150, 1), (None, 1, 50.0, 50 / 150, 3), ("C", 1, None, None, None)]
+    }
+
+
 def test_register_keeps_the_latest_known_value_of_each_column(spark):
     old, new = dt.date(2020, 1, 1), dt.date(2021, 1, 1)
     sales = _sales(
