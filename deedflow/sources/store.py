@@ -267,6 +267,13 @@ class AppendTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed load under {self.root}")
             return self.spark.createDataFrame([], self.schema)
+        return self._rows(paths)
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one committed load."""
+        return self._rows([self.committed()[load_id]])
+
+    def _rows(self, paths: Sequence[str]) -> DataFrame:
         frame = self.spark.read.parquet(*paths)
         if self.schema is None:
             return frame

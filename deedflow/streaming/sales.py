@@ -27,6 +27,11 @@ from deedflow.sources.store import RAW_SCHEMA, AppendTable, TableStore
 from deedflow.streaming.batches import batch_load_id
 
 STREAM_QUARANTINE_SCHEMA = "stage string, row_number int, source_file string, raw_line string, error string"
+LINES_PER_TASK = 25_000
+CELL_COUNT_SCHEMA = (
+    "contract_year int, post_code string, property_type string, purchase_price decimal(18,2), "
+    "waits_until date, counted_at date, n bigint"
+)
 
 
 def read_raw_stream(
@@ -60,11 +65,17 @@ def due_sales(dated: AppendTable, as_of: dt.date) -> DataFrame:
 
 
 def _store_batch(batch: DataFrame, batch_id: int, dated: AppendTable, quarantine: AppendTable) -> str:
-    """Write the lines of one micro-batch to both sinks; returns the load id."""
+    """Write the lines of one micro-batch to both sinks; returns the load id.
+
+    A stream keeps as many partitions as its state has, however small the
+    batch. Once its lines are known they are joined into fewer tasks, so that
+    a small batch writes few files.
+    """
     load_id = batch_load_id(batch, batch_id)
     lines = batch.persist()
     try:
-        classified = normalize.classify_distinct(lines, LAST_DATE)
+        tasks = -(-lines.count() // LINES_PER_TASK)
+        classified = normalize.classify_distinct(lines.coalesce(max(tasks, 1)), LAST_DATE)
         dated.append(normalize.sales_from_classified(classified), load_id)
         quarantine.append(normalize.quarantine_from_classified(classified), load_id)
     finally:
@@ -89,6 +100,50 @@ def stream_normalize_sales(
     return _start(raw, write_batch, checkpoint, available_now)
 
 
+def cell_price_counts(dated: DataFrame, as_of: dt.date) -> DataFrame:
+    """How many sales each roll-up cell has at each price, to be merged with the counts of other loads.
+
+    Sales due at ``as_of`` are counted together; later ones by contract date,
+    in ``waits_until``, so that a later date can take them in without reading
+    sales again.
+    """
+    waits_until = F.when(F.col("contract_date") > F.lit(as_of), F.col("contract_date"))
+    keyed = dated.where(F.col("contract_date").isNotNull()).withColumn("waits_until", waits_until)
+    counted = keyed.groupBy(*rollups.STATS_KEYS, "purchase_price", "waits_until").agg(F.count(F.lit(1)).alias("n"))
+    return counted.withColumn("counted_at", F.lit(as_of))
+
+
+class CellCounts:
+    """The price counts behind a streamed roll-up: one load for each load of ``dated``."""
+
+    def __init__(self, dated: AppendTable, root: str, as_of: dt.date):
+        self.dated, self.as_of = dated, as_of
+        self.table = AppendTable(dated.spark, root, CELL_COUNT_SCHEMA)
+        counted = self.table.committed()
+        for load_id in self.dated.committed():
+            if load_id not in counted:
+                self.add(load_id)
+        # Counts made at a later date don't tell which of their sales are due at this one.
+        self.too_late = not self.table.read().where(F.col("counted_at") > F.lit(as_of)).isEmpty()
+
+    def add(self, load_id: str) -> DataFrame:
+        """Count one load of sales, once however often it is added; returns its due counts."""
+        if load_id not in self.table.committed():
+            sales = self.dated.read_load(load_id)
+            counts = cell_price_counts(sales, self.as_of)
+            self.table.append(counts.sortWithinPartitions("contract_year", "post_code"), load_id)
+        return self._due(self.table.read_load(load_id))
+
+    def _due(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("waits_until").isNull() | (F.col("waits_until") <= F.lit(self.as_of)))
+
+    def read(self) -> DataFrame:
+        """The counts of all sales due at ``as_of``."""
+        if self.too_late:
+            return cell_price_counts(due_sales(self.dated, self.as_of), self.as_of)
+        return self._due(self.table.read())
+
+
 def stream_stats_agg(
     raw: DataFrame,
     dated: AppendTable,
@@ -101,21 +156,23 @@ def stream_stats_agg(
 ):
     """Keep ``table`` in ``store`` equal to the stats roll-up at ``as_of`` of all lines seen so far.
 
-    A start builds the roll-up once from the stored sales, which brings in
-    those that became due since the last run. Each micro-batch then adds its
-    sales and recomputes the cells they fall in from all sales of the cell.
+    Medians do not merge, but counts per price do. Each micro-batch adds the
+    counts of its own sales and recomputes the cells they fall in from the
+    counts of these cells; no sale is read again. A start builds the roll-up
+    from the stored counts, which brings in the sales that became due since
+    the last run. Only a date before that of an earlier run goes back to the
+    stored sales.
     """
     keys = list(rollups.STATS_KEYS)
-    store.write(table, rollups.stats_agg(due_sales(dated, as_of)))
+    counts = CellCounts(dated, f"{store.table_path(table)}_price_counts", as_of)
+    store.write(table, rollups.measures_from_counts(counts.read(), keys))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        load_id = _store_batch(batch, batch_id, dated, quarantine)
-        added = batch.sparkSession.read.schema(normalize.SALES_SCHEMA).parquet(dated.committed()[load_id])
-        touched = added.where(F.col("contract_date") <= F.lit(as_of)).select(*keys).distinct()
+        touched = counts.add(_store_batch(batch, batch_id, dated, quarantine)).select(*keys).distinct()
         years = [row[0] for row in touched.select("contract_year").distinct().collect()]
         if years:
-            sales = due_sales(dated, as_of).where(F.col("contract_year").isin(years))
-            recomputed = rollups.stats_agg(key_join(sales, touched, keys, "left_semi"))
+            of_years = counts.read().where(F.col("contract_year").isin(years))
+            recomputed = rollups.measures_from_counts(key_join(of_years, touched, keys, "left_semi"), keys)
             store.write(table, key_join(store.read(table), touched, keys, "left_anti").unionByName(recomputed))
 
     return _start(raw, update, checkpoint, available_now)

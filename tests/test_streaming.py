@@ -67,6 +67,41 @@ def test_stats_stream_restarted_at_a_later_date_equals_batch(spark, scratch):
     assert _rows(store.read("stats_agg")) == _rows(rollups.stats_agg(normalize.normalize_sales(raw, AS_OF)))
 
 
+def test_stats_stream_takes_earlier_dates_and_uncounted_loads(spark, scratch):
+    """A run at an earlier date than the last one, and loads that another stream stored without counts."""
+    raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
+    source = f"file:{scratch}/source"
+    _split_into_files(raw, source, 2)
+    store = TableStore(spark, f"file:{scratch}/marts")
+    sinks = stream_sales.sales_sinks(spark, f"file:{scratch}/tables")
+
+    def read():
+        return stream_sales.read_raw_stream(spark, source, max_files_per_trigger=1)
+
+    stream_sales.stream_normalize_sales(read(), *sinks, f"file:{scratch}/checkpoint").awaitTermination()
+    for day in (AS_OF, dt.date(2015, 6, 1), AS_OF):
+        stream_sales.stream_stats_agg(read(), *sinks, store, f"file:{scratch}/checkpoint", day).awaitTermination()
+        assert _rows(store.read("stats_agg")) == _rows(rollups.stats_agg(normalize.normalize_sales(raw, day)))
+
+
+def test_counts_of_a_batch_are_added_once_and_without_its_sales(spark, scratch):
+    """A replayed batch adds nothing, and its files are few although the stream has many partitions."""
+    raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
+    source = f"file:{scratch}/source"
+    _split_into_files(raw, source, 1)
+    store = TableStore(spark, f"file:{scratch}/marts")
+    dated, quarantine = stream_sales.sales_sinks(spark, f"file:{scratch}/tables")
+    stream = stream_sales.read_raw_stream(spark, source)
+    stream_sales.stream_stats_agg(stream, dated, quarantine, store, f"file:{scratch}/checkpoint", AS_OF).awaitTermination()
+    counts = stream_sales.CellCounts(dated, f"{store.table_path('stats_agg')}_price_counts", AS_OF)
+    before = _rows(counts.read())
+    for load_id, folder in dated.committed().items():
+        counts.add(load_id)
+        assert len([name for name in os.listdir(folder.removeprefix("file:")) if name.endswith(".parquet")]) == 1
+    assert _rows(counts.read()) == before
+    assert not any(path in str(counts.read().inputFiles()) for path in dated.committed().values())
+
+
 def test_two_landing_folders_load_into_one_raw_table(spark, scratch):
     """Each folder has its own stream, whose batches are numbered from 0."""
     loaded = ingest.load_tables(spark, f"file:{scratch}/lake")
