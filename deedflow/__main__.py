@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.command == "ingest":
         raw, quarantine, summary = ingest.load_tables(spark, args.lake)
-        result = ingest.ingest_archives(archives.read_archives(spark, args.archives), raw, quarantine, summary)
+        result = ingest.ingest_archives(archives.list_archives(spark, args.archives), raw, quarantine, summary)
         print(f"load {result.load_id}: {result.lines.count()} lines at {result.load_time}")
     elif args.command == "refresh":
         raw, _, _ = ingest.load_tables(spark, args.lake)
