@@ -533,6 +533,19 @@ def unique_sales_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     return store.read("unique_sales")
 
 
+@job
+def comparable_prices_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each sale beside the prices of its suburb in the year before."""
+    return analysis.comparable_prices(analysis.unique_sales(_sales(spark, tables_dir, as_of)))
+
+
+@job
+def figure_revisions_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """How each quarter's figures moved as later loads brought more of its sales."""
+    store = published_marts(spark, tables_dir, _as_date(as_of))
+    return analysis.figure_revisions(refresh.read_sale_lines(store), _raw(spark, tables_dir))
+
+
 @job
 def suburb_comparison_job(spark: SparkSession, tables_dir: str, as_of=None, filters: FilterSet = FilterSet()) -> DataFrame:
     """Each suburb's quarters beside those of all suburbs under a filter."""

@@ -75,6 +75,11 @@ def key_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
     return left.join(other, condition, how)
 
 
+def read_sale_lines(store: TableStore) -> DataFrame:
+    """All published sales with their raw lines."""
+    return _due(store.read_published(LINES), store.published_as_of())
+
+
 class UnreadableLinesError(ValueError):
     """Raised by a refresh with on_error='fail' when some lines cannot be read."""
 

@@ -1,6 +1,10 @@
 """Worked results of the analyses and the chart helpers, on small made-up sales."""
 
 import datetime as dt
+import random
+import statistics
+
+from pyspark.sql import functions as F
 
 from deedflow.operators import analysis, coverage, dashboard, normalize, rollups
 
@@ -78,6 +82,40 @@ def test_register_keeps_the_latest_known_value_of_each_column(spark):
     }
 
 
+def test_comparables_are_the_sales_of_the_year_before(spark):
+    chance = random.Random(5)
+    days = [dt.date(2019, 12, 30) + dt.timedelta(days=chance.choice([0, 1, 2, 364, 365, 366, 367, 730, 731, 900])) for _ in range(150)]
+    rows = [dict(suburb=chance.choice(["A", "a", None]), property_type=chance.choice(["House", "Unit"]), contract_date=day,
+                 dealing_number=str(n), purchase_price=chance.choice([None, 0.0, 100.0, 250.5, 300.0, 999.99]))
+            for n, day in enumerate(days)]
+    priced = [r for r in rows if r["suburb"] and r["purchase_price"]]
+    want = {}
+    for row in priced:
+        near = [o["purchase_price"] for o in priced if (o["suburb"], o["property_type"]) == (row["suburb"], row["property_type"])
+                and 1 <= (row["contract_date"] - o["contract_date"]).days <= 365]
+        median = statistics.median(near) if near else None
+        want[row["dealing_number"]] = (len(near), median, median and round(row["purchase_price"] / median, 9))
+    found = analysis.comparable_prices(_sales(spark, *rows)).collect()
+    assert len(found) == len(priced)
+    assert {r.dealing_number: (r.comparables, r.comparable_price, r.price_ratio and round(r.price_ratio, 9)) for r in found} == want
+
+
+def test_revisions_follow_the_first_load_of_each_sale(spark):
+    sunday, monday, later = dt.datetime(2024, 3, 3, 23), dt.datetime(2024, 3, 4), dt.datetime(2024, 3, 20)
+    day = dict(contract_date=dt.date(2024, 2, 1), contract_year=2024)
+    sales = [dict(day, source_file="x", row_number=1, purchase_price=10.0), dict(day, source_file="y", row_number=1, purchase_price=10.0),
+             dict(day, source_file="x", row_number=2, purchase_price=30.0), dict(day, source_file="x", row_number=3),
+             dict(day, source_file="y", row_number=2, purchase_price=40.0, contract_date=dt.date(2024, 4, 1))]
+    lines = _sales(spark, *sales).withColumn("raw_line", F.lit("B"))
+    # The sale at 10 is in two files; the second of them was loaded first.
+    loads = [("x", 1, later), ("y", 1, sunday), ("y", 1, later), ("x", 2, monday), ("x", 3, later), ("y", 2, monday)]
+    raw = spark.createDataFrame([(n, f, "B", t) for f, n, t in loads], "row_number int, source_file string, raw_line string, ingested_at timestamp_ntz")
+    assert _set(analysis.figure_revisions(lines, raw)) == {
+        (2024, 1, dt.date(2024, 2, 26), 1, 1, 10.0), (2024, 1, dt.date(2024, 3, 4), 1, 2, 20.0),
+        (2024, 1, dt.date(2024, 3, 18), 1, 3, 20.0), (2024, 2, dt.date(2024, 3, 4), 1, 1, 40.0),
+    }
+
+
 def test_coverage_names_every_archive_once(spark):
     # Made-up archive names.
     plan = spark.createDataFrame([(1, "weekly", "a.zip"), (2, "weekly", "a.zip")], "run_id int, kind string, file_name string")
