@@ -115,6 +115,19 @@ def test_two_landing_folders_load_into_one_raw_table(spark, scratch):
     assert sorted(r.raw_line for r in loaded[0].read().collect()) == ["B;north", "B;south"]
 
 
+def test_micro_batches_bounded_by_bytes_take_many_small_archives(spark, scratch):
+    loaded = ingest.load_tables(spark, f"file:{scratch}/lake")
+    os.makedirs(f"{scratch}/landing")
+    for name in range(12):
+        with zipfile.ZipFile(f"{scratch}/landing/{name:02}.zip", "w") as archive:
+            archive.writestr("a.dat", f"B;{name}")  # made-up sale line
+    size = os.path.getsize(f"{scratch}/landing/00.zip")
+    source = stream_archives.read_archive_stream(spark, f"{scratch}/landing", max_bytes_per_trigger=6 * size + 6)
+    stream_archives.ingest_archive_stream(source, *loaded, f"file:{scratch}/checkpoint").awaitTermination()
+    assert loaded[0].read().count() == 12
+    assert len(loaded[0].committed()) == 2
+
+
 def test_stage_stream_counts_each_event_once_across_restarts(spark, scratch):
     events = tables.read_stage_events(spark, tables_dir("sf0.001"))
     source = f"file:{scratch}/events"
