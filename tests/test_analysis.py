@@ -100,6 +100,25 @@ def test_comparables_are_the_sales_of_the_year_before(spark):
     assert {r.dealing_number: (r.comparables, r.comparable_price, r.price_ratio and round(r.price_ratio, 9)) for r in found} == want
 
 
+def test_comparables_of_a_busy_suburb_are_counted_in_bounded_steps(spark):
+    """A market of more sales than one step or batch holds, in which no window goes through its sales day by day."""
+    chance = random.Random(7)
+    rows = [dict(suburb="A", property_type="House", contract_date=dt.date(2020, 1, 1) + dt.timedelta(days=chance.randrange(500)),
+                 dealing_number=str(n), purchase_price=float(chance.randrange(1, 400))) for n in range(1500)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    try:
+        found = analysis.comparable_prices(_sales(spark, *rows))
+        assert "Window" not in found._jdf.queryExecution().toString()
+        got = {r.dealing_number: (r.comparables, r.comparable_price) for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {}
+    for row in rows:
+        near = [o["purchase_price"] for o in rows if 1 <= (row["contract_date"] - o["contract_date"]).days <= 365]
+        want[row["dealing_number"]] = (len(near), statistics.median(near) if near else None)
+    assert got == want
+
+
 def test_revisions_follow_the_first_load_of_each_sale(spark):
     sunday, monday, later = dt.datetime(2024, 3, 3, 23), dt.datetime(2024, 3, 4), dt.datetime(2024, 3, 20)
     day = dict(contract_date=dt.date(2024, 2, 1), contract_year=2024)
