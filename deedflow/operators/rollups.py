@@ -81,8 +81,12 @@ def price_counts(sales: DataFrame) -> DataFrame:
 
 
 def measures_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A roll-up by ``keys`` from price counts, which may count one price in several rows."""
-    return exact_cell_measures(counts, keys, weight="n").select(*keys, *MEASURES)
+    """A roll-up by ``keys`` from price counts, which may count one price in several rows.
+
+    Counts are few beside sales, so those of a cell go to one task at once and are shuffled a single time.
+    """
+    dealt = counts.select(*keys, "purchase_price", "n").repartition(*keys)
+    return exact_cell_measures(dealt, keys, weight="n").select(*keys, *MEASURES)
 
 
 def approx_cell_measures(
