@@ -88,6 +88,18 @@ def _store_version(store: TableStore, name: str, frame: DataFrame, **layout) ->
     return store.write(name, frame, **layout).rpartition("/v=")[2]
 
 
+def distinct_by_market(raw: DataFrame) -> DataFrame:
+    """The distinct lines of ``raw``, with those of a contract year and postcode together.
+
+    One shuffle of the bare lines serves the de-duplication and the layout of
+    all sales stored from them. Equal lines have the same year and postcode.
+    """
+    keys = [*normalize.LINE_KEY, "contract_year", "post_code"]
+    placed = normalize.classify_distinct(raw, LAST_DATE).select(*keys)
+    dealt = placed.repartitionByRange("contract_year", "post_code", "source_file", "row_number")
+    return dealt.distinct().select(*normalize.LINE_KEY)
+
+
 def _store_lines(store: TableStore, distinct_lines: DataFrame) -> str:
     classified = normalize.classify_distinct(distinct_lines, LAST_DATE)
     return _store_version(store, LINES, classified.select(*SNAPSHOT_COLUMNS, "raw_line", "status", "error"))
@@ -118,7 +130,9 @@ def _build_from_lines(
 ) -> None:
     """Build and publish every table from the stored lines."""
     lines = store.read_versions(LINES, line_versions)
-    snapshot = _store_version(store, SNAPSHOT, _due(lines, as_of).select(*SNAPSHOT_COLUMNS), **snapshot_layout())
+    # Stored lines lie by year and postcode already, so their sales are only sorted.
+    layout = snapshot_layout() | {"range_by": []}
+    snapshot = _store_version(store, SNAPSHOT, _due(lines, as_of).select(*SNAPSHOT_COLUMNS), **layout)
     sales = _ordered(store.read_versions(SNAPSHOT, [snapshot], SNAPSHOT_SCHEMA))
     counted = _store_price_counts(store, sales)
     counts = store.read_versions(PRICE_COUNTS, [counted], rollups.PRICE_COUNT_SCHEMA)
@@ -139,7 +153,7 @@ def refresh_marts(
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    lines = _store_lines(store, normalize.dedupe_raw(raw))
+    lines = _store_lines(store, distinct_by_market(raw))
     bad = _store_version(store, QUARANTINE, normalize.quarantine_from_classified(store.read_versions(LINES, [lines])))
     if on_error == "fail" and not store.read_versions(QUARANTINE, [bad]).isEmpty():
         raise UnreadableLinesError(f"unreadable lines found; see {store.table_path(QUARANTINE)}/v={bad}")

@@ -1,6 +1,7 @@
 """Stored tables: idempotent refresh, snapshot layout, incremental upserts."""
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,14 @@ def test_readers_of_published_tables_see_one_refresh(spark, scratch):
     store.write("stats_agg", rollups.stats_agg(normalize.normalize_sales(later, dt.date(2026, 6, 1))))
     assert store.published_versions() == published
     assert _rows(store.read_published("stats_agg")) != _rows(store.read("stats_agg"))
+
+
+def test_a_refresh_shuffles_lines_and_price_counts_once(spark):
+    """One shuffle both removes repeated lines and lays the sales out; one more makes a roll-up of the price counts."""
+    raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
+    lines = refresh.distinct_by_market(raw.union(raw))
+    counts = spark.createDataFrame([(2020, 1, "A", "2000", "House", decimal.Decimal(1), 2)], rollups.PRICE_COUNT_SCHEMA)
+    for frame in (lines, rollups.measures_from_counts(counts, rollups.STATS_KEYS)):
+        assert frame._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    once = normalize.dedupe_raw(raw)
+    assert lines.count() == once.count() and lines.exceptAll(once).isEmpty()
