@@ -32,19 +32,29 @@ def folder_name(post_code: Column) -> Column:
     return F.when(post_code.isNull(), "no-postcode").when(plain, post_code).otherwise(F.concat(F.lit("hex-"), F.hex(post_code)))
 
 
+def report_folders() -> dict[str, Column]:
+    """The folders that hold the report of a sale."""
+    year = F.coalesce(F.col("contract_year").cast("string"), F.lit("no-year"))
+    return {"report_year": year, "report": folder_name(F.col("post_code"))}
+
+
+def report_content(sales: DataFrame) -> DataFrame:
+    """All columns of the sales with the folders of their reports, sorted within the tasks that read them."""
+    content = sales.select(*[F.col(c) for c in normalize.SALES_COLUMNS]).withColumns(report_folders())
+    return content.sortWithinPartitions("report_year", "report", "settlement_date")
+
+
 def write_sales_reports(sales: DataFrame, root: str) -> DataFrame:
     """Write all sales as reports under ``root`` and return the index of these reports.
 
     Each file starts with a header and holds all columns of the sales. A
-    large report is spread over several files and tasks.
+    large report is spread over several files and tasks. Every task writes the
+    reports of the sales it reads, without a shuffle; stored sales lie by year
+    and postcode, so that most reports come from one task.
     """
     spark, run = sales.sparkSession, new_version_id()
-    columns = [F.col(c) for c in normalize.SALES_COLUMNS]
-    folders = {"report_year": F.coalesce(F.col("contract_year").cast("string"), F.lit("no-year")), "report": folder_name(F.col("post_code"))}
-    # Opening many files takes longer than filling them, so tasks are not merged by size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = sales.select(*columns).withColumns(folders).repartitionByRange(tasks, "report_year", "report", "source_file", "row_number")
-    writer = dealt.sortWithinPartitions("report_year", "report", "settlement_date").write.options(**CSV_OPTIONS)
+    folders = report_folders()
+    writer = report_content(sales).write.options(**CSV_OPTIONS)
     writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("report_year", "report").csv(f"{root}/files/{run}")
     path = F.concat(F.lit(f"{root}/files/{run}/report_year="), folders["report_year"], F.lit("/report="), folders["report"])
     index = sales.groupBy("contract_year", "post_code").agg(

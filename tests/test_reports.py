@@ -64,3 +64,9 @@ def test_reports_can_be_read_with_spark(spark, scratch):
 def test_no_sales_give_no_reports(spark, scratch):
     sales, _ = make_sales(spark)
     assert reports.write_sales_reports(sales.limit(0), scratch).collect() == []
+
+
+def test_reports_are_written_where_their_sales_are_read(spark, scratch):
+    make_sales(spark)[0].write.parquet(f"{scratch}/sales")
+    plan = reports.report_content(spark.read.parquet(f"{scratch}/sales"))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Exchange" not in plan
