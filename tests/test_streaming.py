@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deedflow.operators import monitoring, normalize, rollups
 from deedflow.plans import ingest
+from deedflow.session import tune_session
 from deedflow.sources import tables
 from deedflow.sources.store import TableStore
 from deedflow.streaming import archives as stream_archives
@@ -143,3 +144,14 @@ def test_stage_stream_counts_each_event_once_across_restarts(spark, scratch):
     _split_into_files(events, f"{source}/late", 2)
     run()
     assert _rows(store.read("stage_metrics")) == _rows(monitoring.stage_metrics(events, start, end))
+
+
+def test_looking_up_the_files_of_a_micro_batch_takes_few_tasks(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    plain, chosen = spark.newSession(), spark.newSession()
+    plain.conf.unset(key)
+    chosen.conf.set(key, "7")
+    for session in (plain, chosen):
+        tune_session(session)
+    assert int(plain.conf.get(key)) <= 64
+    assert chosen.conf.get(key) == "7"
