@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from deedflow.session import new_work_dir
 
 Batches = Iterator[pa.RecordBatch]
 
+# Bytes of text that are taken apart at a time.
+SLICE_BYTES = 1 << 20
+
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to the shared work folder and read it back.
@@ -30,6 +35,18 @@ def text_bytes(column: pa.Array) -> Iterator[bytes | None]:
     return (value.as_py() for value in column.cast(pa.large_binary()))
 
 
+def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Where to cut a batch so that each part has less than ``most_bytes`` of text besides its first one.
+
+    A batch is bounded by its rows, and the words of its texts take many
+    times the memory of the texts themselves.
+    """
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // most_bytes
+    ends = np.flatnonzero(np.diff(filled)) + 1
+    for start, end in itertools.pairwise([0, *ends.tolist(), len(texts)]):
+        yield slice(start, end)
+
+
 def record_batch(names: list[str], columns: list, types: list[pa.DataType]) -> pa.RecordBatch:
     arrays = [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, names)

@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm.frames import Batches, record_batch
+from deedflow.llm.frames import Batches, record_batch, text_slices
 from deedflow.llm.label_model import fit_labels
 from deedflow.llm.words import character_runs, distinct, value_hashes
 
@@ -229,7 +229,8 @@ class Scorer:
 
     def judge(self, texts: pa.Array) -> np.ndarray:
         """The score of each text."""
-        return self.score(describe(texts, self.abuse)[1], len(texts))
+        parts = (texts[part] for part in text_slices(texts))
+        return np.concatenate([self.score(describe(part, self.abuse)[1], len(part)) for part in parts])
 
 
 def _collect(parts: Iterable[Row]) -> tuple[Features, np.ndarray]:
@@ -273,7 +274,9 @@ def learn_abuse(documents: DataFrame, labels: DataFrame, examples: int = ABUSE_E
 
     def learn(batches: Batches) -> Batches:
         for batch in batches:
-            yield _pack(describe_runs(batch.column("text")), batch.column("toxic").to_numpy())
+            texts, toxic = batch.column("text"), batch.column("toxic").to_numpy()
+            for part in text_slices(texts):
+                yield _pack(describe_runs(texts[part]), toxic[part])
 
     # The chosen labels are few however large the tables are.
     texts = documents.select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("text").cast("string").alias("text")).where("text is not null")
@@ -297,7 +300,8 @@ def train_scorer(documents: DataFrame, training_documents: int = TRAINING_DOCUME
 
     def vote(batches: Batches) -> Batches:
         for batch in batches:
-            votes = cast_votes(describe(batch.column("text"))[0], labellers)
+            texts = batch.column("text")
+            votes = np.concatenate([cast_votes(describe(texts[part])[0], labellers) for part in text_slices(texts)])
             distinct, counts = np.unique(votes, axis=0, return_counts=True)
             yield record_batch([*names, "count"], [*distinct.T, counts], [pa.int32()] * len(names) + [pa.int64()])
 

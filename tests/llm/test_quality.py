@@ -72,3 +72,15 @@ def test_abuse_is_learnt_from_labels_in_any_language(spark):
     unseen = range(600, 1200)
     assert np.mean([(i in kept) != toxic[i] for i in unseen]) > 0.97
     assert quality.keep_good_documents(frame, labels=labels).count() == len(kept)
+
+
+def test_texts_of_a_batch_are_taken_apart_bit_by_bit(monkeypatch):
+    texts = pa.array(["a word " * chance for chance in (1, 40_000, 0, 60_000, 90_000, 3, 4, 500_000, 2)])
+    scorer = quality.Scorer(np.linspace(-1, 1, quality.BUCKETS + 1000, dtype=np.float32), 0.1)
+    whole = quality.describe(texts)
+    taken = []
+    monkeypatch.setattr(quality, "describe", lambda part, abuse, real=quality.describe: taken.append(part) or real(part, abuse))
+    assert np.array_equal(scorer.judge(texts), scorer.score(whole[1], len(texts)))
+    assert pa.concat_arrays(taken).equals(texts)
+    assert len(taken) > 2 and all(sum(map(len, part.to_pylist()[1:])) < 1 << 20 for part in taken)
+    assert len(scorer.judge(texts[:0])) == 0
