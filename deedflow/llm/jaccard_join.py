@@ -15,6 +15,7 @@ Equal sets are one node throughout.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +125,11 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, set long, size long")
 
 
+def _opening_length(size: int, percent: int) -> int:
+    """How many of a set's first shingles a similar set must meet at least once."""
+    return size - -(-percent * size // 100) + 1
+
+
 def _openings(documents: DataFrame, order: ShingleOrder, percent: int) -> DataFrame:
     """The first shingles of each set in the global order, as many as a similar set must meet.
 
@@ -142,7 +148,7 @@ def _openings(documents: DataFrame, order: ShingleOrder, percent: int) -> DataFr
                     continue
                 done.add(key)
                 hashes, classes, spread = shared.value.sort(found)
-                length = len(hashes) - -(-percent * len(hashes) // 100) + 1
+                length = _opening_length(len(hashes), percent)
                 seen.append(key)
                 sizes.append(len(hashes))
                 plain.append(int((classes == 0).sum()))
@@ -162,6 +168,33 @@ def _openings(documents: DataFrame, order: ShingleOrder, percent: int) -> DataFr
     )
 
 
+def _wanted_sets(batch: pa.RecordBatch, wanted: HashFilter) -> Iterator[tuple[int, np.ndarray]]:
+    """The distinct sets of a batch that pass the filter, each with its shingles."""
+    done = set()
+    for text in text_bytes(batch.column("text")):
+        found = shingles(text)
+        if len(found) and (key := _identity(found)) not in done and wanted.passes(np.array([key]))[0]:
+            done.add(key)
+            yield int(key.view(np.int64)), found
+
+
+def _wanted_openings(documents: DataFrame, wanted: HashFilter, order: ShingleOrder, percent: int) -> DataFrame:
+    """``set`` and ``opening``, its first shingles in the global order, in one row per wanted set."""
+    shared = documents.sparkSession.sparkContext.broadcast((wanted, order))
+
+    def open_sets(batches: Batches) -> Batches:
+        for batch in batches:
+            wanted, order = shared.value
+            sets, firsts = [], []
+            for key, found in _wanted_sets(batch, wanted):
+                sets.append(key)
+                firsts.append(order.sort(found)[0][: _opening_length(len(found), percent)])
+            yield record_batch(["set", "opening"], [sets, long_lists(firsts)], [pa.int64(), None])
+
+    opened = documents.select("text").mapInArrow(open_sets, "set long, opening array<long>")
+    return opened.groupBy("set").agg(F.first("opening").alias("opening"))
+
+
 def _fragments(documents: DataFrame, wanted: HashFilter, order: ShingleOrder) -> DataFrame:
     """The shingles of the wanted sets, cut into fragments of the global order."""
     shared = documents.sparkSession.sparkContext.broadcast((wanted, order))
@@ -170,19 +203,14 @@ def _fragments(documents: DataFrame, wanted: HashFilter, order: ShingleOrder) ->
         for batch in batches:
             wanted, order = shared.value
             sets, fragments, parts = [], [], []
-            done = set()
-            for text in text_bytes(batch.column("text")):
-                found = shingles(text)
-                if not len(found) or (key := _identity(found)) in done or not wanted.passes(np.array([key]))[0]:
-                    continue
-                done.add(key)
+            for key, found in _wanted_sets(batch, wanted):
                 hashes, classes, _ = order.sort(found)
                 # Frequent shingles, at the end of the order, are the last fragment.
                 usual = int((classes == 0).sum())
                 ends = np.searchsorted(hashes[:usual], _FRAGMENT_BOUNDS)
                 for i, part in enumerate(np.split(hashes, [*ends, usual])):
                     if len(part):
-                        sets.append(int(key.view(np.int64)))
+                        sets.append(key)
                         fragments.append(i)
                         parts.append(part)
             yield record_batch(["set", "fragment", "part"], [sets, fragments, long_lists(parts)], [pa.int64(), pa.int32(), None])
@@ -247,14 +275,13 @@ def _crossing_pairs(meeting: DataFrame, mains: DataFrame, percent: int) -> DataF
     ).distinct()
 
 
-def _promising_pairs(pairs: DataFrame, meeting: DataFrame, percent: int) -> DataFrame:
+def _promising_pairs(documents: DataFrame, pairs: DataFrame, order: ShingleOrder, percent: int) -> DataFrame:
     """The pairs whose openings share enough shingles for the sets to be alike enough.
 
     Every other shared shingle lies behind the opening of one of the sets.
     """
     pairs = stored(pairs, "pairs")
-    ends = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    openings = meeting.join(ends, "set", "left_semi").groupBy("set").agg(F.collect_list("shingle").alias("opening"))
+    openings = _wanted_openings(documents, HashFilter.of(pairs.select("a").union(pairs.select("b")), "a"), order, percent)
     left, right = (openings.select(F.col("set").alias(s), F.col("opening").alias(f"{s}_opening")) for s in "ab")
     behind = ", ".join(f"ceil({percent} * {size} / 100)" for size in ("a_size", "b_size"))
     most = f"size(array_intersect(a_opening, b_opening)) + greatest({behind}) - 1"
@@ -285,7 +312,7 @@ def similar_sets(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFram
 
     met = stored(rooted(meeting.drop("plain")), "openings")
     mains = rooted(hubs).select("shingle", F.col("root").alias("main"))
-    crossing = _promising_pairs(_crossing_pairs(met, mains, percent), met, percent)
+    crossing = _promising_pairs(documents, _crossing_pairs(met, mains, percent), order, percent)
     across = _linked(documents, crossing, order, percent)
     return connected_components(across.union(near.select("node", "root")))
 

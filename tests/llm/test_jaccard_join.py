@@ -67,3 +67,16 @@ def test_odd_rows_and_empty_tables(spark):
     assert len(rows) == frame.count()
     assert all(r.component_id == r.doc_id for r in rows)
     assert jaccard_join.similar_documents(frame.limit(0)).collect() == []
+
+
+def test_the_pair_filter_reads_one_row_per_set(spark):
+    chance = random.Random(3)
+    texts = [sentence(chance, 60, 10**6) for _ in range(30)]
+    frame = documents(spark, texts + texts[:10]).repartition(3)
+    order = jaccard_join.ShingleOrder(jaccard_join.shingle_counts(frame))
+    keys = {int(jaccard_join._identity(jaccard_join.shingles(text.encode())).view("int64")) for text in texts[:12]}
+    wanted = jaccard_join.HashFilter.of(spark.createDataFrame([(key,) for key in keys], "set long"), "set")
+    rows = jaccard_join._wanted_openings(frame, wanted, order, 80).collect()
+    assert sorted(row.set for row in rows) == sorted(keys)
+    # 56 shingles, of which a similar set has at least 45.
+    assert {len(row.opening) for row in rows} == {12}
