@@ -76,16 +76,18 @@ def detect_layout(lines: DataFrame) -> DataFrame:
 def map_fields(lines: DataFrame) -> DataFrame:
     """Named text fields per layout; empty pieces NULL except district_code.
 
-    Every field reads the same split of the line, which Spark computes once
-    per row.
+    The layout and every field read the same split of the line. It is a
+    column of its own, as Spark would repeat it in each step that reads it.
     """
-    with_layout = detect_layout(lines) if "file_format" not in lines.columns else lines
-    pieces = "split(raw_line, ';', -1)"
+    pieces = lines.withColumn("_pieces", record.split_fields(F.col("raw_line")))
+    separators = (F.size("_pieces") - F.lit(1)).cast("int")
+    layout = F.col("file_format") if "file_format" in lines.columns else record.layout_name(separators)
+    with_layout = pieces.select(*LINE_KEY, "_pieces", layout.alias("file_format"))
     current = f"file_format = '{config.CURRENT_LAYOUT}'"
     return with_layout.select(
         *LINE_KEY,
         "file_format",
-        *[record.mapped_field(pieces, current, name).alias(name) for name in TEXT_FIELDS],
+        *[record.mapped_field("_pieces", current, name).alias(name) for name in TEXT_FIELDS],
     )
 
 

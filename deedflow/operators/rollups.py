@@ -43,30 +43,29 @@ def exact_cell_measures(
     """
     keys = list(keys)
     multiplicity = F.sum(weight) if weight else F.count(F.lit(1))
-    counted = sales.groupBy(*keys, value).agg(multiplicity.alias("_n"))
+    return _measures_of_counted(sales.groupBy(*keys, value).agg(multiplicity.alias("_n")), keys, value)
+
+
+def _measures_of_counted(counted: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The measures of rows that stand for ``_n`` sales each; a value may have several rows.
+
+    Only whole numbers run through the window; prices are summed once, at the end.
+    """
     cell = Window.partitionBy(*keys)
     running = cell.orderBy(F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     priced = F.when(F.col(value).isNotNull(), F.col("_n")).otherwise(F.lit(0))
     ranked = counted.select(
-        *keys,
-        value,
-        "_n",
-        F.sum("_n").over(cell).alias("sales_count"),
-        F.sum(F.col(value) * F.col("_n")).over(cell).alias("price_sum"),
-        F.sum(priced).over(cell).alias("_priced"),
-        F.sum(priced).over(running).alias("_upto"),
+        *keys, value, "_n", F.sum(priced).over(cell).alias("_priced"), F.sum(priced).over(running).alias("_upto")
     )
     lower_rank = F.floor((F.col("_priced") + 1) / 2)
     upper_rank = F.floor(F.col("_priced") / 2) + 1
     first_rank = F.col("_upto") - F.col("_n") + 1
-    middle = F.col(value).isNotNull() & (F.col("_upto") >= lower_rank) & (first_rank <= upper_rank)
-    no_price = F.col(value).isNull() & (F.col("_priced") == 0)
-    picked = ranked.where(middle | no_price)
-    low = F.min(F.col(value)).cast("double")
-    high = F.max(F.col(value)).cast("double")
-    return picked.groupBy(*keys).agg(
-        F.first("sales_count").cast("bigint").alias("sales_count"),
-        F.first("price_sum").cast("decimal(28,2)").alias("price_sum"),
+    middle = F.when((F.col("_upto") >= lower_rank) & (first_rank <= upper_rank), F.col(value))
+    low = F.min(middle).cast("double")
+    high = F.max(middle).cast("double")
+    return ranked.groupBy(*keys).agg(
+        F.sum("_n").cast("bigint").alias("sales_count"),
+        F.sum(F.col(value) * F.col("_n")).cast("decimal(28,2)").alias("price_sum"),
         (low + (high - low) * F.lit(0.5)).alias("median_price"),
     )
 
@@ -84,9 +83,10 @@ def measures_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A roll-up by ``keys`` from price counts, which may count one price in several rows.
 
     Counts are few beside sales, so those of a cell go to one task at once and are shuffled a single time.
+    They are sorted as they come, without adding up those of equal prices first.
     """
-    dealt = counts.select(*keys, "purchase_price", "n").repartition(*keys)
-    return exact_cell_measures(dealt, keys, weight="n").select(*keys, *MEASURES)
+    dealt = counts.select(*keys, "purchase_price", F.col("n").alias("_n")).repartition(*keys)
+    return _measures_of_counted(dealt, list(keys), "purchase_price").select(*keys, *MEASURES)
 
 
 def approx_cell_measures(

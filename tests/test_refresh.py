@@ -131,3 +131,21 @@ def test_a_refresh_shuffles_lines_and_price_counts_once(spark):
         assert frame._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     once = normalize.dedupe_raw(raw)
     assert lines.count() == once.count() and lines.exceptAll(once).isEmpty()
+
+
+def test_each_line_is_split_once(spark):
+    raw = tables.read_raw_lines(spark, tables_dir("sf0.001"))
+    classified = normalize.classify_distinct(raw, dt.date(2026, 6, 1))
+    assert classified._jdf.queryExecution().executedPlan().toString().count("split(") == 1
+
+
+def test_price_counts_are_measured_without_adding_them_up_first(spark):
+    """A price counted in several rows, as several loads leave it, still gives the right median and sum."""
+    price = decimal.Decimal
+    prices = [("A", price(10), 2), ("A", price(30), 1), ("A", price(10), 1), ("A", price(20), 2), ("A", None, 4), ("B", None, 1), ("B", None, 2)]
+    rows = [(2020, 1, suburb, "2000", "House", value, n) for suburb, value, n in prices]
+    measured = rollups.measures_from_counts(spark.createDataFrame(rows, rollups.PRICE_COUNT_SCHEMA), rollups.SUBURB_KEYS)
+    assert measured._jdf.queryExecution().executedPlan().toString().count("HashAggregate(") == 2
+    assert {r.suburb: (r.sales_count, r.price_sum, r.median_price) for r in measured.collect()} == {
+        "A": (10, price(100), 15.0), "B": (3, None, None)
+    }
